@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.plans import report
+from feedlake import schemas
+from feedlake.plans import posts, quality, report, streams
 from feedlake.sources import archive
-from feedlake.sources.tables import job_location, read_table, table_path, write_table
+from feedlake.sources.tables import (job_location, latest_version, read_version, table_path,
+                                     write_table, write_version)
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,3 +106,144 @@ def top_category_per_age_group(spark: SparkSession, tables_dir: str) -> DataFram
 
 def top_poster_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.top_poster_per_country(*_feeds(spark, tables_dir, "pin", "geo"))
+
+
+# --- one row per post ----------------------------------------------------------
+
+def _with_offsets(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+    return archive.clean_feed(_archive(spark, tables_dir), feed, keep=posts.MESSAGE_COLUMNS)
+
+
+def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return posts.enriched_posts(*[_with_offsets(spark, tables_dir, f) for f in ("pin", "geo", "user")])
+
+
+def _merged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return posts.merge_posts(None, _with_offsets(spark, tables_dir, "pin"))
+
+
+def posts_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every archived post message into the keyed post table (a new
+    committed version) and return the table's cleaned columns."""
+    root = job_location(spark, "posts_table_merge", tables_dir)
+    version = latest_version(spark, root)
+    existing = None if version is None else read_version(spark, root, version)
+    merged = posts.merge_posts(existing, _with_offsets(spark, tables_dir, "pin"))
+    nxt = 0 if version is None else version + 1
+    write_version(merged, root, nxt)
+    return read_version(spark, root, nxt).select(*schemas.CLEAN_PIN_COLUMNS)
+
+
+def enriched_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _enriched(spark, tables_dir)
+
+
+def tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return posts.tag_counts(_merged(spark, tables_dir))
+
+
+def top_posters_by_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return posts.top_posters_by_posts(_merged(spark, tables_dir))
+
+
+def monthly_posts_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return posts.monthly_posts_by_category(_enriched(spark, tables_dir))
+
+
+def monthly_posts_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return posts.monthly_posts_by_country(_enriched(spark, tables_dir))
+
+
+def location_grid_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return posts.location_grid_counts(_enriched(spark, tables_dir))
+
+
+def follower_percentiles_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return posts.follower_percentiles_by_country(_enriched(spark, tables_dir))
+
+
+def approx_distinct_posters_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return posts.approx_distinct_posters_by_country(_enriched(spark, tables_dir))
+
+
+def active_posters_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return posts.active_posters_by_year(_enriched(spark, tables_dir))
+
+
+def poster_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return posts.poster_activity_summary(_enriched(spark, tables_dir))
+
+
+def posts_before_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return posts.posts_before_join(_enriched(spark, tables_dir))
+
+
+def distinct_users_joined_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return posts.distinct_users_joined_by_year(*_feeds(spark, tables_dir, "user"))
+
+
+# --- delivery and data quality ---------------------------------------------------
+
+def malformed_messages_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the quarantine table of unusable archived messages and return it."""
+    path = job_location(spark, "malformed_messages_quarantine", tables_dir)
+    write_table(quality.malformed_messages(_archive(spark, tables_dir)), path)
+    return spark.read.parquet(path)
+
+
+def unmatched_post_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unmatched_post_keys(*_feeds(spark, tables_dir, "pin", "geo", "user"))
+
+
+def delivery_multiplicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.delivery_multiplicity(*_feeds(spark, tables_dir, "pin", "geo", "user"))
+
+
+def clean_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.clean_null_profile(*_feeds(spark, tables_dir, "pin", "geo", "user"))
+
+
+def sentinel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.sentinel_counts(archive.raw_feed(_archive(spark, tables_dir), "pin"))
+
+
+def follower_count_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.follower_count_parse_failures(archive.raw_feed(_archive(spark, tables_dir), "pin"))
+
+
+def invalid_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.invalid_coordinates(*_feeds(spark, tables_dir, "geo"))
+
+
+def archive_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.archive_offset_gaps(_archive(spark, tables_dir))
+
+
+def archive_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.archive_partition_stats(_archive(spark, tables_dir))
+
+
+# --- stream record analytics -------------------------------------------------------
+
+def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.schema(schemas.STREAM_RECORD).parquet(table_path(tables_dir, "stream_records"))
+
+
+def shard_load_by_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.shard_load_by_stream(_records(spark, tables_dir))
+
+
+def hot_partition_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.hot_partition_keys(_records(spark, tables_dir))
+
+
+def stream_retry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_retry_duplicates(_records(spark, tables_dir))
+
+
+def stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_late_records(_records(spark, tables_dir))
+
+
+def stream_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_daily_volume(_records(spark, tables_dir))
