@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake import schemas
-from feedlake.plans import posts, quality, report, streams
+from feedlake.plans import posts, producer, proxy, quality, report, streams
 from feedlake.sources import archive
-from feedlake.sources.tables import (job_location, latest_version, read_version, table_path,
+from feedlake.sources.tables import (job_location, latest_version, read_table, read_version, table_path,
                                      write_table, write_version)
 
 
@@ -247,3 +247,68 @@ def stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.stream_daily_volume(_records(spark, tables_dir))
+
+
+# --- producer side -----------------------------------------------------------------
+
+def _sources(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {"pin": read_table(spark, tables_dir, "post_source"),
+            "geo": read_table(spark, tables_dir, "location_source"),
+            "user": read_table(spark, tables_dir, "profile_source")}
+
+
+SAMPLE_DRAWS = 1000   # draws of the registered sampling jobs
+SAMPLE_SEED = 42
+
+
+def aligned_sample(spark: SparkSession, tables_dir: str, draws: int = SAMPLE_DRAWS,
+                   seed: int = SAMPLE_SEED) -> DataFrame:
+    s = _sources(spark, tables_dir)
+    return producer.aligned_sample(spark, s["pin"], s["geo"], s["user"], draws, seed)
+
+
+def sampled_feed_messages(spark: SparkSession, tables_dir: str, draws: int = SAMPLE_DRAWS,
+                          seed: int = SAMPLE_SEED) -> DataFrame:
+    """Draw aligned rows, write one JSON-lines folder per topic, return them."""
+    path = job_location(spark, "sampled_feed_messages", tables_dir, str(draws), str(seed))
+    producer.write_feed_messages(producer.sampled_feed_messages(spark, _sources(spark, tables_dir), draws, seed),
+                                 path)
+    return spark.read.schema("draw bigint, ind bigint, value string, topic string").json(path) \
+        .select("draw", "topic", "ind", "value")
+
+
+def offset_row_lookup(spark: SparkSession, tables_dir: str, offset: int = 0, count: int = 1) -> DataFrame:
+    return producer.offset_row_lookup(read_table(spark, tables_dir, "post_source"), offset, count)
+
+
+def topic_envelope_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return producer.topic_envelope_encode(_sources(spark, tables_dir))
+
+
+def stream_put_records_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return producer.stream_put_records_encode(_sources(spark, tables_dir))
+
+
+def stream_put_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return producer.stream_put_batches(_sources(spark, tables_dir))
+
+
+# --- REST proxy ------------------------------------------------------------------
+
+def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "proxy_requests")
+
+
+def proxy_decode_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return proxy.proxy_decode_posts(_requests(spark, tables_dir))
+
+
+def proxy_to_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the accepted records under this input's archive folder (a rerun
+    replaces it) and return them."""
+    root = job_location(spark, "proxy_to_archive", tables_dir)
+    return proxy.proxy_to_archive(_requests(spark, tables_dir), root, mode="overwrite")
+
+
+def proxy_request_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return proxy.proxy_request_summary(_requests(spark, tables_dir))
