@@ -9,11 +9,14 @@ replaces or continues that table instead of adding to it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake import schemas
 from feedlake.plans import posts, producer, proxy, quality, report, streams
 from feedlake.sources import archive
+from feedlake.streaming import ingest, source, stateful
 from feedlake.sources.tables import (job_location, latest_version, read_table, read_version, table_path,
                                      write_table, write_version)
 
@@ -312,3 +315,89 @@ def proxy_to_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def proxy_request_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return proxy.proxy_request_summary(_requests(spark, tables_dir))
+
+
+# --- streaming ---------------------------------------------------------------------
+
+def _record_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    return source.record_stream(spark, table_path(tables_dir, "stream_records"),
+                                max_files_per_trigger=files_per_batch)
+
+
+def _table_name(job: str, location: str) -> str:
+    return f"feedlake_{job}_{location.rstrip('/').rsplit('/', 1)[-1]}"
+
+
+def _ingest(spark: SparkSession, tables_dir: str, feed: str, job: str) -> DataFrame:
+    loc = job_location(spark, job, tables_dir)
+    df = ingest.decode_feed(_record_stream(spark, tables_dir), feed)
+    return ingest.run_to_table(df, _table_name(job, loc), f"{loc}/table", f"{loc}/checkpoint")
+
+
+def stream_ingest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the post records into the checkpointed cleaned post table."""
+    return _ingest(spark, tables_dir, "pin", "stream_ingest_posts")
+
+
+def stream_ingest_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the location records into the checkpointed cleaned table."""
+    return _ingest(spark, tables_dir, "geo", "stream_ingest_locations")
+
+
+def stream_ingest_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the profile records into the checkpointed cleaned table."""
+    return _ingest(spark, tables_dir, "user", "stream_ingest_profiles")
+
+
+def stream_replay_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the cleaned post table from the start of its stream into a new
+    table with a new checkpoint."""
+    loc = job_location(spark, "stream_replay_posts", tables_dir, uuid.uuid4().hex)
+    df = ingest.decode_feed(_record_stream(spark, tables_dir), "pin")
+    return ingest.replay_to_new_table(df, _table_name("stream_replay_posts", loc), f"{loc}/table",
+                                      f"{loc}/checkpoint")
+
+
+def stream_decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream unusable records of every stream into the quarantine table."""
+    loc = job_location(spark, "stream_decode_quarantine", tables_dir)
+    df = ingest.quarantine_records(_record_stream(spark, tables_dir))
+    return ingest.run_to_table(df, _table_name("stream_decode_quarantine", loc), f"{loc}/table",
+                               f"{loc}/checkpoint")
+
+
+def stream_dedupe_ingest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream post records without producer retries into a checkpointed table."""
+    loc = job_location(spark, "stream_dedupe_ingest_posts", tables_dir)
+    df = stateful.dedupe_ingest_posts(_record_stream(spark, tables_dir))
+    return ingest.run_to_table(df, _table_name("stream_dedupe_ingest_posts", loc), f"{loc}/table",
+                               f"{loc}/checkpoint")
+
+
+def _versioned_stream(df: DataFrame, loc: str, write, mode: str) -> DataFrame:
+    spark = df.sparkSession
+    query = (df.writeStream.outputMode(mode).option("checkpointLocation", f"{loc}/checkpoint")
+             .foreachBatch(write).trigger(availableNow=True).start())
+    query.awaitTermination()
+    version = latest_version(spark, f"{loc}/table")
+    if version is None:
+        return spark.createDataFrame([], df.schema)
+    return read_version(spark, f"{loc}/table", version)
+
+
+def stream_posts_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming post record counts per arrival hour and category, committed as
+    a new table version after each micro-batch."""
+    loc = job_location(spark, "stream_posts_per_hour", tables_dir)
+    df = stateful.posts_per_hour(_record_stream(spark, tables_dir))
+    return _versioned_stream(df, loc, stateful.commit_versions(f"{loc}/table"), "complete") \
+        .select("hour_start", "category", "records")
+
+
+def stream_latest_post_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge each micro-batch of post records into the latest-row-per-key table."""
+    loc = job_location(spark, "stream_latest_post_state", tables_dir)
+    df = ingest.decode_feed(_record_stream(spark, tables_dir), "pin",
+                            keep=["approximateArrivalTimestamp", "sequenceNumber", "shardId"])
+    return _versioned_stream(df, loc, stateful.merge_latest_posts(f"{loc}/table"), "append") \
+        .select(*schemas.CLEAN_PIN_COLUMNS)

@@ -39,12 +39,10 @@ def job_location(spark: SparkSession, job: str, *inputs: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether any file or folder matches ``path``."""
-    try:
-        spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+    """Whether a file or folder exists, asked of the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -86,5 +84,11 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
      .write.mode("overwrite").parquet(f"{root}/_commits/version={version}"))
 
 
+def latest_version_before(spark: SparkSession, root: str, limit: int) -> int | None:
+    """The newest committed version number below ``limit``, or None."""
+    row = committed_versions(spark, root).where(F.col("version") < limit).agg(F.max("version")).first()
+    return None if row is None or row[0] is None else int(row[0])
+
+
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{root}/data/version={version}")
