@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake import schemas
-from feedlake.plans import posts, producer, proxy, quality, report, streams
+from feedlake.plans import batch, incremental, posts, producer, proxy, quality, report, streams
 from feedlake.sources import archive
 from feedlake.streaming import ingest, source, stateful
 from feedlake.sources.tables import (job_location, latest_version, read_table, read_version, table_path,
@@ -401,3 +401,18 @@ def stream_latest_post_state(spark: SparkSession, tables_dir: str) -> DataFrame:
                             keep=["approximateArrivalTimestamp", "sequenceNumber", "shardId"])
     return _versioned_stream(df, loc, stateful.merge_latest_posts(f"{loc}/table"), "append") \
         .select(*schemas.CLEAN_PIN_COLUMNS)
+
+
+# --- scheduled batch ----------------------------------------------------------------
+
+def archive_incremental_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run one incremental load of new post messages and return the table."""
+    root = job_location(spark, "archive_incremental_posts", tables_dir)
+    incremental.load_new_messages(spark, _archive(spark, tables_dir), root)
+    return incremental.read_loaded(spark, root)
+
+
+def batch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full daily recompute: clean the archive and rewrite all nine reports."""
+    root = job_location(spark, "batch_report", tables_dir)
+    return batch.batch_report(spark, _archive(spark, tables_dir), root)
