@@ -16,13 +16,17 @@ from feedlake.functions import columns as C
 
 def decode_messages(df: DataFrame, feed: str, text: Column | str = "value",
                     keep: list[str] | None = None) -> DataFrame:
-    """Parse each message text into the feed's raw, typed columns.
-
-    ``keep`` lists input columns to carry along (offsets, metadata).
+    """Parse each message text into the feed's raw, typed columns, one output
+    row per message.  ``keep`` lists input columns to carry along (offsets,
+    metadata).
+
+    The parsed struct is unpacked with ``inline`` over a one-element array.
+    Filters on the parsed fields (explicit ones, and the not-NULL key filters
+    that Spark infers for joins) then stay above the parse instead of being
+    pushed below it as a second copy of the JSON parse.
     """
     parsed = C.parse_json(text, schemas.RAW[feed])
-    return df.select(*(keep or []), *[parsed.getField(f.name).alias(f.name)
-                                      for f in schemas.RAW[feed].fields])
+    return df.select(*(keep or []), F.inline(F.array(parsed)))
 
 
 def clean_pin_columns(keep: list[str] | None = None) -> list[Column]:
