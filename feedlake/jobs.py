@@ -260,22 +260,26 @@ def _sources(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
             "user": read_table(spark, tables_dir, "profile_source")}
 
 
-SAMPLE_DRAWS = 1000   # draws of the registered sampling jobs
 SAMPLE_SEED = 42
 
 
-def aligned_sample(spark: SparkSession, tables_dir: str, draws: int = SAMPLE_DRAWS,
+def aligned_sample(spark: SparkSession, tables_dir: str, draws: int | None = None,
                    seed: int = SAMPLE_SEED) -> DataFrame:
+    """Aligned draws with replacement; by default as many draws as the post
+    table has rows (a bootstrap sample of the whole table)."""
     s = _sources(spark, tables_dir)
-    return producer.aligned_sample(spark, s["pin"], s["geo"], s["user"], draws, seed)
+    n = s["pin"].count() if draws is None else draws
+    return producer.aligned_sample(spark, s["pin"], s["geo"], s["user"], n, seed)
 
 
-def sampled_feed_messages(spark: SparkSession, tables_dir: str, draws: int = SAMPLE_DRAWS,
+def sampled_feed_messages(spark: SparkSession, tables_dir: str, draws: int | None = None,
                           seed: int = SAMPLE_SEED) -> DataFrame:
-    """Draw aligned rows, write one JSON-lines folder per topic, return them."""
-    path = job_location(spark, "sampled_feed_messages", tables_dir, str(draws), str(seed))
-    producer.write_feed_messages(producer.sampled_feed_messages(spark, _sources(spark, tables_dir), draws, seed),
-                                 path)
+    """Draw aligned rows (by default as many as the post table has), write one
+    JSON-lines folder per topic, return the messages."""
+    s = _sources(spark, tables_dir)
+    n = s["pin"].count() if draws is None else draws
+    path = job_location(spark, "sampled_feed_messages", tables_dir, str(n), str(seed))
+    producer.write_feed_messages(producer.sampled_feed_messages(spark, s, n, seed), path)
     return spark.read.schema("draw bigint, ind bigint, value string, topic string").json(path) \
         .select("draw", "topic", "ind", "value")
 

@@ -89,3 +89,21 @@ def clean_messages(df: DataFrame, feed: str, text: Column | str = "value",
                    keep: list[str] | None = None) -> DataFrame:
     """Decode message texts of one feed and clean them."""
     return CLEANERS[feed](decode_messages(df, feed, text, keep), keep)
+
+
+def replace_sentinels(df: DataFrame, mapping: dict[str, str | None] | None = None,
+                      columns: list[str] | None = None) -> DataFrame:
+    """Whole-cell replacement in every text column (or ``columns``): each key
+    of ``mapping`` becomes its value, None meaning NULL.  The default mapping
+    is the posting service's placeholders (see ``functions.columns``)."""
+    if mapping is None:
+        mapping = {s: None for s in C.NULL_SENTINELS} | {C.VIDEO_SENTINEL: "video"}
+    text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    targets = set(columns if columns is not None else text)
+
+    def swap(name: str) -> Column:
+        expr = F.col(name)
+        for old, new in mapping.items():
+            expr = F.when(F.col(name) == F.lit(old), F.lit(new).cast("string")).otherwise(expr)
+        return expr.alias(name)
+    return df.select(*[swap(c) if c in targets else F.col(c) for c in df.columns])
