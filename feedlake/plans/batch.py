@@ -2,11 +2,14 @@
 
 The three feeds are cleaned once and written as Parquet, so each report reads
 only the columns it needs; then the nine report tables are (re)written.
-Running it again on the same archive gives the same tables.
+Running it again on the same archive gives the same tables.  Independent
+writes are submitted as concurrent Spark jobs, so small stages of one report
+do not leave the cluster idle while another waits.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +19,22 @@ from feedlake.plans.report import REPORTS
 from feedlake.sources.archive import clean_feed
 
 
-def batch_report(spark: SparkSession, archive: DataFrame, out_root: str) -> DataFrame:
+def _write_all(jobs: dict[str, DataFrame], root: str, parallel: int) -> None:
+    def write(item):
+        name, df = item
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(write, jobs.items()))
+
+
+def batch_report(spark: SparkSession, archive: DataFrame, out_root: str, parallel: int = 4) -> DataFrame:
     """Clean the archive into ``out_root/clean/<feed>``, write every report to
     ``out_root/reports/<name>`` and return (report, rows) per report."""
-    feeds = {}
-    for feed in ("pin", "geo", "user"):
-        path = f"{out_root}/clean/{feed}"
-        clean_feed(archive, feed).write.mode("overwrite").parquet(path)
-        feeds[feed] = spark.read.parquet(path)
-    counts = []
-    for name, (fn, needs) in REPORTS.items():
-        path = f"{out_root}/reports/{name}"
-        fn(*[feeds[n] for n in needs]).write.mode("overwrite").parquet(path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(name).alias("report"), "rows"))
+    feeds = ("pin", "geo", "user")
+    _write_all({f: clean_feed(archive, f) for f in feeds}, f"{out_root}/clean", parallel)
+    cleaned = {f: spark.read.parquet(f"{out_root}/clean/{f}") for f in feeds}
+    reports = {name: fn(*[cleaned[n] for n in needs]) for name, (fn, needs) in REPORTS.items()}
+    _write_all(reports, f"{out_root}/reports", parallel)
+    counts = [spark.read.parquet(f"{out_root}/reports/{name}").agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("report"), "rows") for name in REPORTS]
     return reduce(DataFrame.unionByName, counts)
