@@ -27,7 +27,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def work_root(spark: SparkSession) -> str:
     """Root of feedlake's job outputs: ``<spark.checkpoint.dir>/feedlake``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
     return root.rstrip("/") + "/feedlake"

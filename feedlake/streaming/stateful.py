@@ -1,9 +1,10 @@
 """Stateful stream jobs: retry filtering, hourly counts and keyed latest state.
 
 * Retry filter: a record is dropped when an earlier record with the same
-  partition key and payload arrived at most 24 hours before it.  State is
-  kept per (key, payload digest) and limited to the 24-hour horizon by an
-  event-time timeout, so it grows with the records of one day, not the stream.
+  partition key and payload arrived at most 24 hours before it.  State holds
+  the records of the last 24 hours (plus the allowed lateness) per hash bucket
+  of (key, payload digest), pruned by the event-time watermark, so it grows
+  with one day of records, not with the stream.
 * Hourly counts: a streaming aggregation whose full result is committed as a
   new table version after every micro-batch.
 * Latest state: each micro-batch is reduced to its latest row per key and
@@ -35,63 +36,78 @@ _KEPT = T.StructType([
     T.StructField("approximateArrivalTimestamp", T.TimestampType()),
     T.StructField("data", T.BinaryType()),
 ])
+# Records of one bucket seen within the horizon: arrival, order key, record id
+# and the (partition key, payload digest) group they belong to.
 _SEEN = T.StructType([
     T.StructField("arrival_us", T.ArrayType(T.LongType())),
     T.StructField("order_key", T.ArrayType(T.StringType())),
     T.StructField("record_id", T.ArrayType(T.StringType())),
+    T.StructField("group_key", T.ArrayType(T.StringType())),
 ])
 
 
 def _retry_filter(horizon_us: int):
-    """The per-group function of :func:`drop_retries`, built as a closure so it
+    """The per-bucket function of :func:`drop_retries`, built as a closure so it
     ships to Python workers by value."""
 
     def _filter_retries(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Keep the records of one (partition key, payload) group that no earlier
-        record of the group precedes by 24 hours or less."""
+        """Keep the new records of one bucket that no earlier record of their
+        (partition key, payload) group precedes by 24 hours or less."""
         if state.hasTimedOut:
             state.remove()
             return
-        if state.exists:
-            arrivals, orders, ids = state.get
-        else:
-            arrivals, orders, ids = [], [], []
         pdf = pd.concat(list(batches), ignore_index=True)
-        pdf["_us"] = pdf["_arrival_us"].astype("int64")
         pdf["_id"] = pdf["shardId"] + "/" + pdf["sequenceNumber"]
-        pdf["_order"] = pdf["sequenceNumber"].str.zfill(128)
-        known = set(ids)
-        pdf = pdf[~pdf["_id"].isin(known)].drop_duplicates("_id")
-        events = [(u, o, i, False) for u, o, i in zip(arrivals, orders, ids)]
-        events += [(u, o, i, True) for u, o, i in zip(pdf["_us"], pdf["_order"], pdf["_id"])]
-        events.sort(key=lambda e: (e[0], e[1]))
-        keep_ids = set()
-        for pos, (us, _, rid, new) in enumerate(events):
-            if new and (pos == 0 or us - events[pos - 1][0] > horizon_us):
-                keep_ids.add(rid)
+        if state.exists:
+            arrivals, orders, ids, groups = state.get
+        else:
+            arrivals, orders, ids, groups = [], [], [], []
+        prior = pd.DataFrame({"_us": pd.Series(arrivals, dtype="int64"), "_order": pd.Series(orders, dtype=object),
+                              "_id": pd.Series(ids, dtype=object), "_group": pd.Series(groups, dtype=object),
+                              "_new": False})
+        fresh = pdf[~pdf["_id"].isin(set(ids))].drop_duplicates("_id")
+        fresh = pd.DataFrame({"_us": fresh["_arrival_us"].astype("int64"),
+                              "_order": fresh["sequenceNumber"].str.zfill(128),
+                              "_id": fresh["_id"], "_group": fresh["partitionKey"] + "\x00" + fresh["_digest"],
+                              "_new": True})
+        events = pd.concat([prior, fresh], ignore_index=True).sort_values(["_group", "_us", "_order"],
+                                                                         kind="stable", ignore_index=True)
+        same_group = events["_group"].eq(events["_group"].shift())
+        gap = events["_us"] - events["_us"].shift()
+        preceded = same_group & (gap <= horizon_us)
+        keep_ids = set(events.loc[events["_new"] & ~preceded, "_id"])
         watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000
-        kept_events = [e for e in events if e[0] >= watermark_us - horizon_us]
-        expiry_ms = ((events[-1][0] if events else 0) + horizon_us) // 1000 + 1
-        if expiry_ms <= state.getCurrentWatermarkMs():
+        live = events[events["_us"] >= watermark_us - horizon_us]
+        expiry_ms = (int(events["_us"].max()) + horizon_us) // 1000 + 1 if len(events) else 0
+        if len(live) == 0 or expiry_ms <= state.getCurrentWatermarkMs():
             state.remove()
         else:
-            state.update(([e[0] for e in kept_events], [e[1] for e in kept_events],
-                          [e[2] for e in kept_events]))
+            state.update((live["_us"].tolist(), live["_order"].tolist(), live["_id"].tolist(),
+                          live["_group"].tolist()))
             state.setTimeoutTimestamp(expiry_ms)
-        out = pdf[pdf["_id"].isin(keep_ids)]
+        out = pdf[pdf["_id"].isin(keep_ids)].drop_duplicates("_id")
         yield out[["shardId", "sequenceNumber", "approximateArrivalTimestamp", "data"]]
 
     return _filter_retries
 
 
-def drop_retries(records: DataFrame, lateness: str = "24 hours") -> DataFrame:
-    """Streaming filter of producer retries (see module notes).  Records later
-    than ``lateness`` behind the newest arrival seen are past the watermark."""
+def drop_retries(records: DataFrame, lateness: str = "24 hours", buckets: int | None = None) -> DataFrame:
+    """Streaming filter of producer retries (see module notes).
+
+    Records are grouped into ``buckets`` hash buckets of (partition key,
+    payload digest), so one Python call handles many retry groups at once
+    while a hot partition key is still spread over all buckets.  Records later
+    than ``lateness`` behind the newest arrival seen are past the watermark.
+    """
+    spark = records.sparkSession
+    n = buckets or 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    digest = payload_digest()
     keyed = (records.withWatermark("approximateArrivalTimestamp", lateness)
-             .select("partitionKey", payload_digest().alias("_digest"), "shardId", "sequenceNumber",
+             .select(F.pmod(F.xxhash64("partitionKey", digest), F.lit(n)).alias("_bucket"),
+                     "partitionKey", digest.alias("_digest"), "shardId", "sequenceNumber",
                      "approximateArrivalTimestamp", "data",
                      F.unix_micros("approximateArrivalTimestamp").alias("_arrival_us")))
-    return keyed.groupBy("partitionKey", "_digest").applyInPandasWithState(
+    return keyed.groupBy("_bucket").applyInPandasWithState(
         _retry_filter(HORIZON_US), _KEPT, _SEEN, "append", GroupStateTimeout.EventTimeTimeout)
 
 
