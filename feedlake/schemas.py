@@ -47,7 +47,7 @@ RAW = {"pin": RAW_PIN, "geo": RAW_GEO, "user": RAW_USER}
 # The field that carries the post key in each feed's messages.
 KEY_FIELD = {"pin": "index", "geo": "ind", "user": "ind"}
 
-# Cleaned column order of each feed (part of the table contract).
+# Cleaned column order of each feed (part of each table's definition).
 CLEAN_PIN_COLUMNS = [
     "ind", "unique_id", "title", "description", "follower_count", "poster_name",
     "tag_list", "is_image_or_video", "image_src", "save_location", "category",

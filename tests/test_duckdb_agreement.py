@@ -1,4 +1,4 @@
-"""Every query that a DuckDB statement can state exactly is compared with it,
+"""Every query whose answer a DuckDB statement can state exactly is compared with it,
 on the small tables and on the tables full of nulls, repeats and dirt."""
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ CHECKED = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CHECKED))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_duckdb_statement(spark, folder, name):
     tables = tables_dir(folder)
     got = getattr(jobs, name)(spark, tables).collect()
     expected = duck(tables).sql(CHECKED[name]).fetchall()
