@@ -420,3 +420,13 @@ def batch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full daily recompute: clean the archive and rewrite all nine reports."""
     root = job_location(spark, "batch_report", tables_dir)
     return batch.batch_report(spark, _archive(spark, tables_dir), root)
+
+
+def category_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category spellings that differ only by case or surrounding spaces."""
+    return quality.category_spelling_variants(*_feeds(spark, tables_dir, "pin"))
+
+
+def poster_follower_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Variation of each poster's follower count between delivered posts."""
+    return quality.poster_follower_spread(*_feeds(spark, tables_dir, "pin"))

@@ -137,3 +137,36 @@ def archive_offset_gaps(archive: DataFrame) -> DataFrame:
                         (F.col("message_offset") - 1).alias("gap_end"),
                         (F.col("message_offset") - F.col("_prev") - 1).alias("missing"))
             .orderBy("topic", "topic_partition", "gap_start"))
+
+
+def category_spelling_variants(pin: DataFrame) -> DataFrame:
+    """Categories that differ only by case or surrounding spaces.
+
+    Per spelling of a category whose lower-cased, trimmed form has more than
+    one spelling: the normal form, the exact spelling, its posts (messages)
+    and how many spellings share the normal form.  Counting is two small
+    aggregations; the window runs over the aggregated spellings only.
+    """
+    from pyspark.sql import Window
+    spellings = (pin.where(F.col("category").isNotNull())
+                 .groupBy(F.lower(F.trim("category")).alias("normal_form"), "category")
+                 .agg(F.count(F.lit(1)).alias("posts")))
+    per_form = Window.partitionBy("normal_form")
+    return (spellings.withColumn("spellings", F.count(F.lit(1)).over(per_form))
+            .where(F.col("spellings") > 1)
+            .orderBy("normal_form", F.col("posts").desc(), "category"))
+
+
+def poster_follower_spread(pin: DataFrame) -> DataFrame:
+    """How much a poster's follower count varies between delivered posts:
+    messages, distinct counts, smallest and largest count, and their ratio
+    (NULL when the smallest is 0).  Posters with no follower count are left
+    out."""
+    rows = pin.where(F.col("poster_name").isNotNull() & F.col("follower_count").isNotNull())
+    stats = (rows.groupBy("poster_name")
+             .agg(F.count(F.lit(1)).alias("messages"),
+                  F.count_distinct("follower_count").alias("distinct_counts"),
+                  F.min("follower_count").alias("min_followers"),
+                  F.max("follower_count").alias("max_followers")))
+    ratio = F.when(F.col("min_followers") != 0, F.col("max_followers") / F.col("min_followers"))
+    return stats.withColumn("spread_ratio", ratio.cast("double")).orderBy("poster_name")

@@ -96,3 +96,19 @@ SELECT topic, topic_partition, CAST(count(*) AS BIGINT) AS messages,
        min(message_offset) AS min_offset, max(message_offset) AS max_offset
 FROM topic_archive GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+CATEGORY_SPELLING_VARIANTS = ALL_FEEDS_CTE + """
+, s AS (SELECT lower(trim(category)) AS normal_form, category, CAST(count(*) AS BIGINT) AS posts
+        FROM pin WHERE category IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT *, CAST(count(*) OVER (PARTITION BY normal_form) AS BIGINT) AS spellings FROM s)
+SELECT * FROM c WHERE spellings > 1 ORDER BY normal_form, posts DESC, category
+"""
+
+POSTER_FOLLOWER_SPREAD = ALL_FEEDS_CTE + """
+, s AS (SELECT poster_name, CAST(count(*) AS BIGINT) AS messages,
+               CAST(count(DISTINCT follower_count) AS BIGINT) AS distinct_counts,
+               min(follower_count) AS min_followers, max(follower_count) AS max_followers
+        FROM pin WHERE poster_name IS NOT NULL AND follower_count IS NOT NULL GROUP BY 1)
+SELECT *, CASE WHEN min_followers <> 0 THEN CAST(max_followers AS DOUBLE) / min_followers END AS spread_ratio
+FROM s ORDER BY poster_name
+"""

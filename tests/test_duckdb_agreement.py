@@ -44,6 +44,8 @@ CHECKED = {
     "invalid_coordinates": quality_sql.INVALID_COORDINATES,
     "archive_offset_gaps": quality_sql.ARCHIVE_OFFSET_GAPS,
     "archive_partition_stats": quality_sql.ARCHIVE_PARTITION_STATS,
+    "category_spelling_variants": quality_sql.CATEGORY_SPELLING_VARIANTS,
+    "poster_follower_spread": quality_sql.POSTER_FOLLOWER_SPREAD,
     "shard_load_by_stream": streams_sql.SHARD_LOAD_BY_STREAM,
     "hot_partition_keys": streams_sql.HOT_PARTITION_KEYS,
     "stream_retry_duplicates": streams_sql.STREAM_RETRY_DUPLICATES,
