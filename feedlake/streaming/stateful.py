@@ -99,8 +99,8 @@ def drop_retries(records: DataFrame, lateness: str = "24 hours", buckets: int |
     while a hot partition key is still spread over all buckets.  Records later
     than ``lateness`` behind the newest arrival seen are past the watermark.
     """
-    spark = records.sparkSession
-    n = buckets or 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    setting = records.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    n = buckets or 8 * (int(setting) if str(setting).isdigit() else 200)
     digest = payload_digest()
     keyed = (records.withWatermark("approximateArrivalTimestamp", lateness)
              .select(F.pmod(F.xxhash64("partitionKey", digest), F.lit(n)).alias("_bucket"),
