@@ -61,3 +61,20 @@ def test_matches_duckdb_statement(spark, folder, name):
     got = getattr(jobs, name)(spark, tables).collect()
     expected = duck(tables).sql(CHECKED[name]).fetchall()
     assert_same_rows(got, expected)
+
+
+ZONE_DEPENDENT = ["category_counts_by_year", "users_joined_by_year", "median_followers_by_join_year",
+                  "monthly_posts_by_category", "active_posters_by_year", "distinct_users_joined_by_year",
+                  "stream_daily_volume", "top_category_per_year"]
+
+
+@pytest.mark.parametrize("name", ZONE_DEPENDENT)
+def test_calendar_fields_are_utc_in_any_session_zone(spark, name):
+    tables = tables_dir("sf0.01")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        got = getattr(jobs, name)(spark, tables).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert_same_rows(got, duck(tables).sql(CHECKED[name]).fetchall())
