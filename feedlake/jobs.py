@@ -25,9 +25,19 @@ def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.read_topic_archive(spark, table_path(tables_dir, "topic_archive"))
 
 
-def _feeds(spark: SparkSession, tables_dir: str, *feeds: str) -> list[DataFrame]:
+def _feeds(spark: SparkSession, tables_dir: str, *feeds: str, **columns: list[str]) -> list[DataFrame]:
+    """Cleaned feeds of the archive; ``pin=[...]`` etc. name the cleaned
+    columns a job needs, so only their JSON fields are parsed."""
     arch = _archive(spark, tables_dir)
-    return [archive.clean_feed(arch, f) for f in feeds]
+    return [archive.clean_feed(arch, f, columns=columns.get(f)) for f in feeds]
+
+
+# Cleaned columns each family of reports reads.
+_CATEGORY = ["ind", "category"]
+_FOLLOWERS = ["ind", "follower_count"]
+_POSTERS = ["ind", "poster_name", "follower_count"]
+_COUNTRY = ["ind", "country"]
+_POSTED = ["ind", "timestamp"]
 
 
 # --- cleaned archive tables --------------------------------------------------
@@ -56,73 +66,82 @@ def archive_clean_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- the popularity report ---------------------------------------------------
 
 def category_counts_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.category_counts_by_country(*_feeds(spark, tables_dir, "pin", "geo"))
+    return report.category_counts_by_country(*_feeds(spark, tables_dir, "pin", "geo", pin=_CATEGORY, geo=_COUNTRY))
 
 
 def category_counts_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.category_counts_by_year(*_feeds(spark, tables_dir, "pin", "geo"))
+    return report.category_counts_by_year(*_feeds(spark, tables_dir, "pin", "geo", pin=_CATEGORY, geo=_POSTED))
 
 
 def poster_followers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.poster_followers_by_country(*_feeds(spark, tables_dir, "pin", "geo"))
+    return report.poster_followers_by_country(*_feeds(spark, tables_dir, "pin", "geo", pin=_POSTERS, geo=_COUNTRY))
 
 
 def max_followers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.max_followers_by_country(*_feeds(spark, tables_dir, "pin", "geo"))
+    return report.max_followers_by_country(*_feeds(spark, tables_dir, "pin", "geo", pin=_POSTERS, geo=_COUNTRY))
 
 
 def category_counts_by_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.category_counts_by_age_group(*_feeds(spark, tables_dir, "pin", "user"))
+    return report.category_counts_by_age_group(*_feeds(spark, tables_dir, "pin", "user", pin=_CATEGORY,
+                                                                  user=["ind", "age"]))
 
 
 def median_followers_by_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.median_followers_by_age_group(*_feeds(spark, tables_dir, "pin", "user"))
+    return report.median_followers_by_age_group(*_feeds(spark, tables_dir, "pin", "user", pin=_FOLLOWERS,
+                                                                   user=["ind", "age"]))
 
 
 def exact_median_followers_by_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.exact_median_followers_by_age_group(*_feeds(spark, tables_dir, "pin", "user"))
+    return report.exact_median_followers_by_age_group(*_feeds(spark, tables_dir, "pin", "user", pin=_FOLLOWERS,
+                                                                         user=["ind", "age"]))
 
 
 def users_joined_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.users_joined_by_year(*_feeds(spark, tables_dir, "user"))
+    return report.users_joined_by_year(*_feeds(spark, tables_dir, "user", user=["date_joined"]))
 
 
 def median_followers_by_join_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.median_followers_by_join_year(*_feeds(spark, tables_dir, "pin", "user"))
+    return report.median_followers_by_join_year(*_feeds(spark, tables_dir, "pin", "user", pin=_FOLLOWERS,
+                                                                   user=["ind", "date_joined"]))
 
 
 def median_followers_by_age_and_join_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.median_followers_by_age_and_join_year(*_feeds(spark, tables_dir, "pin", "user"))
+    return report.median_followers_by_age_and_join_year(
+        *_feeds(spark, tables_dir, "pin", "user", pin=_FOLLOWERS, user=["ind", "age", "date_joined"]))
 
 
 def top_category_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.top_category_per_country(*_feeds(spark, tables_dir, "pin", "geo"))
+    return report.top_category_per_country(*_feeds(spark, tables_dir, "pin", "geo", pin=_CATEGORY, geo=_COUNTRY))
 
 
 def top_category_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.top_category_per_year(*_feeds(spark, tables_dir, "pin", "geo"))
+    return report.top_category_per_year(*_feeds(spark, tables_dir, "pin", "geo", pin=_CATEGORY, geo=_POSTED))
 
 
 def top_category_per_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.top_category_per_age_group(*_feeds(spark, tables_dir, "pin", "user"))
+    return report.top_category_per_age_group(*_feeds(spark, tables_dir, "pin", "user", pin=_CATEGORY,
+                                                                user=["ind", "age"]))
 
 
 def top_poster_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.top_poster_per_country(*_feeds(spark, tables_dir, "pin", "geo"))
+    return report.top_poster_per_country(*_feeds(spark, tables_dir, "pin", "geo", pin=_POSTERS, geo=_COUNTRY))
 
 
 # --- one row per post ----------------------------------------------------------
 
-def _with_offsets(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
-    return archive.clean_feed(_archive(spark, tables_dir), feed, keep=posts.MESSAGE_COLUMNS)
+def _with_offsets(spark: SparkSession, tables_dir: str, feed: str, columns: list[str] | None = None) -> DataFrame:
+    return archive.clean_feed(_archive(spark, tables_dir), feed, keep=posts.MESSAGE_COLUMNS, columns=columns)
 
 
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return posts.enriched_posts(*[_with_offsets(spark, tables_dir, f) for f in ("pin", "geo", "user")])
+    return posts.enriched_posts(*[_with_offsets(spark, tables_dir, f, posts.ENRICHED_SOURCES[f])
+                                  for f in ("pin", "geo", "user")])
 
 
-def _merged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return posts.merge_posts(None, _with_offsets(spark, tables_dir, "pin"))
+def _merged(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """The merged post table's ``columns`` (latest delivery per key)."""
+    cleaned = _with_offsets(spark, tables_dir, "pin", ["ind", *columns])
+    return posts.latest_deliveries(cleaned, columns)
 
 
 def posts_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,11 +161,11 @@ def enriched_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return posts.tag_counts(_merged(spark, tables_dir))
+    return posts.tag_counts(_merged(spark, tables_dir, ["tag_list"]))
 
 
 def top_posters_by_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return posts.top_posters_by_posts(_merged(spark, tables_dir))
+    return posts.top_posters_by_posts(_merged(spark, tables_dir, ["poster_name"]))
 
 
 def monthly_posts_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,7 +201,7 @@ def posts_before_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_users_joined_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return posts.distinct_users_joined_by_year(*_feeds(spark, tables_dir, "user"))
+    return posts.distinct_users_joined_by_year(*_feeds(spark, tables_dir, "user", user=["user_name", "date_joined"]))
 
 
 # --- delivery and data quality ---------------------------------------------------
@@ -195,11 +214,13 @@ def malformed_messages_quarantine(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def unmatched_post_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.unmatched_post_keys(*_feeds(spark, tables_dir, "pin", "geo", "user"))
+    return quality.unmatched_post_keys(*_feeds(spark, tables_dir, "pin", "geo", "user", pin=["ind"], geo=["ind"],
+                                                     user=["ind"]))
 
 
 def delivery_multiplicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.delivery_multiplicity(*_feeds(spark, tables_dir, "pin", "geo", "user"))
+    return quality.delivery_multiplicity(*_feeds(spark, tables_dir, "pin", "geo", "user", pin=["ind"], geo=["ind"],
+                                                       user=["ind"]))
 
 
 def clean_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,7 +236,7 @@ def follower_count_parse_failures(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def invalid_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.invalid_coordinates(*_feeds(spark, tables_dir, "geo"))
+    return quality.invalid_coordinates(*_feeds(spark, tables_dir, "geo", geo=["ind", "coordinates"]))
 
 
 def archive_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -424,9 +445,9 @@ def batch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category spellings that differ only by case or surrounding spaces."""
-    return quality.category_spelling_variants(*_feeds(spark, tables_dir, "pin"))
+    return quality.category_spelling_variants(*_feeds(spark, tables_dir, "pin", pin=["category"]))
 
 
 def poster_follower_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Variation of each poster's follower count between delivered posts."""
-    return quality.poster_follower_spread(*_feeds(spark, tables_dir, "pin"))
+    return quality.poster_follower_spread(*_feeds(spark, tables_dir, "pin", pin=["poster_name", "follower_count"]))

@@ -2,54 +2,81 @@
 
 Batch and streaming jobs share these functions, so a row is cleaned the same
 way whichever path it takes.  Every cleaner is one projection: no row is ever
-added or removed.
+added or removed.  A cleaner can be asked for some of its columns only; the
+decoder then parses only the JSON fields those columns need.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlake import schemas
 from feedlake.functions import columns as C
 
+# Cleaned column -> (raw fields it is computed from, expression).
+_PIN: dict[str, tuple[list[str], Callable[[], Column]]] = {
+    "ind": (["index"], lambda: C.int_or_null("index")),
+    "unique_id": (["unique_id"], lambda: C.replace_sentinel("unique_id")),
+    "title": (["title"], lambda: C.replace_sentinel("title")),
+    "description": (["description"], lambda: C.replace_sentinel("description")),
+    "follower_count": (["follower_count"],
+                       lambda: C.lenient_int(C.expand_count_suffix(C.replace_sentinel("follower_count")))),
+    "poster_name": (["poster_name"], lambda: C.replace_sentinel("poster_name")),
+    "tag_list": (["tag_list"], lambda: C.replace_sentinel("tag_list")),
+    "is_image_or_video": (["is_image_or_video"], lambda: C.replace_sentinel("is_image_or_video")),
+    "image_src": (["image_src"], lambda: C.replace_sentinel("image_src")),
+    "save_location": (["save_location"], lambda: C.strip_save_prefix(C.replace_sentinel("save_location"))),
+    "category": (["category"], lambda: C.replace_sentinel("category")),
+}
+_GEO: dict[str, tuple[list[str], Callable[[], Column]]] = {
+    "ind": (["ind"], lambda: F.col("ind")),
+    "country": (["country"], lambda: F.col("country")),
+    "coordinates": (["latitude", "longitude"], lambda: C.coordinates("latitude", "longitude")),
+    "timestamp": (["timestamp"], lambda: C.parse_utc_timestamp("timestamp")),
+}
+_USER: dict[str, tuple[list[str], Callable[[], Column]]] = {
+    "ind": (["ind"], lambda: F.col("ind")),
+    "user_name": (["first_name", "last_name"], lambda: C.full_name("first_name", "last_name")),
+    "age": (["age"], lambda: F.col("age")),
+    "date_joined": (["date_joined"], lambda: C.parse_utc_timestamp("date_joined")),
+}
+_RULES = {"pin": _PIN, "geo": _GEO, "user": _USER}
+
+
+def raw_fields(feed: str, columns: list[str] | None = None) -> T.StructType:
+    """The raw schema needed to compute ``columns`` (all columns by default)."""
+    if columns is None:
+        return schemas.RAW[feed]
+    needed = {f for c in columns for f in _RULES[feed][c][0]}
+    return T.StructType([f for f in schemas.RAW[feed].fields if f.name in needed])
+
 
 def decode_messages(df: DataFrame, feed: str, text: Column | str = "value",
-                    keep: list[str] | None = None) -> DataFrame:
-    """Parse each message text into the feed's raw, typed columns, one output
-    row per message.  ``keep`` lists input columns to carry along (offsets,
-    metadata).
+                    keep: list[str] | None = None, schema: T.StructType | None = None) -> DataFrame:
+    """Parse each message text into the feed's raw, typed columns (or those of
+    ``schema``), one output row per message.  ``keep`` lists input columns to
+    carry along (offsets, metadata).
 
     The parsed struct is unpacked with ``inline`` over a one-element array.
     Filters on the parsed fields (explicit ones, and the not-NULL key filters
     that Spark infers for joins) then stay above the parse instead of being
     pushed below it as a second copy of the JSON parse.
     """
-    parsed = C.parse_json(text, schemas.RAW[feed])
+    parsed = C.parse_json(text, schema or schemas.RAW[feed])
     return df.select(*(keep or []), F.inline(F.array(parsed)))
 
 
-def clean_pin_columns(keep: list[str] | None = None) -> list[Column]:
-    """Projection that cleans raw post columns (see :func:`clean_pin`)."""
-    text = {f.name: C.replace_sentinel(f.name)
-            for f in schemas.RAW_PIN.fields if f.dataType.simpleString() == "string"}
-    return [
-        *[F.col(k) for k in (keep or [])],
-        C.int_or_null("index").alias("ind"),
-        text["unique_id"].alias("unique_id"),
-        text["title"].alias("title"),
-        text["description"].alias("description"),
-        C.lenient_int(C.expand_count_suffix(text["follower_count"])).alias("follower_count"),
-        text["poster_name"].alias("poster_name"),
-        text["tag_list"].alias("tag_list"),
-        text["is_image_or_video"].alias("is_image_or_video"),
-        text["image_src"].alias("image_src"),
-        C.strip_save_prefix(text["save_location"]).alias("save_location"),
-        text["category"].alias("category"),
-    ]
-
-
-def clean_pin(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def _clean(raw: DataFrame, feed: str, keep: list[str] | None, columns: list[str] | None) -> DataFrame:
+    wanted = columns or schemas.CLEAN_COLUMNS[feed]
+    rules = _RULES[feed]
+    return raw.select(*[F.col(k) for k in (keep or [])], *[rules[c][1]().alias(c) for c in wanted])
+
+
+def clean_pin(raw: DataFrame, keep: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
     """Clean raw post rows.
 
     Placeholder cells become NULL (the story-page media type becomes 'video');
@@ -57,38 +84,28 @@ def clean_pin(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     int as ``ind``; the local-save prefix is shortened; ``downloaded`` is left
     out.
     """
-    return raw.select(*clean_pin_columns(keep))
+    return _clean(raw, "pin", keep, columns)
 
 
-def clean_geo(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def clean_geo(raw: DataFrame, keep: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
     """Clean raw location rows: coordinates array and a parsed UTC timestamp."""
-    return raw.select(
-        *[F.col(k) for k in (keep or [])],
-        F.col("ind"),
-        F.col("country"),
-        C.coordinates("latitude", "longitude").alias("coordinates"),
-        C.parse_utc_timestamp("timestamp").alias("timestamp"),
-    )
+    return _clean(raw, "geo", keep, columns)
 
 
-def clean_user(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def clean_user(raw: DataFrame, keep: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
     """Clean raw profile rows: joined user name and a parsed UTC sign-up time."""
-    return raw.select(
-        *[F.col(k) for k in (keep or [])],
-        F.col("ind"),
-        C.full_name("first_name", "last_name").alias("user_name"),
-        F.col("age"),
-        C.parse_utc_timestamp("date_joined").alias("date_joined"),
-    )
+    return _clean(raw, "user", keep, columns)
 
 
 CLEANERS = {"pin": clean_pin, "geo": clean_geo, "user": clean_user}
 
 
 def clean_messages(df: DataFrame, feed: str, text: Column | str = "value",
-                   keep: list[str] | None = None) -> DataFrame:
-    """Decode message texts of one feed and clean them."""
-    return CLEANERS[feed](decode_messages(df, feed, text, keep), keep)
+                   keep: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
+    """Decode message texts of one feed and clean them; with ``columns`` only
+    those cleaned columns are produced and only their JSON fields parsed."""
+    raw = decode_messages(df, feed, text, keep, raw_fields(feed, columns))
+    return CLEANERS[feed](raw, keep, columns)
 
 
 def replace_sentinels(df: DataFrame, mapping: dict[str, str | None] | None = None,

@@ -42,6 +42,14 @@ def merge_posts(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return latest.select(*keep)
 
 
+# Cleaned columns of each feed that the enriched post is built from.
+ENRICHED_SOURCES = {
+    "pin": ["ind", "title", "category", "poster_name", "follower_count"],
+    "geo": ["ind", "country", "timestamp", "coordinates"],
+    "user": ["ind", "user_name", "age", "date_joined"],
+}
+
+
 def enriched_posts(pin: DataFrame, geo: DataFrame, user: DataFrame) -> DataFrame:
     """One wide row per post key present in all three feeds, from the latest
     delivery in each.  The three reductions all partition by ind, so the two

@@ -30,10 +30,12 @@ def feed_messages(archive: DataFrame, feed: str) -> DataFrame:
     return archive.where(F.col("topic").endswith("." + feed))
 
 
-def clean_feed(archive: DataFrame, feed: str, keep: list[str] | None = None) -> DataFrame:
+def clean_feed(archive: DataFrame, feed: str, keep: list[str] | None = None,
+               columns: list[str] | None = None) -> DataFrame:
     """Parse and clean one feed's archived messages; one row per message,
-    repeats kept.  ``keep`` carries message columns such as the offset."""
-    return cleaning.clean_messages(feed_messages(archive, feed), feed, "value", keep)
+    repeats kept.  ``keep`` carries message columns such as the offset;
+    ``columns`` limits the cleaned columns (and the JSON fields parsed)."""
+    return cleaning.clean_messages(feed_messages(archive, feed), feed, "value", keep, columns)
 
 
 def raw_feed(archive: DataFrame, feed: str, keep: list[str] | None = None) -> DataFrame:
