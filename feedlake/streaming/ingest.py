@@ -36,8 +36,25 @@ def quarantine_records(records: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """Storage location of a catalog table, or None if there is no such table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"] if rows else None
+
+
 def ensure_table(spark: SparkSession, name: str, schema, path: str) -> None:
-    """Register a Parquet table ``name`` stored at ``path`` (kept if present)."""
+    """Register a Parquet table ``name`` stored at ``path`` (kept if present).
+
+    A name already bound to another location is refused rather than silently
+    appended to.
+    """
+    where = table_location(spark, name)
+    if where is not None:
+        if where.rstrip("/").removeprefix("file:") != path.rstrip("/").removeprefix("file:"):
+            raise ValueError(f"table {name} already stores its rows at {where}, not {path}")
+        return
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{path}'")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import time
+import uuid
 
 import pandas as pd
 import pytest
@@ -39,20 +40,32 @@ def write_parts(spark, folder, parts=PARTS, only=None):
         time.sleep(1.1)
 
 
+@pytest.fixture(scope="module", params=["in_order", "reversed"])
+def arrival_order(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def parts_dir(spark, tmp_path_factory):
+def parts_dir(spark, tmp_path_factory, arrival_order):
+    """Records in four files, read one per micro-batch, either in arrival
+    order or newest first (every record of a later batch is then late)."""
     folder = str(tmp_path_factory.mktemp("records"))
-    write_parts(spark, folder)
+    order = list(range(PARTS)) if arrival_order == "in_order" else list(reversed(range(PARTS)))
+    write_parts(spark, folder, only=order)
     return folder
 
 
+def unique(name: str) -> str:
+    return f"{name}_{uuid.uuid4().hex[:8]}"
+
+
 def stream(spark, folder):
     return source.record_stream(spark, folder, max_files_per_trigger=1)
 
 
 @pytest.mark.parametrize("feed", ["pin", "geo", "user"])
 def test_ingest_equals_batch_cleaning(spark, parts_dir, scratch, feed):
-    got = ingest.run_to_table(ingest.decode_feed(stream(spark, parts_dir), feed), f"t_ingest_{feed}",
+    got = ingest.run_to_table(ingest.decode_feed(stream(spark, parts_dir), feed), unique(f"t_ingest_{feed}"),
                               f"{scratch}/table", f"{scratch}/ckpt")
     expected = ingest.decode_feed(records_table(spark), feed)
     assert_same_rows(got.collect(), expected.collect())
@@ -62,11 +75,11 @@ def test_ingest_equals_batch_cleaning(spark, parts_dir, scratch, feed):
 def test_restart_loses_and_repeats_nothing(spark, scratch):
     folder = f"{scratch}/records"
     write_parts(spark, folder, only=[0, 1])
-    table, ckpt = f"{scratch}/table", f"{scratch}/ckpt"
+    table, ckpt, name = f"{scratch}/table", f"{scratch}/ckpt", unique("t_restart")
 
     def run():
         return ingest.run_to_table(ingest.decode_feed(stream(spark, folder), "pin"),
-                                   "t_restart", table, ckpt).count()
+                                   name, table, ckpt).count()
     first = run()
     assert run() == first                       # no new input: nothing added
     write_parts(spark, folder, only=[2])
@@ -79,13 +92,14 @@ def test_replay_refuses_used_sinks_and_resumes_its_own(spark, parts_dir, scratch
     df = ingest.decode_feed(stream(spark, parts_dir), "pin")
     expected = ingest.decode_feed(records_table(spark), "pin").count()
     used_ckpt = f"{scratch}/used"
-    ingest.run_to_table(df, "t_used", f"{scratch}/used_table", used_ckpt)
+    ingest.run_to_table(df, unique("t_used"), f"{scratch}/used_table", used_ckpt)
     with pytest.raises(ingest.ReplayRefused):
-        ingest.replay_to_new_table(df, "t_r1", f"{scratch}/r1", used_ckpt)
+        ingest.replay_to_new_table(df, unique("t_r1"), f"{scratch}/r1", used_ckpt)
     with pytest.raises(ingest.ReplayRefused):
-        ingest.replay_to_new_table(df, "t_r2", f"{scratch}/used_table", f"{scratch}/fresh")
-    assert ingest.replay_to_new_table(df, "t_r3", f"{scratch}/r3", f"{scratch}/c3").count() == expected
-    assert ingest.replay_to_new_table(df, "t_r3", f"{scratch}/r3", f"{scratch}/c3").count() == expected
+        ingest.replay_to_new_table(df, unique("t_r2"), f"{scratch}/used_table", f"{scratch}/fresh")
+    r3 = unique("t_r3")
+    assert ingest.replay_to_new_table(df, r3, f"{scratch}/r3", f"{scratch}/c3").count() == expected
+    assert ingest.replay_to_new_table(df, r3, f"{scratch}/r3", f"{scratch}/c3").count() == expected
 
 
 def brute_force_retries(pdf: pd.DataFrame) -> set:
@@ -103,8 +117,10 @@ def brute_force_retries(pdf: pd.DataFrame) -> set:
     return kept
 
 
-def test_retry_filter_matches_brute_force(spark, parts_dir, scratch):
-    out = ingest.run_to_table(stateful.dedupe_ingest_posts(stream(spark, parts_dir)), "t_dedupe",
+def test_retry_filter_matches_brute_force(spark, parts_dir, arrival_order, scratch):
+    if arrival_order != "in_order":
+        pytest.skip("an append-only filter is exact only when out-of-order records share a micro-batch")
+    out = ingest.run_to_table(stateful.dedupe_ingest_posts(stream(spark, parts_dir)), unique("t_dedupe"),
                               f"{scratch}/table", f"{scratch}/ckpt")
     pins = records_table(spark).where(F.col("stream") == "socialfeed-pin") \
         .withColumn("us", F.unix_micros("approximateArrivalTimestamp")).toPandas()
@@ -142,8 +158,16 @@ def test_latest_state_matches_batch(spark, parts_dir, scratch):
 
 
 def test_quarantine_stream_matches_batch(spark, parts_dir, scratch):
-    got = ingest.run_to_table(ingest.quarantine_records(stream(spark, parts_dir)), "t_quarantine",
+    got = ingest.run_to_table(ingest.quarantine_records(stream(spark, parts_dir)), unique("t_quarantine"),
                               f"{scratch}/table", f"{scratch}/ckpt")
     expected = ingest.quarantine_records(records_table(spark))
     assert_same_rows(got.collect(), expected.collect())
     assert got.count() > 0
+
+
+def test_a_table_name_bound_elsewhere_is_refused(spark, scratch):
+    name = unique("t_bound")
+    ingest.ensure_table(spark, name, schemas.CLEAN_GEO, f"{scratch}/a")
+    ingest.ensure_table(spark, name, schemas.CLEAN_GEO, f"{scratch}/a")          # same place: kept
+    with pytest.raises(ValueError):
+        ingest.ensure_table(spark, name, schemas.CLEAN_GEO, f"{scratch}/b")
