@@ -12,10 +12,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlake import schemas
 from feedlake.plans import batch, incremental, posts, producer, proxy, quality, report, streams
-from feedlake.sources import archive
+from feedlake.sources import archive, keyed
 from feedlake.streaming import ingest, source, stateful
 from feedlake.sources.tables import (job_location, latest_version, read_table, read_version, table_path,
                                      write_table, write_version)
@@ -144,16 +145,23 @@ def _merged(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFra
     return posts.latest_deliveries(cleaned, columns)
 
 
+def default_buckets(spark: SparkSession) -> int:
+    """Bucket count of a new keyed table: the session's shuffle partitions."""
+    setting = str(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return int(setting) if setting.isdigit() else 200
+
+
 def posts_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every archived post message into the keyed post table (a new
-    committed version) and return the table's cleaned columns."""
+    committed version, bucketed by ind) and return its cleaned columns."""
     root = job_location(spark, "posts_table_merge", tables_dir)
-    version = latest_version(spark, root)
-    existing = None if version is None else read_version(spark, root, version)
-    merged = posts.merge_posts(existing, _with_offsets(spark, tables_dir, "pin"))
-    nxt = 0 if version is None else version + 1
-    write_version(merged, root, nxt)
-    return read_version(spark, root, nxt).select(*schemas.CLEAN_PIN_COLUMNS)
+    incoming = (_with_offsets(spark, tables_dir, "pin").where(F.col("ind").isNotNull())
+                .select(*posts.MERGED_COLUMNS))
+    version = keyed.merge_into(spark, root, incoming, "ind", posts.DELIVERY_ORDER, posts.MERGED_COLUMNS,
+                               default_buckets(spark))
+    _, buckets = keyed.current(spark, root)
+    table = keyed.read_version(spark, root, version, buckets, "ind", incoming.schema)
+    return table.select(*schemas.CLEAN_PIN_COLUMNS)
 
 
 def enriched_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,0 +1,96 @@
+"""Keyed tables: one row per key, stored as committed versions bucketed by key.
+
+Each version is a Parquet table hash-bucketed and sorted by the key.  A merge
+reduces only the incoming rows to their latest row per key, hash-partitions
+them into the table's buckets and full-outer-joins them with the current
+version bucket by bucket: the existing table, however large, is read in place
+and never shuffled.  The newer row of each key wins (ties keep the stored row,
+so merging the same rows again changes nothing), and the result is committed
+as the next version.
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
+
+from feedlake.operators.keyed import latest_per_key
+
+
+def _table_name(root: str, version: int) -> str:
+    return f"feedlake_keyed_{hashlib.sha1(root.encode()).hexdigest()[:12]}_v{version}"
+
+
+def _commits(spark: SparkSession, root: str) -> DataFrame:
+    try:
+        return spark.read.parquet(f"{root}/_commits")
+    except AnalysisException:
+        return spark.createDataFrame([], "buckets int, version bigint")
+
+
+def current(spark: SparkSession, root: str, before: int | None = None) -> tuple[int, int] | None:
+    """(version, buckets) of the newest committed version (below ``before``)."""
+    commits = _commits(spark, root)
+    if before is not None:
+        commits = commits.where(F.col("version") < before)
+    row = commits.orderBy(F.col("version").desc()).select("version", "buckets").first()
+    return None if row is None else (int(row[0]), int(row[1]))
+
+
+def read_version(spark: SparkSession, root: str, version: int, buckets: int, key: str,
+                 schema: T.StructType) -> DataFrame:
+    """A committed version as a bucketed table, so joins on the key read it in place."""
+    name = _table_name(root, version)
+    if not spark.catalog.tableExists(name):
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet CLUSTERED BY (`{key}`) "
+                  f"SORTED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{root}/data/version={version}'")
+    return spark.table(name)
+
+
+def read_current(spark: SparkSession, root: str, key: str, schema: T.StructType) -> DataFrame | None:
+    found = current(spark, root)
+    return None if found is None else read_version(spark, root, found[0], found[1], key, schema)
+
+
+def write_version(df: DataFrame, root: str, version: int, key: str, buckets: int) -> None:
+    """Write one version bucketed and sorted by ``key``, then its commit marker.
+    Rewriting the same version (a retried step) replaces it."""
+    spark = df.sparkSession
+    (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+     .option("path", f"{root}/data/version={version}").saveAsTable(_table_name(root, version)))
+    (spark.range(1).select(F.lit(buckets).alias("buckets"))
+     .write.mode("overwrite").parquet(f"{root}/_commits/version={version}"))
+
+
+def merge(existing: DataFrame | None, incoming: DataFrame, key: str, order: list[str], columns: list[str],
+          buckets: int) -> DataFrame:
+    """Latest row per key of ``existing`` and ``incoming`` (both carrying
+    ``columns``, which include the key and the ``order`` columns).  Only the
+    incoming rows are shuffled."""
+    fresh = latest_per_key(incoming, key, order, columns).repartition(buckets, key)
+    if existing is None:
+        return fresh.select(*columns)
+    e, n = existing.alias("e"), fresh.alias("n")
+    joined = e.join(n, key, "full_outer")
+    newer = F.col("e." + order[0]).isNull() | (
+        F.struct(*[F.col("n." + c) for c in order]) > F.struct(*[F.col("e." + c) for c in order]))
+    return joined.select(*[F.col(key) if c == key else
+                           F.when(newer, F.col("n." + c)).otherwise(F.col("e." + c)).alias(c) for c in columns])
+
+
+def merge_into(spark: SparkSession, root: str, incoming: DataFrame, key: str, order: list[str],
+               columns: list[str], buckets: int, version: int | None = None) -> int:
+    """Merge ``incoming`` into the keyed table at ``root`` as a new version
+    (``version``, or the next number) and return the version written."""
+    found = current(spark, root, before=version)
+    schema = incoming.select(*columns).schema
+    existing = None if found is None else read_version(spark, root, found[0], found[1], key, schema)
+    width = buckets if found is None else found[1]
+    target = version if version is not None else (0 if found is None else found[0] + 1)
+    write_version(merge(existing, incoming, key, order, columns, width), root, target, key, width)
+    return target

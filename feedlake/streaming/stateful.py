@@ -8,7 +8,7 @@
 * Hourly counts: a streaming aggregation whose full result is committed as a
   new table version after every micro-batch.
 * Latest state: each micro-batch is reduced to its latest row per key and
-  merged with the previous committed version into a new one.
+  merged with the previous committed version, bucketed by key, into a new one.
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedlake import schemas
 from feedlake.functions import columns as C
-from feedlake.operators.keyed import latest_per_key
 from feedlake.plans.streams import payload_digest
-from feedlake.sources.tables import latest_version_before, read_version, write_version
+from feedlake.sources import keyed
+from feedlake.sources.tables import write_version
 from feedlake.streaming.ingest import decode_feed, feed_records
 
 HORIZON_US = 24 * 3600 * 1_000_000
@@ -137,18 +137,18 @@ def commit_versions(root: str):
 POST_ORDER = ["approximateArrivalTimestamp", "_seq", "shardId"]
 
 
-def merge_latest_posts(root: str):
+def merge_latest_posts(root: str, buckets: int | None = None):
     """foreachBatch function merging cleaned post rows (with arrival, sequence
-    and shard) into the keyed latest-state table at ``root``."""
-    columns = schemas.CLEAN_PIN_COLUMNS + ["approximateArrivalTimestamp", "sequenceNumber", "shardId"]
+    and shard) into the keyed latest-state table at ``root``, bucketed by ind:
+    each micro-batch shuffles only its own rows.  Re-running a batch rewrites
+    the same version."""
+    columns = schemas.CLEAN_PIN_COLUMNS + ["approximateArrivalTimestamp", "sequenceNumber", "shardId", "_seq"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.where(F.col("ind").isNotNull()).select(*columns)
-        previous = latest_version_before(spark, root, batch_id)
-        if previous is not None:
-            rows = read_version(spark, root, previous).select(*columns).unionByName(rows)
-        rows = rows.withColumn("_seq", C.numeric_order_key("sequenceNumber"))
-        merged = latest_per_key(rows, "ind", POST_ORDER, columns)
-        write_version(merged.select(*columns), root, batch_id)
+        setting = str(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        width = buckets or (int(setting) if setting.isdigit() else 200)
+        rows = (batch.where(F.col("ind").isNotNull())
+                .withColumn("_seq", C.numeric_order_key("sequenceNumber")).select(*columns))
+        keyed.merge_into(spark, root, rows, "ind", POST_ORDER, columns, width, version=batch_id)
     return merge

@@ -1,0 +1,57 @@
+"""Keyed tables: merging in steps equals merging everything, merging again
+changes nothing, and a merge never shuffles the stored table."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from feedlake.operators.keyed import latest_per_key
+from feedlake.plans import posts
+from feedlake.sources import keyed
+from feedlake.sources.archive import clean_feed, read_topic_archive
+from tests.conftest import assert_same_rows, tables_dir
+
+COLS = posts.MERGED_COLUMNS
+
+
+def messages(spark):
+    archive = read_topic_archive(spark, f"{tables_dir('odd')}/topic_archive.parquet")
+    return clean_feed(archive, "pin", keep=posts.MESSAGE_COLUMNS).where(F.col("ind").isNotNull()).select(*COLS)
+
+
+def test_merging_in_steps(spark, scratch):
+    msgs = messages(spark)
+    first = msgs.where(F.col("message_offset") < 400)
+    v0 = keyed.merge_into(spark, scratch, first, "ind", posts.DELIVERY_ORDER, COLS, 8)
+    v1 = keyed.merge_into(spark, scratch, msgs, "ind", posts.DELIVERY_ORDER, COLS, 8)
+    v2 = keyed.merge_into(spark, scratch, msgs, "ind", posts.DELIVERY_ORDER, COLS, 8)
+    assert (v0, v1, v2) == (0, 1, 2)
+    expected = latest_per_key(msgs, "ind", posts.DELIVERY_ORDER, COLS).select(*COLS).collect()
+    for v in (v1, v2):
+        got = keyed.read_version(spark, scratch, v, 8, "ind", msgs.schema).select(*COLS).collect()
+        assert_same_rows(got, expected)
+
+
+def stored_branch(plan: str) -> list[str]:
+    """Lines of the join's left input (the stored table) in a plan tree."""
+    lines = plan.splitlines()
+    at = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
+    indent = lines[at].index("SortMergeJoin")
+    left = []
+    for line in lines[at + 1:]:
+        if line[indent - 3 + 3:indent + 2].startswith("+-"):
+            break
+        left.append(line)
+    return left
+
+
+def test_merge_reads_the_stored_table_in_place(spark, scratch):
+    msgs = messages(spark)
+    keyed.merge_into(spark, scratch, msgs, "ind", posts.DELIVERY_ORDER, COLS, 8)
+    stored = keyed.read_current(spark, scratch, "ind", msgs.schema)
+    plan = keyed.merge(stored, msgs, "ind", posts.DELIVERY_ORDER, COLS, 8) \
+        ._jdf.queryExecution().executedPlan().toString()
+    left = stored_branch(plan)
+    assert any("FileScan" in line and "Bucketed: true" in line for line in left)
+    assert not any("Exchange" in line for line in left)
+    assert "Exchange" in plan                      # the incoming rows are shuffled
