@@ -96,24 +96,29 @@ def drop_retries(records: DataFrame, lateness: str = "24 hours", buckets: int |
 
     Records are grouped into ``buckets`` hash buckets of (partition key,
     payload digest), so one Python call handles many retry groups at once
-    while a hot partition key is still spread over all buckets.  Records later
-    than ``lateness`` behind the newest arrival seen are past the watermark.
+    while a hot partition key is still spread over all buckets.  The default is
+    eight buckets per shuffle partition.  ``buckets=0`` keeps state per (key,
+    payload) group instead: one Python call per group, but a micro-batch then
+    reads and writes only the state of the groups it touches, which suits very
+    large micro-batches.  Records later than ``lateness`` behind the newest
+    arrival seen are past the watermark.
     """
     setting = records.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    n = buckets or 8 * (int(setting) if str(setting).isdigit() else 200)
+    n = 8 * (int(setting) if str(setting).isdigit() else 200) if buckets is None else buckets
     digest = payload_digest()
+    bucket = F.pmod(F.xxhash64("partitionKey", digest), F.lit(n)) if n > 0 else F.lit(0).cast("long")
     keyed = (records.withWatermark("approximateArrivalTimestamp", lateness)
-             .select(F.pmod(F.xxhash64("partitionKey", digest), F.lit(n)).alias("_bucket"),
-                     "partitionKey", digest.alias("_digest"), "shardId", "sequenceNumber",
-                     "approximateArrivalTimestamp", "data",
+             .select(bucket.alias("_bucket"), "partitionKey", digest.alias("_digest"), "shardId",
+                     "sequenceNumber", "approximateArrivalTimestamp", "data",
                      F.unix_micros("approximateArrivalTimestamp").alias("_arrival_us")))
-    return keyed.groupBy("_bucket").applyInPandasWithState(
+    groups = ["_bucket"] if n > 0 else ["partitionKey", "_digest"]
+    return keyed.groupBy(*groups).applyInPandasWithState(
         _retry_filter(HORIZON_US), _KEPT, _SEEN, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def dedupe_ingest_posts(records: DataFrame, lateness: str = "24 hours") -> DataFrame:
+def dedupe_ingest_posts(records: DataFrame, lateness: str = "24 hours", buckets: int | None = None) -> DataFrame:
     """Post records without producer retries, cleaned, with their record id."""
-    kept = drop_retries(feed_records(records, "pin"), lateness)
+    kept = drop_retries(feed_records(records, "pin"), lateness, buckets)
     meta = ["shardId", "sequenceNumber", "approximateArrivalTimestamp"]
     kept = kept.withColumn("stream", F.lit(schemas.STREAMS["pin"]))
     return decode_feed(kept, "pin", keep=meta)

@@ -117,10 +117,12 @@ def brute_force_retries(pdf: pd.DataFrame) -> set:
     return kept
 
 
-def test_retry_filter_matches_brute_force(spark, parts_dir, arrival_order, scratch):
+@pytest.mark.parametrize("buckets", [None, 0], ids=["bucketed", "per_group"])
+def test_retry_filter_matches_brute_force(spark, parts_dir, arrival_order, scratch, buckets):
     if arrival_order != "in_order":
         pytest.skip("an append-only filter is exact only when out-of-order records share a micro-batch")
-    out = ingest.run_to_table(stateful.dedupe_ingest_posts(stream(spark, parts_dir)), unique("t_dedupe"),
+    out = ingest.run_to_table(stateful.dedupe_ingest_posts(stream(spark, parts_dir), buckets=buckets),
+                              unique("t_dedupe"),
                               f"{scratch}/table", f"{scratch}/ckpt")
     pins = records_table(spark).where(F.col("stream") == "socialfeed-pin") \
         .withColumn("us", F.unix_micros("approximateArrivalTimestamp")).toPandas()
