@@ -12,33 +12,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
-
 from feedlake import schemas
 from feedlake.sources.archive import clean_feed
+from feedlake.sources.tables import path_exists
 
 OFFSET_COLUMNS = ["topic", "topic_partition", "message_offset"]
 
 
-def committed_offsets(spark: SparkSession, root: str) -> DataFrame:
-    """(run, topic, topic_partition, max_offset) of every committed run."""
-    try:
-        return spark.read.parquet(f"{root}/_commits")
-    except AnalysisException:
-        return spark.createDataFrame([], "topic string, topic_partition int, max_offset bigint, run bigint")
+def committed_offsets(spark: SparkSession, root: str) -> DataFrame | None:
+    """(run, topic, topic_partition, max_offset) of every committed run, or
+    None before the first commit."""
+    if not path_exists(spark, f"{root}/_commits"):
+        return None
+    return spark.read.parquet(f"{root}/_commits")
 
 
 def load_new_messages(spark: SparkSession, archive: DataFrame, root: str, feed: str = "pin") -> int | None:
     """Run one incremental load; returns the committed run number, or None
     when there was nothing new."""
     commits = committed_offsets(spark, root)
-    last = commits.agg(F.max("run")).first()[0]
-    run = 0 if last is None else int(last) + 1
-    done = commits.groupBy("topic", "topic_partition").agg(F.max("max_offset").alias("_done"))
-    fresh = (clean_feed(archive, feed, keep=OFFSET_COLUMNS)
-             .join(done, ["topic", "topic_partition"], "left")
-             .where(F.col("_done").isNull() | (F.col("message_offset") > F.col("_done")))
-             .drop("_done"))
+    fresh = clean_feed(archive, feed, keep=OFFSET_COLUMNS)
+    if commits is None:
+        run = 0
+    else:
+        run = int(commits.agg(F.max("run")).first()[0]) + 1
+        done = commits.groupBy("topic", "topic_partition").agg(F.max("max_offset").alias("_done"))
+        fresh = (fresh.join(done, ["topic", "topic_partition"], "left")
+                 .where(F.col("_done").isNull() | (F.col("message_offset") > F.col("_done")))
+                 .drop("_done"))
     data = f"{root}/data/run={run}"
     fresh.write.mode("overwrite").parquet(data)
     offsets = (spark.read.parquet(data).groupBy("topic", "topic_partition")
@@ -51,9 +52,8 @@ def load_new_messages(spark: SparkSession, archive: DataFrame, root: str, feed:
 
 def read_loaded(spark: SparkSession, root: str, feed: str = "pin") -> DataFrame:
     """The appended table: cleaned rows of every committed run."""
-    runs = committed_offsets(spark, root).select("run").distinct()
-    try:
-        data = spark.read.parquet(f"{root}/data")
-    except AnalysisException:
+    commits = committed_offsets(spark, root)
+    if commits is None:
         return spark.createDataFrame([], schemas.CLEAN[feed])
-    return data.join(runs, "run", "left_semi").select(*schemas.CLEAN_COLUMNS[feed])
+    runs = commits.select("run").distinct()
+    return spark.read.parquet(f"{root}/data").join(runs, "run", "left_semi").select(*schemas.CLEAN_COLUMNS[feed])

@@ -16,25 +16,19 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
-
 from feedlake.operators.keyed import latest_per_key
+from feedlake.sources.tables import path_exists
 
 
 def _table_name(root: str, version: int) -> str:
     return f"feedlake_keyed_{hashlib.sha1(root.encode()).hexdigest()[:12]}_v{version}"
 
 
-def _commits(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{root}/_commits")
-    except AnalysisException:
-        return spark.createDataFrame([], "buckets int, version bigint")
-
-
 def current(spark: SparkSession, root: str, before: int | None = None) -> tuple[int, int] | None:
     """(version, buckets) of the newest committed version (below ``before``)."""
-    commits = _commits(spark, root)
+    if not path_exists(spark, f"{root}/_commits"):
+        return None
+    commits = spark.read.parquet(f"{root}/_commits")
     if before is not None:
         commits = commits.where(F.col("version") < before)
     row = commits.orderBy(F.col("version").desc()).select("version", "buckets").first()

@@ -76,14 +76,15 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def committed_versions(spark: SparkSession, root: str) -> DataFrame:
     """Versions of a versioned table whose commit marker exists."""
-    try:
-        return spark.read.parquet(f"{root}/_commits").select(F.col("version").cast("long"))
-    except AnalysisException:
+    if not path_exists(spark, f"{root}/_commits"):
         return spark.range(0).select(F.col("id").alias("version"))
+    return spark.read.parquet(f"{root}/_commits").select(F.col("version").cast("long"))
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
     """The newest committed version number, or None."""
+    if not path_exists(spark, f"{root}/_commits"):
+        return None
     row = committed_versions(spark, root).agg(F.max("version")).first()
     return None if row is None or row[0] is None else int(row[0])
 
