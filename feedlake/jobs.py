@@ -18,8 +18,7 @@ from feedlake import schemas
 from feedlake.plans import batch, incremental, posts, producer, proxy, quality, report, streams
 from feedlake.sources import archive, keyed
 from feedlake.streaming import ingest, source, stateful
-from feedlake.sources.tables import (job_location, latest_version, read_table, read_version, table_path,
-                                     write_table, write_version)
+from feedlake.sources.tables import job_location, latest_version, read_table, read_version, table_path, write_table
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -66,14 +65,6 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a Parquet folder, or an empty frame of ``schema`` if it is absent."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def committed_versions(spark: SparkSession, root: str) -> DataFrame:
     """Versions of a versioned table whose commit marker exists."""
     if not path_exists(spark, f"{root}/_commits"):
@@ -101,11 +92,5 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
      .write.mode("overwrite").parquet(f"{root}/_commits/version={version}"))
 
 
-def latest_version_before(spark: SparkSession, root: str, limit: int) -> int | None:
-    """The newest committed version number below ``limit``, or None."""
-    row = committed_versions(spark, root).where(F.col("version") < limit).agg(F.max("version")).first()
-    return None if row is None or row[0] is None else int(row[0])
-
-
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{root}/data/version={version}")
