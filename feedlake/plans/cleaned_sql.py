@@ -71,3 +71,16 @@ AGE_GROUP = ("CASE WHEN age < 18 THEN CAST(age AS VARCHAR) WHEN age <= 24 THEN '
              "WHEN age <= 50 THEN '36-50' ELSE '50+' END")
 
 ALL_FEEDS_CTE = f"WITH {CLEAN_PIN_CTE}, {CLEAN_GEO_CTE}, {CLEAN_USER_CTE}"
+
+ARCHIVE_CLEAN_POSTS = ALL_FEEDS_CTE + """
+SELECT ind, unique_id, title, description, follower_count, poster_name, tag_list, is_image_or_video, image_src,
+       save_location, category FROM pin
+"""
+
+ARCHIVE_CLEAN_LOCATIONS = ALL_FEEDS_CTE + """
+SELECT ind, country, [latitude, longitude] AS coordinates, timestamp FROM geo
+"""
+
+ARCHIVE_CLEAN_PROFILES = ALL_FEEDS_CTE + """
+SELECT ind, user_name, age, date_joined FROM usr
+"""

@@ -6,10 +6,13 @@ from __future__ import annotations
 import pytest
 
 from feedlake import jobs
-from feedlake.plans import posts_sql, quality_sql, report_sql, streams_sql
+from feedlake.plans import cleaned_sql, posts_sql, quality_sql, report_sql, streams_sql
 from tests.conftest import assert_same_rows, duck, tables_dir
 
 CHECKED = {
+    "archive_clean_posts": cleaned_sql.ARCHIVE_CLEAN_POSTS,
+    "archive_clean_locations": cleaned_sql.ARCHIVE_CLEAN_LOCATIONS,
+    "archive_clean_profiles": cleaned_sql.ARCHIVE_CLEAN_PROFILES,
     "category_counts_by_country": report_sql.CATEGORY_COUNTS_BY_COUNTRY,
     "category_counts_by_year": report_sql.CATEGORY_COUNTS_BY_YEAR,
     "poster_followers_by_country": report_sql.POSTER_FOLLOWERS_BY_COUNTRY,
