@@ -173,3 +173,45 @@ def test_a_table_name_bound_elsewhere_is_refused(spark, scratch):
     ingest.ensure_table(spark, name, schemas.CLEAN_GEO, f"{scratch}/a")          # same place: kept
     with pytest.raises(ValueError):
         ingest.ensure_table(spark, name, schemas.CLEAN_GEO, f"{scratch}/b")
+
+
+def run_available(df, scratch, sink):
+    """Run a streaming DataFrame on what is available, with a fixed checkpoint."""
+    query = sink(df.writeStream.option("checkpointLocation", f"{scratch}/ckpt")).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+def test_stateful_jobs_resume_after_a_stop(spark, scratch):
+    folder = f"{scratch}/records"
+    write_parts(spark, folder, only=[0, 1])
+    jobs_ = {
+        "hourly": (lambda s: stateful.posts_per_hour(s),
+                   lambda w, d: w.outputMode("complete").foreachBatch(stateful.commit_versions(d))),
+        "latest": (lambda s: ingest.decode_feed(s, "pin", keep=["approximateArrivalTimestamp", "sequenceNumber",
+                                                                 "shardId"]),
+                   lambda w, d: w.foreachBatch(stateful.merge_latest_posts(d))),
+        "retries": (lambda s: stateful.dedupe_ingest_posts(s),
+                    lambda w, d: w.format("parquet").option("path", d)),
+    }
+    for step in (0, 1):
+        if step == 1:
+            write_parts(spark, folder, only=[2, 3])
+        for name, (build, sink) in jobs_.items():
+            out = f"{scratch}/{name}"
+            run_available(build(stream(spark, folder)), f"{scratch}/{name}_", lambda w, o=out, s=sink: s(w, o))
+    recs = spark.read.schema(schemas.STREAM_RECORD).parquet(folder)
+    hourly = read_version(spark, f"{scratch}/hourly", latest_version(spark, f"{scratch}/hourly"))
+    batch = (ingest.decode_feed(recs, "pin", keep=["approximateArrivalTimestamp"])
+             .groupBy(C.utc_hour_start("approximateArrivalTimestamp"), "category").count())
+    assert_same_rows(hourly.collect(), batch.collect())
+    keep = ["approximateArrivalTimestamp", "sequenceNumber", "shardId"]
+    latest = read_version(spark, f"{scratch}/latest", latest_version(spark, f"{scratch}/latest"))
+    expected = latest_per_key(ingest.decode_feed(recs, "pin", keep=keep)
+                              .withColumn("_seq", C.numeric_order_key("sequenceNumber")),
+                              "ind", ["approximateArrivalTimestamp", "_seq", "shardId"], schemas.CLEAN_PIN_COLUMNS)
+    cols = schemas.CLEAN_PIN_COLUMNS
+    assert_same_rows(latest.select(*cols).collect(), expected.select(*cols).collect())
+    kept = spark.read.parquet(f"{scratch}/retries").select("shardId", "sequenceNumber").collect()
+    pins = recs.where(F.col("stream") == "socialfeed-pin") \
+        .withColumn("us", F.unix_micros("approximateArrivalTimestamp")).toPandas()
+    assert {(r[0], r[1]) for r in kept} == brute_force_retries(pins) and len(kept) == len(set(kept))
