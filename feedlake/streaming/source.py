@@ -22,11 +22,14 @@ def record_stream(spark: SparkSession, path: str | None = None, fmt: str = "parq
                   max_files_per_trigger: int | None = None, **options: str) -> DataFrame:
     """A streaming DataFrame of stream records, read from the earliest record.
 
-    ``path`` may be a folder of files or a single file.  Other formats (a
-    stream connector) get ``options`` passed through and their columns are
-    brought to the record schema.
+    ``path`` may be a folder of files or a single file.  A ``kafka`` source is
+    mapped with :func:`broker_records`; other formats (a record-stream
+    connector) get ``options`` passed through and their columns are cast to
+    the record schema.
     """
     reader = spark.readStream.format(fmt).options(**options)
+    if fmt == "kafka":
+        return broker_records(reader.load())
     if fmt in FILE_FORMATS:
         reader = reader.schema(schemas.STREAM_RECORD)
         if max_files_per_trigger:
@@ -40,6 +43,20 @@ def record_stream(spark: SparkSession, path: str | None = None, fmt: str = "parq
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.STREAM_RECORD.fields])
 
 
+def broker_records(df: DataFrame) -> DataFrame:
+    """Stream records from a message-broker source (columns key, value, topic,
+    partition, offset, timestamp): the key is the partition key, the value the
+    payload, the topic the stream, the partition the shard, the offset the
+    sequence number and the broker timestamp the arrival time."""
+    return df.select(
+        F.col("key").cast("string").alias("partitionKey"),
+        F.col("value").cast("binary").alias("data"),
+        F.col("topic").alias("stream"),
+        F.format_string("partition-%06d", F.col("partition")).alias("shardId"),
+        F.col("offset").cast("string").alias("sequenceNumber"),
+        F.col("timestamp").cast("timestamp").alias("approximateArrivalTimestamp"))
+
+
 def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame of text lines (column ``value``) from a folder."""
     reader = spark.readStream.format("text")

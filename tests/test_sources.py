@@ -49,3 +49,26 @@ def test_archive_sink_keeps_matching_topics_only(spark, scratch):
     assert sorted(r["index"] for r in got.collect()) == [1, 2]
     only_two = json_topic_scan(spark, f"{scratch}/topics", "socialfeed.pin", None, partitions=[2])
     assert [r["index"] for r in only_two.collect()] == [2]
+
+
+def test_connector_layout_is_read_too(spark, scratch):
+    # Made-up messages written in the sink-connector layout root/<topic>/partition=<n>/.
+    spark.createDataFrame([('{"index": 7}',)], "value string").write.text(
+        f"{scratch}/topics/socialfeed.pin/partition=1")
+    got = json_topic_scan(spark, f"{scratch}/topics", "socialfeed.pin", None)
+    assert [r["index"] for r in got.collect()] == [7]
+
+
+def test_broker_records_map_to_stream_records(spark):
+    from feedlake import schemas
+    from feedlake.streaming.source import broker_records
+    # A made-up frame shaped like a broker source's rows.
+    import datetime as dt
+    df = spark.createDataFrame(
+        [(bytearray(b"acct_1"), bytearray(b'{"index": 1}'), "socialfeed-pin", 2, 41, dt.datetime(2026, 11, 2))],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
+    got = broker_records(df)
+    assert got.schema.simpleString() == schemas.STREAM_RECORD.simpleString()
+    row = got.first()
+    assert (row.partitionKey, bytes(row.data), row.shardId, row.sequenceNumber) == \
+        ("acct_1", b'{"index": 1}', "partition-000002", "41")
