@@ -8,12 +8,11 @@ source, which processes existing files first and new files as they appear.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import schemas
+from feedlake.sources.tables import is_file
 
 FILE_FORMATS = ("parquet", "json", "orc")
 
@@ -34,9 +33,11 @@ def record_stream(spark: SparkSession, path: str | None = None, fmt: str = "parq
         reader = reader.schema(schemas.STREAM_RECORD)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        if path is not None and os.path.splitext(path)[1] == f".{fmt}" and not os.path.isdir(path):
-            reader = reader.option("pathGlobFilter", os.path.basename(path))
-            path = os.path.dirname(path)
+        if path is not None and is_file(spark, path):
+            # A file source reads folders: read the file's folder, keeping only that file.
+            folder, name = path.rstrip("/").rsplit("/", 1)
+            reader = reader.option("pathGlobFilter", name)
+            path = folder
         df = reader.load(path)
     else:
         df = reader.load() if path is None else reader.load(path)
