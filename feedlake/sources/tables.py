@@ -60,6 +60,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as the file system names it (scheme and authority filled in)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return str(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p)).rstrip("/")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file (not a folder) on the cluster's file system."""
     jvm = spark.sparkContext._jvm

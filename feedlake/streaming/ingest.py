@@ -15,7 +15,7 @@ from feedlake import schemas
 from feedlake.functions import columns as C
 from feedlake.operators import cleaning
 from feedlake.plans.streams import decode_problem
-from feedlake.sources.tables import path_exists
+from feedlake.sources.tables import path_exists, qualified
 
 
 def feed_records(records: DataFrame, feed: str) -> DataFrame:
@@ -52,7 +52,7 @@ def ensure_table(spark: SparkSession, name: str, schema, path: str) -> None:
     """
     where = table_location(spark, name)
     if where is not None:
-        if where.rstrip("/").removeprefix("file:") != path.rstrip("/").removeprefix("file:"):
+        if qualified(spark, where) != qualified(spark, path):
             raise ValueError(f"table {name} already stores its rows at {where}, not {path}")
         return
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
