@@ -458,3 +458,13 @@ def category_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFram
 def poster_follower_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Variation of each poster's follower count between delivered posts."""
     return quality.poster_follower_spread(*_feeds(spark, tables_dir, "pin", pin=["poster_name", "follower_count"]))
+
+
+def category_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month change of each category's share of a country's posts."""
+    return posts.category_share_trend(_enriched(spark, tables_dir))
+
+
+def unusable_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly share of unusable records per stream."""
+    return streams.unusable_share_by_hour(_records(spark, tables_dir))

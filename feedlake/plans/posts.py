@@ -174,3 +174,33 @@ def distinct_users_joined_by_year(user: DataFrame, lo: str = "2015-01-01", hi: s
     return (people.groupBy(C.utc_year("date_joined").alias("post_year"))
             .agg(F.count(F.lit(1)).alias("users_joined"))
             .orderBy("post_year"))
+
+
+def category_share_trend(enriched: DataFrame) -> DataFrame:
+    """Month-over-month change of each category's share of a country's posts.
+
+    Per (country, month_start, category) with posts: posts, share of the
+    country's posts that month, the share in the calendar month before (0 when
+    the country posted that month but not in this category, NULL when it did
+    not post at all) and the change.  Rows with NULL post_time, country or
+    category are left out.  Everything after the first aggregation works on
+    per-(country, month) totals, which grow with the calendar, not the data.
+    """
+    rows = enriched.where(F.col("post_time").isNotNull() & F.col("country").isNotNull()
+                          & F.col("category").isNotNull())
+    counts = rows.groupBy("country", C.utc_month_start("post_time").alias("month_start"), "category") \
+        .agg(F.count(F.lit(1)).alias("posts"))
+    totals = counts.groupBy("country", "month_start").agg(F.sum("posts").alias("_total"))
+    prev_totals = totals.select("country", F.add_months("month_start", 1).alias("month_start"),
+                                F.col("_total").alias("_prev_total"))
+    prev_counts = counts.select("country", F.add_months("month_start", 1).alias("month_start"), "category",
+                                F.col("posts").alias("_prev_posts"))
+    share = F.col("posts") / F.col("_total")
+    prev_share = F.when(F.col("_prev_total").isNotNull(),
+                        F.coalesce(F.col("_prev_posts"), F.lit(0)) / F.col("_prev_total"))
+    return (counts.join(totals, ["country", "month_start"])
+            .join(prev_totals, ["country", "month_start"], "left")
+            .join(prev_counts, ["country", "month_start", "category"], "left")
+            .select("country", "month_start", "category", "posts", share.alias("share"),
+                    prev_share.alias("previous_share"), (share - prev_share).alias("share_change"))
+            .orderBy("country", "month_start", "category"))

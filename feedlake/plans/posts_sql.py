@@ -73,3 +73,17 @@ FROM people GROUP BY 1 ORDER BY 1
 """
 
 ENRICHED_POSTS = ENRICHED_CTE + " SELECT * FROM enriched ORDER BY ind"
+
+CATEGORY_SHARE_TREND = ENRICHED_CTE + """
+, c AS (SELECT country, CAST(date_trunc('month', post_time) AS DATE) AS month_start, category,
+               CAST(count(*) AS BIGINT) AS posts
+        FROM enriched WHERE post_time IS NOT NULL AND country IS NOT NULL AND category IS NOT NULL GROUP BY 1, 2, 3),
+t AS (SELECT country, month_start, sum(posts) AS total FROM c GROUP BY 1, 2)
+SELECT c.country, c.month_start, c.category, c.posts, c.posts / t.total AS share,
+       CASE WHEN pt.total IS NOT NULL THEN coalesce(pc.posts, 0) / pt.total END AS previous_share,
+       c.posts / t.total - CASE WHEN pt.total IS NOT NULL THEN coalesce(pc.posts, 0) / pt.total END AS share_change
+FROM c JOIN t USING (country, month_start)
+LEFT JOIN t AS pt ON pt.country = c.country AND pt.month_start + INTERVAL 1 MONTH = c.month_start
+LEFT JOIN c AS pc ON pc.country = c.country AND pc.category = c.category AND pc.month_start + INTERVAL 1 MONTH = c.month_start
+ORDER BY 1, 2, 3
+"""

@@ -114,3 +114,13 @@ def stream_daily_volume(records: DataFrame) -> DataFrame:
                  F.sum(C.byte_length("data")).alias("data_bytes"),
                  F.count_distinct("partitionKey").alias("distinct_keys"))
             .orderBy("stream", "arrival_date"))
+
+
+def unusable_share_by_hour(records: DataFrame) -> DataFrame:
+    """Per stream and UTC arrival hour: records, unusable records (payload not
+    decodable or without a usable key) and their share."""
+    bad = decode_problem().isNotNull()
+    return (records.groupBy("stream", C.utc_hour_start("approximateArrivalTimestamp").alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("records"), F.count_if(bad).alias("unusable"))
+            .withColumn("unusable_share", F.col("unusable") / F.col("records"))
+            .orderBy("stream", "hour_start"))

@@ -40,3 +40,17 @@ SELECT stream, CAST(approximateArrivalTimestamp AS DATE) AS arrival_date, CAST(c
        CAST(sum(octet_length(data)) AS BIGINT) AS data_bytes, CAST(count(DISTINCT partitionKey) AS BIGINT) AS distinct_keys
 FROM stream_records GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+UNUSABLE_SHARE_BY_HOUR = """
+WITH r AS (SELECT stream, date_trunc('hour', approximateArrivalTimestamp) AS hour_start,
+                  CASE WHEN octet_length(data) = 0 OR NOT json_valid(TRY(decode(data))) THEN NULL
+                       ELSE TRY(decode(data)) END AS v FROM stream_records),
+k AS (SELECT *, CASE WHEN v IS NULL OR json_type(v) <> 'OBJECT' THEN 1
+                     WHEN coalesce(json_type(v, CASE WHEN ends_with(stream, '-pin') THEN '$.index' ELSE '$.ind' END), '')
+                          NOT IN ('BIGINT', 'UBIGINT')
+                       OR TRY_CAST(json_extract(v, CASE WHEN ends_with(stream, '-pin') THEN '$.index' ELSE '$.ind' END)
+                                   AS BIGINT) IS NULL THEN 1 ELSE 0 END AS bad FROM r)
+SELECT stream, hour_start, CAST(count(*) AS BIGINT) AS records, CAST(sum(bad) AS BIGINT) AS unusable,
+       sum(bad) / count(*) AS unusable_share
+FROM k GROUP BY 1, 2 ORDER BY 1, 2
+"""

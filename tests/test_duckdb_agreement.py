@@ -54,6 +54,8 @@ CHECKED = {
     "stream_retry_duplicates": streams_sql.STREAM_RETRY_DUPLICATES,
     "stream_late_records": streams_sql.STREAM_LATE_RECORDS,
     "stream_daily_volume": streams_sql.STREAM_DAILY_VOLUME,
+    "category_share_trend": posts_sql.CATEGORY_SHARE_TREND,
+    "unusable_share_by_hour": streams_sql.UNUSABLE_SHARE_BY_HOUR,
 }
 
 
