@@ -34,7 +34,7 @@ def hot_partition_keys(records: DataFrame, k: int = 10) -> DataFrame:
     keep only k rows per stream and input partition before the final shuffle.
     """
     counts = records.groupBy("stream", "partitionKey").agg(F.count(F.lit(1)).alias("records"))
-    totals = records.groupBy("stream").agg(F.count(F.lit(1)).alias("_total"))
+    totals = counts.groupBy("stream").agg(F.sum("records").alias("_total"))
     top = top_k_per_group(counts, ["stream"], [F.col("records").desc(), F.col("partitionKey")], k)
     return (top.join(totals, "stream")
             .select("stream", F.col("rank").cast("int").alias("rank"), "partitionKey", "records",
