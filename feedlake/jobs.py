@@ -82,18 +82,18 @@ def max_followers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_counts_by_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.category_counts_by_age_group(*_feeds(spark, tables_dir, "pin", "user", pin=_CATEGORY,
-                                                                  user=["ind", "age"]))
+    feeds = _feeds(spark, tables_dir, "pin", "user", pin=_CATEGORY, user=["ind", "age"])
+    return report.category_counts_by_age_group(*feeds)
 
 
 def median_followers_by_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.median_followers_by_age_group(*_feeds(spark, tables_dir, "pin", "user", pin=_FOLLOWERS,
-                                                                   user=["ind", "age"]))
+    feeds = _feeds(spark, tables_dir, "pin", "user", pin=_FOLLOWERS, user=["ind", "age"])
+    return report.median_followers_by_age_group(*feeds)
 
 
 def exact_median_followers_by_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.exact_median_followers_by_age_group(*_feeds(spark, tables_dir, "pin", "user", pin=_FOLLOWERS,
-                                                                         user=["ind", "age"]))
+    feeds = _feeds(spark, tables_dir, "pin", "user", pin=_FOLLOWERS, user=["ind", "age"])
+    return report.exact_median_followers_by_age_group(*feeds)
 
 
 def users_joined_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,13 +101,13 @@ def users_joined_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def median_followers_by_join_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.median_followers_by_join_year(*_feeds(spark, tables_dir, "pin", "user", pin=_FOLLOWERS,
-                                                                   user=["ind", "date_joined"]))
+    feeds = _feeds(spark, tables_dir, "pin", "user", pin=_FOLLOWERS, user=["ind", "date_joined"])
+    return report.median_followers_by_join_year(*feeds)
 
 
 def median_followers_by_age_and_join_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.median_followers_by_age_and_join_year(
-        *_feeds(spark, tables_dir, "pin", "user", pin=_FOLLOWERS, user=["ind", "age", "date_joined"]))
+    feeds = _feeds(spark, tables_dir, "pin", "user", pin=_FOLLOWERS, user=["ind", "age", "date_joined"])
+    return report.median_followers_by_age_and_join_year(*feeds)
 
 
 def top_category_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,8 +119,8 @@ def top_category_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_category_per_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.top_category_per_age_group(*_feeds(spark, tables_dir, "pin", "user", pin=_CATEGORY,
-                                                                user=["ind", "age"]))
+    feeds = _feeds(spark, tables_dir, "pin", "user", pin=_CATEGORY, user=["ind", "age"])
+    return report.top_category_per_age_group(*feeds)
 
 
 def top_poster_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,13 +221,13 @@ def malformed_messages_quarantine(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def unmatched_post_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.unmatched_post_keys(*_feeds(spark, tables_dir, "pin", "geo", "user", pin=["ind"], geo=["ind"],
-                                                     user=["ind"]))
+    feeds = _feeds(spark, tables_dir, "pin", "geo", "user", pin=["ind"], geo=["ind"], user=["ind"])
+    return quality.unmatched_post_keys(*feeds)
 
 
 def delivery_multiplicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.delivery_multiplicity(*_feeds(spark, tables_dir, "pin", "geo", "user", pin=["ind"], geo=["ind"],
-                                                       user=["ind"]))
+    feeds = _feeds(spark, tables_dir, "pin", "geo", "user", pin=["ind"], geo=["ind"], user=["ind"])
+    return quality.delivery_multiplicity(*feeds)
 
 
 def clean_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
