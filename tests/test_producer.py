@@ -171,3 +171,14 @@ def test_proxy_archive_round_trip(spark, scratch):
     assert_same_rows(archived.collect(), decoded.collect())
     one_partition = json_topic_scan(spark, f"{scratch}/topics", "socialfeed.pin", schemas.RAW_PIN, [0])
     assert 0 < one_partition.count() < archived.count()
+
+
+def test_archived_topic_folder_cleans_like_the_messages(spark, scratch):
+    from feedlake.operators import cleaning
+    from feedlake.sources.archive import clean_topic_folder
+    requests = read_table(spark, tables_dir("odd"), "proxy_requests")
+    records = proxy.proxy_to_archive(requests, f"{scratch}/topics", mode="overwrite")
+    for feed in ("pin", "geo", "user"):
+        got = clean_topic_folder(spark, f"{scratch}/topics", schemas.TOPICS[feed], feed)
+        expected = cleaning.clean_messages(records.where(F.col("topic") == schemas.TOPICS[feed]), feed, "value")
+        assert_same_rows(got.collect(), expected.collect())
