@@ -65,16 +65,22 @@ def test_put_records_round_trip(spark):
         assert all(same_value(value[c], wire(row[c])) for c in row.asDict())
 
 
-def test_put_batches_hold_every_record_once(spark):
-    src = sources(spark, "sf0.001")
-    batches = producer.stream_put_batches(src, max_records=50).collect()
-    puts = producer.stream_put_records_encode(src).collect()
+@pytest.mark.parametrize("max_records,max_bytes", [(50, 5 * 1024 * 1024), (500, 20000)])
+def test_put_batches_hold_every_record_once(spark, max_records, max_bytes):
+    src = sources(spark, "sf0.01")
+    puts = producer.stream_put_records_encode(src)
+    from feedlake.sources import envelopes
+    batches = envelopes.encode_put_batches(puts, max_records, max_bytes).collect()
     seen = []
     for b in batches:
         request = json.loads(b.request)
-        assert request["StreamName"] == b.stream and len(request["Records"]) == b.records <= 50
+        assert request["StreamName"] == b.stream and len(request["Records"]) == b.records <= max_records
+        size = sum(len(r["Data"]) + len(r["PartitionKey"]) for r in request["Records"])
+        assert size <= max_bytes or len(request["Records"]) == 1
         seen += [(b.stream, r["PartitionKey"], r["Data"]) for r in request["Records"]]
-    assert sorted(seen) == sorted((p.stream, p.partition_key, p.data) for p in puts)
+    assert sorted(seen) == sorted((p.stream, p.partition_key, p.data) for p in puts.collect())
+    assert len({b.request_id for b in batches if b.stream == "socialfeed-pin"}) == \
+        sum(1 for b in batches if b.stream == "socialfeed-pin")
 
 
 def test_aligned_sample_matches_ranks(spark):
