@@ -66,64 +66,78 @@ def archive_clean_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- the popularity report ---------------------------------------------------
 
 def category_counts_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts of each category in each country (post x location join, copies multiply)."""
     return report.category_counts_by_country(*_feeds(spark, tables_dir, "pin", "geo", pin=_CATEGORY, geo=_COUNTRY))
 
 
 def category_counts_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts of each category per UTC posting year, 2018-01-01 to 2022-12-31 00:00:00."""
     return report.category_counts_by_year(*_feeds(spark, tables_dir, "pin", "geo", pin=_CATEGORY, geo=_POSTED))
 
 
 def poster_followers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each poster's largest follower count in each country where they posted."""
     return report.poster_followers_by_country(*_feeds(spark, tables_dir, "pin", "geo", pin=_POSTERS, geo=_COUNTRY))
 
 
 def max_followers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest poster follower count seen in each country."""
     return report.max_followers_by_country(*_feeds(spark, tables_dir, "pin", "geo", pin=_POSTERS, geo=_COUNTRY))
 
 
 def category_counts_by_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts of each category per author age group (post x profile join)."""
     feeds = _feeds(spark, tables_dir, "pin", "user", pin=_CATEGORY, user=["ind", "age"])
     return report.category_counts_by_age_group(*feeds)
 
 
 def median_followers_by_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower median follower count of joined posts per author age group."""
     feeds = _feeds(spark, tables_dir, "pin", "user", pin=_FOLLOWERS, user=["ind", "age"])
     return report.median_followers_by_age_group(*feeds)
 
 
 def exact_median_followers_by_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact lower median follower count per author age group."""
     feeds = _feeds(spark, tables_dir, "pin", "user", pin=_FOLLOWERS, user=["ind", "age"])
     return report.exact_median_followers_by_age_group(*feeds)
 
 
 def users_joined_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile rows per UTC sign-up year, 2015-01-01 to 2020-12-31 00:00:00."""
     return report.users_joined_by_year(*_feeds(spark, tables_dir, "user", user=["date_joined"]))
 
 
 def median_followers_by_join_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower median follower count of joined posts per author sign-up year."""
     feeds = _feeds(spark, tables_dir, "pin", "user", pin=_FOLLOWERS, user=["ind", "date_joined"])
     return report.median_followers_by_join_year(*feeds)
 
 
 def median_followers_by_age_and_join_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower median follower count per author age group and sign-up year."""
     feeds = _feeds(spark, tables_dir, "pin", "user", pin=_FOLLOWERS, user=["ind", "age", "date_joined"])
     return report.median_followers_by_age_and_join_year(*feeds)
 
 
 def top_category_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most frequent category in each country."""
     return report.top_category_per_country(*_feeds(spark, tables_dir, "pin", "geo", pin=_CATEGORY, geo=_COUNTRY))
 
 
 def top_category_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most frequent category in each posting year."""
     return report.top_category_per_year(*_feeds(spark, tables_dir, "pin", "geo", pin=_CATEGORY, geo=_POSTED))
 
 
 def top_category_per_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most frequent category in each author age group."""
     feeds = _feeds(spark, tables_dir, "pin", "user", pin=_CATEGORY, user=["ind", "age"])
     return report.top_category_per_age_group(*feeds)
 
 
 def top_poster_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The poster with the most followers in each country."""
     return report.top_poster_per_country(*_feeds(spark, tables_dir, "pin", "geo", pin=_POSTERS, geo=_COUNTRY))
 
 
@@ -164,50 +178,62 @@ def posts_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enriched_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One wide row per post from its latest post, location and profile deliveries."""
     return _enriched(spark, tables_dir)
 
 
 def tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per tag of the merged post table."""
     return posts.tag_counts(_merged(spark, tables_dir, ["tag_list"]))
 
 
 def top_posters_by_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred posters with the most posts in the merged post table."""
     return posts.top_posters_by_posts(_merged(spark, tables_dir, ["poster_name"]))
 
 
 def monthly_posts_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per UTC posting month and category."""
     return posts.monthly_posts_by_category(_enriched(spark, tables_dir))
 
 
 def monthly_posts_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per UTC posting month and country."""
     return posts.monthly_posts_by_country(_enriched(spark, tables_dir))
 
 
 def location_grid_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per one-degree latitude and longitude cell."""
     return posts.location_grid_counts(_enriched(spark, tables_dir))
 
 
 def follower_percentiles_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate follower quartiles and 90th percentile per country."""
     return posts.follower_percentiles_by_country(_enriched(spark, tables_dir))
 
 
 def approx_distinct_posters_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct posters per country."""
     return posts.approx_distinct_posters_by_country(_enriched(spark, tables_dir))
 
 
 def active_posters_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct posters and posts per UTC posting year."""
     return posts.active_posters_by_year(_enriched(spark, tables_dir))
 
 
 def poster_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per poster: posts, countries, first and last post, largest follower count."""
     return posts.poster_activity_summary(_enriched(spark, tables_dir))
 
 
 def posts_before_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts dated before their author's sign-up."""
     return posts.posts_before_join(_enriched(spark, tables_dir))
 
 
 def distinct_users_joined_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct people (name and sign-up time) per UTC sign-up year."""
     return posts.distinct_users_joined_by_year(*_feeds(spark, tables_dir, "user", user=["user_name", "date_joined"]))
 
 
@@ -221,36 +247,44 @@ def malformed_messages_quarantine(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def unmatched_post_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post keys present in some archived feeds but not all three."""
     feeds = _feeds(spark, tables_dir, "pin", "geo", "user", pin=["ind"], geo=["ind"], user=["ind"])
     return quality.unmatched_post_keys(*feeds)
 
 
 def delivery_multiplicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed, how many keys were delivered once, twice, and so on."""
     feeds = _feeds(spark, tables_dir, "pin", "geo", "user", pin=["ind"], geo=["ind"], user=["ind"])
     return quality.delivery_multiplicity(*feeds)
 
 
 def clean_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and NULL cells per column of the three cleaned tables."""
     return quality.clean_null_profile(*_feeds(spark, tables_dir, "pin", "geo", "user"))
 
 
 def sentinel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw post cells holding each placeholder value."""
     return quality.sentinel_counts(archive.raw_feed(_archive(spark, tables_dir), "pin"))
 
 
 def follower_count_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw follower texts that cleaning turns into NULL or truncates."""
     return quality.follower_count_parse_failures(archive.raw_feed(_archive(spark, tables_dir), "pin"))
 
 
 def invalid_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location rows with missing, out-of-range or zero coordinates."""
     return quality.invalid_coordinates(*_feeds(spark, tables_dir, "geo", geo=["ind", "coordinates"]))
 
 
 def archive_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing offset ranges inside each archived topic partition."""
     return quality.archive_offset_gaps(_archive(spark, tables_dir))
 
 
 def archive_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages, distinct offsets, repeats and offset range per topic partition."""
     return quality.archive_partition_stats(_archive(spark, tables_dir))
 
 
@@ -261,22 +295,27 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shard_load_by_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, payload bytes and arrival span per stream shard."""
     return streams.shard_load_by_stream(_records(spark, tables_dir))
 
 
 def hot_partition_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ten partition keys of each stream with their share."""
     return streams.hot_partition_keys(_records(spark, tables_dir))
 
 
 def stream_retry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of identical payloads put more than once under one key."""
     return streams.stream_retry_duplicates(_records(spark, tables_dir))
 
 
 def stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that arrived before a record put earlier in their shard."""
     return streams.stream_late_records(_records(spark, tables_dir))
 
 
 def stream_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, bytes and distinct partition keys per stream and UTC day."""
     return streams.stream_daily_volume(_records(spark, tables_dir))
 
 
@@ -313,18 +352,22 @@ def sampled_feed_messages(spark: SparkSession, tables_dir: str, draws: int | Non
 
 
 def offset_row_lookup(spark: SparkSession, tables_dir: str, offset: int = 0, count: int = 1) -> DataFrame:
+    """Post source rows at a position in key order (default: the first)."""
     return producer.offset_row_lookup(read_table(spark, tables_dir, "post_source"), offset, count)
 
 
 def topic_envelope_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every source row as a topic request body with one record."""
     return producer.topic_envelope_encode(_sources(spark, tables_dir))
 
 
 def stream_put_records_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every source row as a stream put request with base64 data."""
     return producer.stream_put_records_encode(_sources(spark, tables_dir))
 
 
 def stream_put_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Put requests grouped into multi-record requests per stream."""
     return producer.stream_put_batches(_sources(spark, tables_dir))
 
 
@@ -335,6 +378,7 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def proxy_decode_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed raw post rows unwrapped from the post topic's request bodies."""
     return proxy.proxy_decode_posts(_requests(spark, tables_dir))
 
 
@@ -346,6 +390,7 @@ def proxy_to_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def proxy_request_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, records, unreadable and empty bodies per topic and content type."""
     return proxy.proxy_request_summary(_requests(spark, tables_dir))
 
 
