@@ -105,3 +105,34 @@ def replay_to_new_table(df: DataFrame, name: str, path: str, checkpoint: str) ->
             raise ReplayRefused(f"table at {path} already has rows")
         spark.range(1).select(F.lit(path).alias("table")).write.mode("overwrite").json(owner)
     return run_to_table(df, name, path, checkpoint)
+
+
+def write_feeds_batch(root: str):
+    """foreachBatch function writing one micro-batch of records into the three
+    cleaned feed tables under ``root/<feed>/batch=<id>``.  Re-running a batch
+    replaces its own folders, so every record lands in each table once."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for feed in schemas.RAW:
+                (decode_feed(batch, feed).write.mode("overwrite")
+                 .parquet(f"{root}/{feed}/batch={batch_id}"))
+        finally:
+            batch.unpersist()
+    return write
+
+
+def ingest_all_feeds(records: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+    """Read the record stream once and append every micro-batch to the three
+    cleaned feed tables, instead of one stream query per feed."""
+    writer = (records.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(write_feeds_batch(root)))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def read_feed_table(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """One cleaned feed table written by :func:`ingest_all_feeds`."""
+    if not path_exists(spark, f"{root}/{feed}"):
+        return spark.createDataFrame([], schemas.CLEAN[feed])
+    return spark.read.parquet(f"{root}/{feed}").select(*schemas.CLEAN_COLUMNS[feed])

@@ -215,3 +215,14 @@ def test_stateful_jobs_resume_after_a_stop(spark, scratch):
     pins = recs.where(F.col("stream") == "socialfeed-pin") \
         .withColumn("us", F.unix_micros("approximateArrivalTimestamp")).toPandas()
     assert {(r[0], r[1]) for r in kept} == brute_force_retries(pins) and len(kept) == len(set(kept))
+
+
+def test_one_read_feeds_all_three_tables(spark, parts_dir, scratch):
+    query = ingest.ingest_all_feeds(stream(spark, parts_dir), f"{scratch}/tables", f"{scratch}/ckpt")
+    query.awaitTermination()
+    again = ingest.ingest_all_feeds(stream(spark, parts_dir), f"{scratch}/tables", f"{scratch}/ckpt")
+    again.awaitTermination()                                   # resumed: nothing added
+    for feed in ("pin", "geo", "user"):
+        got = ingest.read_feed_table(spark, f"{scratch}/tables", feed)
+        assert got.columns == schemas.CLEAN_COLUMNS[feed]
+        assert_same_rows(got.collect(), ingest.decode_feed(records_table(spark), feed).collect())
