@@ -86,3 +86,13 @@ def test_distinct_poster_estimate_within_bounds(spark, folder):
     assert {r.country for r in got} == set(exact)
     for r in got:
         assert abs(r.posters_estimate - exact[r.country]) <= 0.05 * exact[r.country]
+
+
+def test_global_positions_with_clustered_keys(spark):
+    from feedlake.operators.ranking import key_positions
+    rng = random.Random(11)
+    # Made-up keys: most packed into a narrow range, a few spread far apart.
+    keys = rng.sample(range(1_000_000, 1_020_000), 15000) + rng.sample(range(0, 10**12, 997), 500)
+    df = spark.createDataFrame([(k,) for k in keys], "k bigint").repartition(16)
+    got = {r.k: r.position for r in key_positions(df, "k").collect()}
+    assert got == {k: i for i, k in enumerate(sorted(keys))}
