@@ -188,3 +188,48 @@ def test_archived_topic_folder_cleans_like_the_messages(spark, scratch):
         got = clean_topic_folder(spark, f"{scratch}/topics", schemas.TOPICS[feed], feed)
         expected = cleaning.clean_messages(records.where(F.col("topic") == schemas.TOPICS[feed]), feed, "value")
         assert_same_rows(got.collect(), expected.collect())
+
+
+def brute_quarantine(rec):
+    data = bytes(rec.data)
+    key = "index" if rec.stream.endswith("-pin") else "ind"
+    if not data:
+        return "unparsable"
+    try:
+        value = json.loads(data.decode("utf-8"))
+    except (UnicodeDecodeError, ValueError):
+        return "unparsable"
+    if not isinstance(value, dict):
+        return "unparsable"
+    k = value.get(key)
+    if not isinstance(k, int) or isinstance(k, bool) or not -2**63 <= k < 2**63:
+        return "bad_key"
+    return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_quarantine_matches_brute_force(spark, folder):
+    from feedlake.plans.streams import stream_decode_quarantine
+    records = read_table(spark, tables_dir(folder), "stream_records")
+    expected = [(r.stream, r.shardId, r.sequenceNumber, r.partitionKey, brute_quarantine(r))
+                for r in records.collect()]
+    got = stream_decode_quarantine(records).collect()
+    assert_same_rows(got, [e for e in expected if e[-1] is not None])
+    assert got
+
+
+def test_sampled_messages_are_the_rows_at_the_drawn_positions(spark, scratch):
+    src = sources(spark, "sf0.001")
+    n = src["pin"].count()
+    sample = {r.draw: r for r in producer.aligned_sample(spark, src["pin"], src["geo"], src["user"], n, 3).collect()}
+    rows = {f: {r[producer.SOURCE_KEYS[f]]: r for r in t.collect()} for f, t in src.items()}
+    got = producer.sampled_feed_messages(spark, src, n, 3).collect()
+    column = {"pin": "post_index", "geo": "location_ind", "user": "profile_ind"}
+    expected_count = sum(1 for d in sample.values() for f in column if d[column[f]] is not None)
+    assert len(got) == expected_count
+    for m in got:
+        feed = m.topic.rsplit(".", 1)[1]
+        assert m.ind == sample[m.draw][column[feed]]
+        value = json.loads(m.value)
+        row = rows[feed][m.ind]
+        assert all(same_value(value[c], wire(row[c])) for c in row.asDict())
