@@ -109,14 +109,16 @@ def replay_to_new_table(df: DataFrame, name: str, path: str, checkpoint: str) ->
 
 def write_feeds_batch(root: str):
     """foreachBatch function writing one micro-batch of records into the three
-    cleaned feed tables under ``root/<feed>/batch=<id>``.  Re-running a batch
-    replaces its own folders, so every record lands in each table once."""
+    cleaned feed tables under ``root/<feed>/batch=<id>`` and its unusable
+    records into ``root/quarantine/batch=<id>``.  Re-running a batch replaces
+    its own folders, so every record lands in each table once."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            for feed in schemas.RAW:
-                (decode_feed(batch, feed).write.mode("overwrite")
-                 .parquet(f"{root}/{feed}/batch={batch_id}"))
+            outputs = {feed: decode_feed(batch, feed) for feed in schemas.RAW}
+            outputs["quarantine"] = quarantine_records(batch)
+            for name, df in outputs.items():
+                df.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
         finally:
             batch.unpersist()
     return write
@@ -124,15 +126,21 @@ def write_feeds_batch(root: str):
 
 def ingest_all_feeds(records: DataFrame, root: str, checkpoint: str, available_now: bool = True):
     """Read the record stream once and append every micro-batch to the three
-    cleaned feed tables, instead of one stream query per feed."""
+    cleaned feed tables and the quarantine table, instead of one stream query
+    per output."""
     writer = (records.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(write_feeds_batch(root)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+QUARANTINE_COLUMNS = ["stream", "shardId", "sequenceNumber", "partitionKey", "reason"]
+
+
 def read_feed_table(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    """One cleaned feed table written by :func:`ingest_all_feeds`."""
+    """One table written by :func:`ingest_all_feeds`: a feed name or 'quarantine'."""
+    columns = QUARANTINE_COLUMNS if feed == "quarantine" else schemas.CLEAN_COLUMNS[feed]
     if not path_exists(spark, f"{root}/{feed}"):
-        return spark.createDataFrame([], schemas.CLEAN[feed])
-    return spark.read.parquet(f"{root}/{feed}").select(*schemas.CLEAN_COLUMNS[feed])
+        empty = ", ".join(f"{c} string" for c in QUARANTINE_COLUMNS)
+        return spark.createDataFrame([], empty if feed == "quarantine" else schemas.CLEAN[feed])
+    return spark.read.parquet(f"{root}/{feed}").select(*columns)

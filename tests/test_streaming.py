@@ -226,3 +226,5 @@ def test_one_read_feeds_all_three_tables(spark, parts_dir, scratch):
         got = ingest.read_feed_table(spark, f"{scratch}/tables", feed)
         assert got.columns == schemas.CLEAN_COLUMNS[feed]
         assert_same_rows(got.collect(), ingest.decode_feed(records_table(spark), feed).collect())
+    quarantined = ingest.read_feed_table(spark, f"{scratch}/tables", "quarantine")
+    assert_same_rows(quarantined.collect(), ingest.quarantine_records(records_table(spark)).collect())
