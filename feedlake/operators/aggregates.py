@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def weighted_lower_percentile(df: DataFrame, keys: list[str], value: str, q: float,
-                              weight: Column | str | None = None, out: str = "percentile") -> DataFrame:
-    """Exact lower q-percentile per group: the value at rank ceil(q*n) in
-    ascending order of the group's n non-NULL values, each row counting
-    ``weight`` times (1 when omitted).  NULL for a group with no non-NULL value.
-    The lower median is q = 0.5 (the median of 1, 2, 3, 4 is 2).
+def weighted_lower_percentiles(df: DataFrame, keys: list[str], value: str, quantiles: dict[str, float],
+                                weight: Column | str | None = None, count: str | None = None) -> DataFrame:
+    """Exact lower q-percentiles per group, several in one pass: for each
+    ``name: q`` the value at rank ceil(q*n) in ascending order of the group's
+    n non-NULL values, each row counting ``weight`` times (1 when omitted);
+    NULL for a group with no non-NULL value.  With ``count`` the weighted n is
+    returned too.  The median of 1, 2, 3, 4 is 2 (q = 0.5).
     """
     w = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
     counts = df.groupBy(*keys, value).agg(F.sum(w).alias("_w"))
@@ -29,9 +30,22 @@ def weighted_lower_percentile(df: DataFrame, keys: list[str], value: str, q: flo
     ranked = counts.select(*keys, value,
                            F.sum(nonnull_w).over(running).alias("_cum"),
                            F.sum(nonnull_w).over(whole).alias("_n"))
-    target = F.ceil(F.lit(q) * F.col("_n"))
-    hit = F.when(F.col(value).isNotNull() & (F.col("_n") > 0) & (F.col("_cum") >= target), F.col(value))
-    return ranked.groupBy(*keys).agg(F.min(hit).alias(out))
+
+    def pick(q: float) -> Column:
+        target = F.ceil(F.lit(q) * F.col("_n"))
+        return F.min(F.when(F.col(value).isNotNull() & (F.col("_n") > 0) & (F.col("_cum") >= target),
+                            F.col(value)))
+    aggs = [pick(q).alias(name) for name, q in quantiles.items()]
+    if count:
+        aggs.append(F.max("_n").alias(count))
+    return ranked.groupBy(*keys).agg(*aggs)
+
+
+def weighted_lower_percentile(df: DataFrame, keys: list[str], value: str, q: float,
+                              weight: Column | str | None = None, out: str = "percentile") -> DataFrame:
+    """Exact lower q-percentile per group (see :func:`weighted_lower_percentiles`).
+    The work per group grows with its number of distinct values, not its rows."""
+    return weighted_lower_percentiles(df, keys, value, {out: q}, weight)
 
 
 def approx_lower_median(df: DataFrame, keys: list[str], value: str, accuracy: int = 10000,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedlake import schemas
 from feedlake.functions import columns as C
+from feedlake.operators.aggregates import weighted_lower_percentiles
 from feedlake.operators.keyed import latest_per_key
 from feedlake.sources import keyed
 
@@ -105,11 +106,18 @@ def location_grid_counts(enriched: DataFrame) -> DataFrame:
             .orderBy("lat_cell", "lon_cell"))
 
 
-def follower_percentiles_by_country(enriched: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate follower quartiles and 90th percentile per country (rank
-    error within n/accuracy; each value is one of the country's values)."""
-    q = F.percentile_approx("follower_count", [0.25, 0.5, 0.75, 0.9], accuracy)
-    return (enriched.where(F.col("country").isNotNull() & F.col("follower_count").isNotNull())
+def follower_percentiles_by_country(enriched: DataFrame, accuracy: int = 10000, exact: bool = False) -> DataFrame:
+    """Follower quartiles and 90th percentile per country.  By default from
+    Spark's quantile sketch (rank error within n/accuracy; each value is one of
+    the country's values); with ``exact`` the values at rank ceil(q*n), all
+    four from one pass over per-(country, value) counts."""
+    rows = enriched.where(F.col("country").isNotNull() & F.col("follower_count").isNotNull())
+    names = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
+    if exact:
+        return (weighted_lower_percentiles(rows, ["country"], "follower_count", names, count="posts")
+                .select("country", "posts", *names).orderBy("country"))
+    q = F.percentile_approx("follower_count", list(names.values()), accuracy)
+    return (rows
             .groupBy("country")
             .agg(F.count(F.lit(1)).alias("posts"), q.alias("_q"))
             .select("country", "posts", *[F.col("_q").getItem(i).alias(n)

@@ -96,3 +96,21 @@ def test_global_positions_with_clustered_keys(spark):
     df = spark.createDataFrame([(k,) for k in keys], "k bigint").repartition(16)
     got = {r.k: r.position for r in key_positions(df, "k").collect()}
     assert got == {k: i for i, k in enumerate(sorted(keys))}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_exact_follower_percentiles(spark, folder):
+    from feedlake.plans import posts
+    from feedlake.plans.posts_sql import ENRICHED_CTE
+    tables = tables_dir(folder)
+    values = {}
+    for country, fc in duck(tables).sql(ENRICHED_CTE + " SELECT country, follower_count FROM enriched "
+                                         "WHERE country IS NOT NULL AND follower_count IS NOT NULL").fetchall():
+        values.setdefault(country, []).append(fc)
+    enriched = jobs._enriched(spark, tables)
+    got = posts.follower_percentiles_by_country(enriched, exact=True).collect()
+    assert {r.country for r in got} == set(values)
+    for r in got:
+        vals = sorted(values[r.country])
+        assert r.posts == len(vals)
+        assert [r.p25, r.p50, r.p75, r.p90] == [vals[math.ceil(q * len(vals)) - 1] for q in (0.25, 0.5, 0.75, 0.9)]
