@@ -513,3 +513,13 @@ def category_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unusable_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly share of unusable records per stream."""
     return streams.unusable_share_by_hour(_records(spark, tables_dir))
+
+
+def poster_country_reach_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countries each poster reaches per month, and how many are new."""
+    return posts.poster_country_reach_trend(_enriched(spark, tables_dir))
+
+
+def stream_archive_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post keys delivered through only one of the topic archive and the record streams."""
+    return quality.stream_archive_reconciliation(_archive(spark, tables_dir), _records(spark, tables_dir))

@@ -212,3 +212,30 @@ def category_share_trend(enriched: DataFrame) -> DataFrame:
             .select("country", "month_start", "category", "posts", share.alias("share"),
                     prev_share.alias("previous_share"), (share - prev_share).alias("share_change"))
             .orderBy("country", "month_start", "category"))
+
+
+def poster_country_reach_trend(enriched: DataFrame) -> DataFrame:
+    """Per poster and UTC posting month: posts, countries reached and the
+    countries reached for the first time that month.
+
+    A steady count of new countries after a poster's first months shows that
+    the location feed keeps attributing their posts to new places.  Rows with
+    NULL poster, post time or country are left out.  Everything is
+    aggregation: (poster, month, country) first, partially aggregated before
+    its shuffle, so a poster with a third of all posts is reduced to one row
+    per month and country before any single task sees it.
+    """
+    rows = enriched.where(F.col("poster_name").isNotNull() & F.col("post_time").isNotNull()
+                          & F.col("country").isNotNull())
+    cells = (rows.groupBy("poster_name", C.utc_month_start("post_time").alias("month_start"), "country")
+             .agg(F.count(F.lit(1)).alias("_posts")))
+    first_month = (cells.groupBy("poster_name", "country")
+                   .agg(F.min("month_start").alias("month_start"))
+                   .groupBy("poster_name", "month_start")
+                   .agg(F.count(F.lit(1)).alias("new_countries")))
+    monthly = (cells.groupBy("poster_name", "month_start")
+               .agg(F.sum("_posts").alias("posts"), F.count(F.lit(1)).alias("countries")))
+    return (monthly.join(first_month, ["poster_name", "month_start"], "left")
+            .select("poster_name", "month_start", "posts", "countries",
+                    F.coalesce("new_countries", F.lit(0)).cast("long").alias("new_countries"))
+            .orderBy("poster_name", "month_start"))

@@ -87,3 +87,13 @@ LEFT JOIN t AS pt ON pt.country = c.country AND pt.month_start + INTERVAL 1 MONT
 LEFT JOIN c AS pc ON pc.country = c.country AND pc.category = c.category AND pc.month_start + INTERVAL 1 MONTH = c.month_start
 ORDER BY 1, 2, 3
 """
+
+POSTER_COUNTRY_REACH_TREND = ENRICHED_CTE + """
+, c AS (SELECT DISTINCT poster_name, CAST(date_trunc('month', post_time) AS DATE) AS month_start, country, ind
+        FROM enriched WHERE poster_name IS NOT NULL AND post_time IS NOT NULL AND country IS NOT NULL),
+f AS (SELECT poster_name, country, min(month_start) AS first_month FROM c GROUP BY 1, 2)
+SELECT poster_name, month_start, CAST(count(*) AS BIGINT) AS posts, CAST(count(DISTINCT country) AS BIGINT) AS countries,
+       CAST((SELECT count(*) FROM f WHERE f.poster_name = m.poster_name AND f.first_month = m.month_start) AS BIGINT)
+         AS new_countries
+FROM c AS m GROUP BY 1, 2 ORDER BY 1, 2
+"""

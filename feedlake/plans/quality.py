@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake import schemas
@@ -170,3 +170,44 @@ def poster_follower_spread(pin: DataFrame) -> DataFrame:
                   F.max("follower_count").alias("max_followers")))
     ratio = F.when(F.col("min_followers") != 0, F.col("max_followers") / F.col("min_followers"))
     return stats.withColumn("spread_ratio", ratio.cast("double")).orderBy("poster_name")
+
+
+def _keyed_deliveries(feed: Column, text: Column, transport: str, *delivery: Column) -> list[Column]:
+    """(feed, ind, transport, delivery id) of a message or record; ind is NULL
+    when the payload has no usable key."""
+    key = F.when(feed == "pin", C.json_long_field(text, schemas.KEY_FIELD["pin"])) \
+        .otherwise(C.json_long_field(text, schemas.KEY_FIELD["geo"]))
+    ids = [d.cast("string").alias(f"_id{i}") for i, d in enumerate(delivery)]
+    return [feed.alias("feed"), key.alias("ind"), F.lit(transport).alias("transport"), *ids]
+
+
+def stream_archive_reconciliation(archive: DataFrame, records: DataFrame) -> DataFrame:
+    """Post keys that one transport delivered and the other did not.
+
+    Per feed and key seen in the topic archive or the record streams but not
+    in both: distinct deliveries in each (a delivery is one archived message,
+    by topic, partition and offset, or one stream record, by stream, shard and
+    sequence number; repeated copies count once) and the transport missing it.
+    Messages and records without a usable key are left out; the quarantine
+    jobs list them.  Copies are removed by one shuffle on the delivery id, and
+    the count per key is partially aggregated before its shuffle, so a key
+    delivered a third of all times is spread over its deliveries first.
+    """
+    feeds = list(schemas.KEY_FIELD)
+    topic_feed = F.substring_index(F.col("topic"), ".", -1)
+    stream_feed = F.element_at(F.create_map(*[x for f in feeds for x in (F.lit(schemas.STREAMS[f]), F.lit(f))]),
+                               F.col("stream"))
+    from_archive = archive.select(*_keyed_deliveries(topic_feed, F.col("value"), "archive", F.col("topic"),
+                                                     F.col("topic_partition"), F.col("message_offset")))
+    from_streams = records.select(*_keyed_deliveries(stream_feed, C.payload_text("data"), "stream", F.col("stream"),
+                                                     F.col("shardId"), F.col("sequenceNumber")))
+    deliveries = (from_archive.unionByName(from_streams)
+                  .where(F.col("feed").isin(feeds) & F.col("ind").isNotNull())
+                  .distinct())
+    per_key = (deliveries.groupBy("feed", "ind")
+               .agg(F.count_if(F.col("transport") == "archive").alias("archive_deliveries"),
+                    F.count_if(F.col("transport") == "stream").alias("stream_deliveries")))
+    missing = F.when(F.col("stream_deliveries") == 0, F.lit("stream")).otherwise(F.lit("archive"))
+    return (per_key.where((F.col("archive_deliveries") == 0) | (F.col("stream_deliveries") == 0))
+            .select("feed", "ind", "archive_deliveries", "stream_deliveries", missing.alias("missing_from"))
+            .orderBy("feed", "ind"))

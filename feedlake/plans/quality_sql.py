@@ -112,3 +112,26 @@ POSTER_FOLLOWER_SPREAD = ALL_FEEDS_CTE + """
 SELECT *, CASE WHEN min_followers <> 0 THEN CAST(max_followers AS DOUBLE) / min_followers END AS spread_ratio
 FROM s ORDER BY poster_name
 """
+
+STREAM_ARCHIVE_RECONCILIATION = """
+WITH a AS (SELECT regexp_extract(topic, '[^.]*$') AS feed, topic AS i0, CAST(topic_partition AS VARCHAR) AS i1,
+                  CAST(message_offset AS VARCHAR) AS i2, CASE WHEN json_valid(value) THEN value END AS v
+           FROM topic_archive),
+s AS (SELECT CASE stream WHEN 'socialfeed-pin' THEN 'pin' WHEN 'socialfeed-geo' THEN 'geo'
+                         WHEN 'socialfeed-user' THEN 'user' END AS feed,
+             stream AS i0, shardId AS i1, sequenceNumber AS i2,
+             CASE WHEN octet_length(data) > 0 AND json_valid(TRY(decode(data))) THEN TRY(decode(data)) END AS v
+      FROM stream_records),
+d AS (SELECT 'archive' AS transport, * FROM a UNION ALL SELECT 'stream' AS transport, * FROM s),
+k AS (SELECT DISTINCT feed, transport, i0, i1, i2,
+             TRY_CAST(json_extract(v, CASE WHEN feed = 'pin' THEN '$.index' ELSE '$.ind' END) AS BIGINT) AS ind
+      FROM d
+      WHERE feed IN ('pin', 'geo', 'user') AND v IS NOT NULL AND json_type(v) = 'OBJECT'
+        AND json_type(v, CASE WHEN feed = 'pin' THEN '$.index' ELSE '$.ind' END) IN ('BIGINT', 'UBIGINT')),
+g AS (SELECT feed, ind, CAST(count(*) FILTER (WHERE transport = 'archive') AS BIGINT) AS archive_deliveries,
+             CAST(count(*) FILTER (WHERE transport = 'stream') AS BIGINT) AS stream_deliveries
+      FROM k WHERE ind IS NOT NULL GROUP BY 1, 2)
+SELECT feed, ind, archive_deliveries, stream_deliveries,
+       CASE WHEN stream_deliveries = 0 THEN 'stream' ELSE 'archive' END AS missing_from
+FROM g WHERE archive_deliveries = 0 OR stream_deliveries = 0 ORDER BY 1, 2
+"""

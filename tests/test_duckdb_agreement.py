@@ -56,6 +56,8 @@ CHECKED = {
     "stream_daily_volume": streams_sql.STREAM_DAILY_VOLUME,
     "category_share_trend": posts_sql.CATEGORY_SHARE_TREND,
     "unusable_share_by_hour": streams_sql.UNUSABLE_SHARE_BY_HOUR,
+    "poster_country_reach_trend": posts_sql.POSTER_COUNTRY_REACH_TREND,
+    "stream_archive_reconciliation": quality_sql.STREAM_ARCHIVE_RECONCILIATION,
 }
 
 
