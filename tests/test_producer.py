@@ -83,6 +83,24 @@ def test_put_batches_hold_every_record_once(spark, max_records, max_bytes):
         sum(1 for b in batches if b.stream == "socialfeed-pin")
 
 
+def test_identical_puts_spread_over_buckets(spark):
+    from feedlake.sources import envelopes
+    # Made-up put requests: one record repeated 3000 times, 100 distinct ones.
+    rows = [("socialfeed-pin", 1, "1", "aG90")] * 3000 + [("socialfeed-pin", k, str(k), "eA==") for k in range(2, 102)]
+    puts = spark.createDataFrame(rows, "stream string, ind bigint, partition_key string, data string")
+    batches = envelopes.encode_put_batches(puts, 5).collect()
+    hot_buckets = set()
+    seen = []
+    for b in batches:
+        records = json.loads(b.request)["Records"]
+        assert len(records) == b.records <= 5
+        seen += [(r["PartitionKey"], r["Data"]) for r in records]
+        if any(r["PartitionKey"] == "1" for r in records):
+            hot_buckets.add(b.request_id.split("-")[0])
+    assert sorted(seen) == sorted((r[2], r[3]) for r in rows)
+    assert len(hot_buckets) > 1
+
+
 def test_aligned_sample_matches_ranks(spark):
     src = sources(spark, "sf0.01")
     got = producer.aligned_sample(spark, src["pin"], src["geo"], src["user"], 500, 7).collect()
