@@ -1,10 +1,12 @@
 """Stateful stream jobs: retry filtering, hourly counts and keyed latest state.
 
 * Retry filter: a record is dropped when an earlier record with the same
-  partition key and payload arrived at most 24 hours before it.  State holds
-  the records of the last 24 hours (plus the allowed lateness) per hash bucket
-  of (key, payload digest), pruned by the event-time watermark, so it grows
-  with one day of records, not with the stream.
+  partition key and payload arrived at most 24 hours before it.  State holds,
+  per hash bucket of (key, payload digest), the retry chains of the last 24
+  hours (plus the allowed lateness): first and last arrival of each run of
+  records of one group with gaps of at most a day.  It is pruned by the
+  event-time watermark, so it grows with the number of live groups, not with
+  the records of a hot group or with the stream.
 * Hourly counts: a streaming aggregation whose full result is committed as a
   new table version after every micro-batch.
 * Latest state: each micro-batch is reduced to its latest row per key and
@@ -36,10 +38,15 @@ _KEPT = T.StructType([
     T.StructField("approximateArrivalTimestamp", T.TimestampType()),
     T.StructField("data", T.BinaryType()),
 ])
-# Records of one bucket seen within the horizon: arrival, order key, record id
-# and the (partition key, payload digest) group they belong to.
+# Retry chains of one bucket still within the horizon.  A chain is a run of
+# records of one (partition key, payload) group, sorted by arrival, with gaps
+# of at most the horizon: its first record (arrival, order key, record id) was
+# kept, every later one dropped.  A new record is a retry exactly when it
+# arrives after a chain's first record and at most the horizon after its last,
+# so state grows with the number of chains, not with the records in them.
 _SEEN = T.StructType([
-    T.StructField("arrival_us", T.ArrayType(T.LongType())),
+    T.StructField("start_us", T.ArrayType(T.LongType())),
+    T.StructField("end_us", T.ArrayType(T.LongType())),
     T.StructField("order_key", T.ArrayType(T.StringType())),
     T.StructField("record_id", T.ArrayType(T.StringType())),
     T.StructField("group_key", T.ArrayType(T.StringType())),
@@ -59,31 +66,38 @@ def _retry_filter(horizon_us: int):
         pdf = pd.concat(list(batches), ignore_index=True)
         pdf["_id"] = pdf["shardId"] + "/" + pdf["sequenceNumber"]
         if state.exists:
-            arrivals, orders, ids, groups = state.get
+            starts, ends, orders, ids, groups = state.get
         else:
-            arrivals, orders, ids, groups = [], [], [], []
-        prior = pd.DataFrame({"_us": pd.Series(arrivals, dtype="int64"), "_order": pd.Series(orders, dtype=object),
-                              "_id": pd.Series(ids, dtype=object), "_group": pd.Series(groups, dtype=object),
-                              "_new": False})
+            starts, ends, orders, ids, groups = [], [], [], [], []
+        chains = pd.DataFrame({"_us": pd.Series(starts, dtype="int64"), "_end": pd.Series(ends, dtype="int64"),
+                               "_order": pd.Series(orders, dtype=object), "_id": pd.Series(ids, dtype=object),
+                               "_group": pd.Series(groups, dtype=object), "_new": False})
+        # A copy of a chain's first record was kept already; copies of later
+        # records fall inside their chain and are dropped below.
         fresh = pdf[~pdf["_id"].isin(set(ids))].drop_duplicates("_id")
-        fresh = pd.DataFrame({"_us": fresh["_arrival_us"].astype("int64"),
+        arrival = fresh["_arrival_us"].astype("int64")
+        fresh = pd.DataFrame({"_us": arrival, "_end": arrival,
                               "_order": fresh["sequenceNumber"].str.zfill(128),
                               "_id": fresh["_id"], "_group": fresh["partitionKey"] + "\x00" + fresh["_digest"],
                               "_new": True})
-        events = pd.concat([prior, fresh], ignore_index=True).sort_values(["_group", "_us", "_order"],
-                                                                         kind="stable", ignore_index=True)
-        same_group = events["_group"].eq(events["_group"].shift())
-        gap = events["_us"] - events["_us"].shift()
-        preceded = same_group & (gap <= horizon_us)
+        events = pd.concat([chains, fresh], ignore_index=True).sort_values(["_group", "_us", "_order"],
+                                                                          kind="stable", ignore_index=True)
+        reach = (events["_end"] + horizon_us).groupby(events["_group"]).cummax()
+        reach_before = reach.groupby(events["_group"]).shift()
+        preceded = reach_before.notna() & (events["_us"] <= reach_before)
         keep_ids = set(events.loc[events["_new"] & ~preceded, "_id"])
+        chain_no = (~preceded).cumsum()
+        merged = events.groupby(chain_no, sort=False).agg(
+            _us=("_us", "first"), _end=("_end", "max"), _order=("_order", "first"), _id=("_id", "first"),
+            _group=("_group", "first"))
         watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000
-        live = events[events["_us"] >= watermark_us - horizon_us]
-        expiry_ms = (int(events["_us"].max()) + horizon_us) // 1000 + 1 if len(events) else 0
+        live = merged[merged["_end"] >= watermark_us - horizon_us]
+        expiry_ms = (int(events["_end"].max()) + horizon_us) // 1000 + 1 if len(events) else 0
         if len(live) == 0 or expiry_ms <= state.getCurrentWatermarkMs():
             state.remove()
         else:
-            state.update((live["_us"].tolist(), live["_order"].tolist(), live["_id"].tolist(),
-                          live["_group"].tolist()))
+            state.update((live["_us"].tolist(), live["_end"].tolist(), live["_order"].tolist(),
+                          live["_id"].tolist(), live["_group"].tolist()))
             state.setTimeoutTimestamp(expiry_ms)
         out = pdf[pdf["_id"].isin(keep_ids)].drop_duplicates("_id")
         yield out[["shardId", "sequenceNumber", "approximateArrivalTimestamp", "data"]]

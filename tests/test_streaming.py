@@ -228,3 +228,38 @@ def test_one_read_feeds_all_three_tables(spark, parts_dir, scratch):
         assert_same_rows(got.collect(), ingest.decode_feed(records_table(spark), feed).collect())
     quarantined = ingest.read_feed_table(spark, f"{scratch}/tables", "quarantine")
     assert_same_rows(quarantined.collect(), ingest.quarantine_records(records_table(spark)).collect())
+
+
+def test_retry_chains_across_micro_batches(spark, scratch):
+    """Chains of retries spanning micro-batches, a hot group and a re-delivered
+    copy: only the first record of each chain is kept."""
+    import datetime as dt
+    import json
+    base = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
+    seq = iter(range(10_000_000))
+
+    def rec(key, index, hours, copy_of=None):
+        data = bytearray(json.dumps({"index": index, "title": "t"}).encode())
+        s = copy_of if copy_of is not None else str(next(seq))
+        return (key, data, "socialfeed-pin", "shard-0", s, base + dt.timedelta(hours=hours))
+    # Made-up records.  Group (a, 1): 0, 10, 20 | 30, 50 | 80, 103.9 hours, one
+    # chain until 50 hours, then a new one at 80.  Group (a, 2) once.  Group
+    # (b, 3): 1500 retries a minute apart, and a copy of its first record later.
+    batches = [[rec("a", 1, 0), rec("a", 1, 10), rec("a", 1, 20), rec("a", 2, 5)]
+               + [rec("b", 3, m / 60) for m in range(1500)],
+               [rec("a", 1, 30), rec("a", 1, 50), rec("b", 3, 0, copy_of="4")],
+               [rec("a", 1, 80), rec("a", 1, 103.9), rec("c", 4, 100)]]
+    folder = f"{scratch}/records"
+    for rows in batches:
+        spark.createDataFrame(rows, schemas.STREAM_RECORD).coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(1.1)
+    pdf = pd.DataFrame([r for rows in batches for r in rows],
+                       columns=["partitionKey", "data", "stream", "shardId", "sequenceNumber", "ts"])
+    pdf["us"] = pdf["ts"].map(lambda t: int(t.timestamp() * 1_000_000))
+    expected = brute_force_retries(pdf)
+    assert len(expected) == 5
+    for buckets in (None, 0):
+        out = ingest.run_to_table(stateful.dedupe_ingest_posts(stream(spark, folder), buckets=buckets),
+                                  unique("t_chains"), f"{scratch}/table{buckets}", f"{scratch}/ckpt{buckets}")
+        got = [(r[0], r[1]) for r in out.select("shardId", "sequenceNumber").collect()]
+        assert sorted(got) == sorted(expected)
