@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -191,23 +193,29 @@ def stream_archive_reconciliation(archive: DataFrame, records: DataFrame) -> Dat
     Messages and records without a usable key are left out; the quarantine
     jobs list them.  Copies are removed by one shuffle on the delivery id, and
     the count per key is partially aggregated before its shuffle, so a key
-    delivered a third of all times is spread over its deliveries first.
+    delivered a third of all times is spread over its deliveries first.  The
+    feed filters are on the stored topic and stream columns, so they reach the
+    scans; keyless rows are dropped after counting, in one condition with the
+    counts, so the optimizer does not copy the key's JSON parse into a filter
+    below the union.
     """
     feeds = list(schemas.KEY_FIELD)
     topic_feed = F.substring_index(F.col("topic"), ".", -1)
     stream_feed = F.element_at(F.create_map(*[x for f in feeds for x in (F.lit(schemas.STREAMS[f]), F.lit(f))]),
                                F.col("stream"))
-    from_archive = archive.select(*_keyed_deliveries(topic_feed, F.col("value"), "archive", F.col("topic"),
-                                                     F.col("topic_partition"), F.col("message_offset")))
-    from_streams = records.select(*_keyed_deliveries(stream_feed, C.payload_text("data"), "stream", F.col("stream"),
-                                                     F.col("shardId"), F.col("sequenceNumber")))
-    deliveries = (from_archive.unionByName(from_streams)
-                  .where(F.col("feed").isin(feeds) & F.col("ind").isNotNull())
-                  .distinct())
-    per_key = (deliveries.groupBy("feed", "ind")
+    archived = archive.where(reduce(lambda a, b: a | b, [F.col("topic").endswith("." + f) for f in feeds]))
+    streamed = records.where(F.col("stream").isin([schemas.STREAMS[f] for f in feeds]))
+    from_archive = archived.select(*_keyed_deliveries(topic_feed, F.col("value"), "archive", F.col("topic"),
+                                                      F.col("topic_partition"), F.col("message_offset")))
+    from_streams = streamed.select(*_keyed_deliveries(stream_feed, C.payload_text("data"), "stream",
+                                                      F.col("stream"), F.col("shardId"), F.col("sequenceNumber")))
+    per_key = (from_archive.unionByName(from_streams).distinct()
+               .groupBy("feed", "ind")
                .agg(F.count_if(F.col("transport") == "archive").alias("archive_deliveries"),
                     F.count_if(F.col("transport") == "stream").alias("stream_deliveries")))
+    one_sided = F.when(F.col("ind").isNull(), F.lit(False)) \
+        .otherwise((F.col("archive_deliveries") == 0) | (F.col("stream_deliveries") == 0))
     missing = F.when(F.col("stream_deliveries") == 0, F.lit("stream")).otherwise(F.lit("archive"))
-    return (per_key.where((F.col("archive_deliveries") == 0) | (F.col("stream_deliveries") == 0))
+    return (per_key.where(one_sided)
             .select("feed", "ind", "archive_deliveries", "stream_deliveries", missing.alias("missing_from"))
             .orderBy("feed", "ind"))
