@@ -523,3 +523,9 @@ def poster_country_reach_trend(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_archive_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post keys delivered through only one of the topic archive and the record streams."""
     return quality.stream_archive_reconciliation(_archive(spark, tables_dir), _records(spark, tables_dir))
+
+
+def proxy_archive_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post keys accepted by the proxy but missing from the topic archive, and the reverse."""
+    return quality.proxy_archive_reconciliation(proxy.proxy_records(_requests(spark, tables_dir)),
+                                                _archive(spark, tables_dir))

@@ -183,6 +183,34 @@ def _keyed_deliveries(feed: Column, text: Column, transport: str, *delivery: Col
     return [feed.alias("feed"), key.alias("ind"), F.lit(transport).alias("transport"), *ids]
 
 
+def _one_sided_keys(left: DataFrame, right: DataFrame, left_name: str, right_name: str) -> DataFrame:
+    """Per (feed, ind) seen on only one side: distinct deliveries on each side
+    and the side missing it.  Both inputs carry the columns of
+    :func:`_keyed_deliveries`.  Copies are removed by one shuffle on the
+    delivery id, and the count per key is partially aggregated before its
+    shuffle, so a key delivered a third of all times is spread over its
+    deliveries first.  Keyless rows are dropped after counting, in one
+    condition with the counts, so the optimizer does not copy the key's JSON
+    parse into a filter below the union."""
+    left_n, right_n = f"{left_name}_deliveries", f"{right_name}_deliveries"
+    per_key = (left.unionByName(right).distinct()
+               .groupBy("feed", "ind")
+               .agg(F.count_if(F.col("transport") == left_name).alias(left_n),
+                    F.count_if(F.col("transport") == right_name).alias(right_n)))
+    one_sided = F.when(F.col("ind").isNull(), F.lit(False)).otherwise((F.col(left_n) == 0) | (F.col(right_n) == 0))
+    missing = F.when(F.col(right_n) == 0, F.lit(right_name)).otherwise(F.lit(left_name))
+    return (per_key.where(one_sided)
+            .select("feed", "ind", left_n, right_n, missing.alias("missing_from"))
+            .orderBy("feed", "ind"))
+
+
+def _archive_deliveries(archive: DataFrame) -> DataFrame:
+    feeds = list(schemas.KEY_FIELD)
+    archived = archive.where(reduce(lambda a, b: a | b, [F.col("topic").endswith("." + f) for f in feeds]))
+    return archived.select(*_keyed_deliveries(F.substring_index(F.col("topic"), ".", -1), F.col("value"), "archive",
+                                              F.col("topic"), F.col("topic_partition"), F.col("message_offset")))
+
+
 def stream_archive_reconciliation(archive: DataFrame, records: DataFrame) -> DataFrame:
     """Post keys that one transport delivered and the other did not.
 
@@ -191,31 +219,32 @@ def stream_archive_reconciliation(archive: DataFrame, records: DataFrame) -> Dat
     by topic, partition and offset, or one stream record, by stream, shard and
     sequence number; repeated copies count once) and the transport missing it.
     Messages and records without a usable key are left out; the quarantine
-    jobs list them.  Copies are removed by one shuffle on the delivery id, and
-    the count per key is partially aggregated before its shuffle, so a key
-    delivered a third of all times is spread over its deliveries first.  The
-    feed filters are on the stored topic and stream columns, so they reach the
-    scans; keyless rows are dropped after counting, in one condition with the
-    counts, so the optimizer does not copy the key's JSON parse into a filter
-    below the union.
+    jobs list them.  The feed filters are on the stored topic and stream
+    columns, so they reach the scans.
     """
     feeds = list(schemas.KEY_FIELD)
-    topic_feed = F.substring_index(F.col("topic"), ".", -1)
     stream_feed = F.element_at(F.create_map(*[x for f in feeds for x in (F.lit(schemas.STREAMS[f]), F.lit(f))]),
                                F.col("stream"))
-    archived = archive.where(reduce(lambda a, b: a | b, [F.col("topic").endswith("." + f) for f in feeds]))
     streamed = records.where(F.col("stream").isin([schemas.STREAMS[f] for f in feeds]))
-    from_archive = archived.select(*_keyed_deliveries(topic_feed, F.col("value"), "archive", F.col("topic"),
-                                                      F.col("topic_partition"), F.col("message_offset")))
     from_streams = streamed.select(*_keyed_deliveries(stream_feed, C.payload_text("data"), "stream",
                                                       F.col("stream"), F.col("shardId"), F.col("sequenceNumber")))
-    per_key = (from_archive.unionByName(from_streams).distinct()
-               .groupBy("feed", "ind")
-               .agg(F.count_if(F.col("transport") == "archive").alias("archive_deliveries"),
-                    F.count_if(F.col("transport") == "stream").alias("stream_deliveries")))
-    one_sided = F.when(F.col("ind").isNull(), F.lit(False)) \
-        .otherwise((F.col("archive_deliveries") == 0) | (F.col("stream_deliveries") == 0))
-    missing = F.when(F.col("stream_deliveries") == 0, F.lit("stream")).otherwise(F.lit("archive"))
-    return (per_key.where(one_sided)
-            .select("feed", "ind", "archive_deliveries", "stream_deliveries", missing.alias("missing_from"))
-            .orderBy("feed", "ind"))
+    return _one_sided_keys(_archive_deliveries(archive), from_streams, "archive", "stream")
+
+
+def proxy_archive_reconciliation(records: DataFrame, archive: DataFrame) -> DataFrame:
+    """Post keys the REST proxy accepted that the topic archive lacks, and the
+    reverse.
+
+    ``records`` are the proxy's unwrapped records (topic, request_id,
+    record_no, value), as :func:`feedlake.plans.proxy.proxy_records` gives
+    them.  Per feed and key seen on only one side: distinct proxy records (by
+    topic, request and position in the body), distinct archived messages and
+    the side missing it.  Records and messages without a usable key are left
+    out.
+    """
+    feeds = list(schemas.KEY_FIELD)
+    accepted = records.where(reduce(lambda a, b: a | b, [F.col("topic").endswith("." + f) for f in feeds]))
+    from_proxy = accepted.select(*_keyed_deliveries(F.substring_index(F.col("topic"), ".", -1), F.col("value"),
+                                                    "proxy", F.col("topic"), F.col("request_id"),
+                                                    F.col("record_no")))
+    return _one_sided_keys(from_proxy, _archive_deliveries(archive), "proxy", "archive")

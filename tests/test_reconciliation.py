@@ -70,3 +70,25 @@ def test_country_reach_per_month(spark):
                    ("A", dt.date(2020, 2, 1), 1, 1, 0),
                    ("A", dt.date(2020, 3, 1), 2, 2, 1),
                    ("B", dt.date(2020, 2, 1), 1, 1, 1)]
+
+
+def test_proxy_keys_missing_from_archive(spark):
+    from feedlake.plans import proxy
+    t = dt.datetime(2021, 3, 1, tzinfo=UTC)
+
+    def body(*values):
+        return json.dumps({"records": [{"value": v} for v in values]})
+    # Made-up proxy requests: two records in one body, a repeated key, an
+    # unreadable body, a keyless record and a topic the proxy does not accept.
+    rows = [(1, t, "socialfeed.pin", "application/json", body({"index": 1}, {"index": 3})),
+            (2, t, "socialfeed.pin", "application/json", body({"index": 3})),
+            (3, t, "socialfeed.geo", "application/json", body({"ind": 1})),
+            (4, t, "socialfeed.geo", "application/json", "{not json"),
+            (5, t, "socialfeed.user", "application/json", body({"ind": "4"})),
+            (6, t, "other.pin", "application/json", body({"index": 8}))]
+    requests = spark.createDataFrame(
+        rows, "request_id bigint, received_at timestamp, topic string, content_type string, body string")
+    got = [tuple(r) for r in quality.proxy_archive_reconciliation(proxy.proxy_records(requests),
+                                                                  archive_rows(spark)).collect()]
+    assert got == [("pin", 2, 0, HOT, "proxy"),
+                   ("pin", 3, 2, 0, "archive")]
