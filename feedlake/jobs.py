@@ -529,3 +529,8 @@ def proxy_archive_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
     """Post keys accepted by the proxy but missing from the topic archive, and the reverse."""
     return quality.proxy_archive_reconciliation(proxy.proxy_records(_requests(spark, tables_dir)),
                                                 _archive(spark, tables_dir))
+
+
+def poster_follower_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each poster's smallest and largest follower count per posting month."""
+    return posts.poster_follower_trend(_enriched(spark, tables_dir))

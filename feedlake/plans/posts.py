@@ -239,3 +239,18 @@ def poster_country_reach_trend(enriched: DataFrame) -> DataFrame:
             .select("poster_name", "month_start", "posts", "countries",
                     F.coalesce("new_countries", F.lit(0)).cast("long").alias("new_countries"))
             .orderBy("poster_name", "month_start"))
+
+
+def poster_follower_trend(enriched: DataFrame) -> DataFrame:
+    """Per poster and UTC posting month: posts, smallest and largest follower
+    count of the month's posts, to follow a poster's audience over time
+    rather than one snapshot.  Rows with NULL poster, post time or follower
+    count are left out.  One partially aggregated grouping, so a poster with a
+    third of all posts is reduced per map task before its shuffle."""
+    rows = enriched.where(F.col("poster_name").isNotNull() & F.col("post_time").isNotNull()
+                          & F.col("follower_count").isNotNull())
+    return (rows.groupBy("poster_name", C.utc_month_start("post_time").alias("month_start"))
+            .agg(F.count(F.lit(1)).alias("posts"),
+                 F.min("follower_count").alias("min_followers"),
+                 F.max("follower_count").alias("max_followers"))
+            .orderBy("poster_name", "month_start"))

@@ -97,3 +97,10 @@ SELECT poster_name, month_start, CAST(count(*) AS BIGINT) AS posts, CAST(count(D
          AS new_countries
 FROM c AS m GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+POSTER_FOLLOWER_TREND = ENRICHED_CTE + """
+SELECT poster_name, CAST(date_trunc('month', post_time) AS DATE) AS month_start, CAST(count(*) AS BIGINT) AS posts,
+       min(follower_count) AS min_followers, max(follower_count) AS max_followers
+FROM enriched WHERE poster_name IS NOT NULL AND post_time IS NOT NULL AND follower_count IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -58,6 +58,7 @@ CHECKED = {
     "unusable_share_by_hour": streams_sql.UNUSABLE_SHARE_BY_HOUR,
     "poster_country_reach_trend": posts_sql.POSTER_COUNTRY_REACH_TREND,
     "stream_archive_reconciliation": quality_sql.STREAM_ARCHIVE_RECONCILIATION,
+    "poster_follower_trend": posts_sql.POSTER_FOLLOWER_TREND,
 }
 
 
