@@ -63,7 +63,9 @@ def search_in_blocks(vectors: DataFrame, queries: DataFrame, k: int, search: Sea
                            _matrix(c["vector"], width), k)
         return pd.DataFrame({"query_id": q["vec_id"].to_numpy()[found[0]], "vec_id": found[1], "score": found[2]})
 
-    near = (left.groupBy("block", "query_block").cogroup(right.groupBy("block", "query_block"))
+    # A pair of blocks is much work for its bytes, so pairs are spread whatever their size.
+    pair, tasks = ("block", "query_block"), min(blocks * query_blocks, 10_000)
+    near = (left.repartition(tasks, *pair).groupBy(*pair).cogroup(right.repartition(tasks, *pair).groupBy(*pair))
             .applyInPandas(find, "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from feedlake.sources.tables import read_table, work_root
 
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
+TASK_BYTES = 1 << 25
 PLACES = "page_id long, file string, frame int, start long, length long"
 PAGES = "page_id long, url string, record_type string, refers_to long, payload binary, payload_bytes long, payload_digest string"
 
@@ -200,7 +201,10 @@ def read_bundles(places: DataFrame, folder: str, with_payload: bool = True) -> D
                     found.append(tuple(record.values()))
                 yield _batch(found, PAGES)
 
-    frames = places.groupBy("file", "frame").agg(F.sort_array(F.collect_list("start")).alias("starts"))
+    # Places are few bytes for much data, so the data's size sets the number of tasks.
+    tasks = (places.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
+    frames = (places.repartition(tasks, "file", "frame").groupBy("file", "frame")
+              .agg(F.sort_array(F.collect_list("start")).alias("starts")))
     return frames.mapInArrow(parse, PAGES)
 
 
