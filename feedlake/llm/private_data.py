@@ -76,8 +76,8 @@ def with_base_spans(docs: DataFrame) -> DataFrame:
 
 def _nearby_words(spanned: DataFrame, reach: int) -> DataFrame:
     """Each word within ``reach`` characters of a personal value on its line: the
-    document (``doc_id``, ``text_hash``), ``entity``, ``line``, ``term``, ``start``,
-    ``end``."""
+    document (``doc_id``, ``text_hash``), ``entity``, ``line`` (its hash), ``line_at``,
+    ``term``, ``start``, ``end``."""
     def entities(kind: str) -> Column:
         return F.transform(f"_{kind}", lambda s: F.struct(
             s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
@@ -90,6 +90,7 @@ def _nearby_words(spanned: DataFrame, reach: int) -> DataFrame:
     after = F.substring_index(F.substring("text", F.col("s.end") + 1, F.length("text")), "\n", 1)
     placed = (one.withColumn("before", before).withColumn("after", after)
               .withColumn("line", F.xxhash64(F.concat("before", "s.value", "after")))
+              .withColumn("line_at", F.col("s.start") - F.length("before"))
               .withColumn("before", F.right(F.concat(F.lit(" "), "before"), F.lit(reach)))
               .withColumn("after", F.left(F.concat("after", F.lit(" ")), F.lit(reach))))
     # A word cut at the far end of its snippet doesn't count.
@@ -100,8 +101,9 @@ def _nearby_words(spanned: DataFrame, reach: int) -> DataFrame:
         F.transform(matches(F.col("after"), rf"{_WORD}(?=[^\p{{L}}\p{{N}}])"), lambda w: F.struct(
             (w["start"] + F.col("s.end")).alias("start"), (w["end"] + F.col("s.end")).alias("end"),
             F.lower(w["value"]).alias("term"))))
-    return (placed.select("doc_id", "text_hash", F.col("s.entity").alias("entity"), "line", F.explode(words).alias("w"))
-            .select("doc_id", "text_hash", "entity", "line", "w.term", "w.start", "w.end").distinct())
+    return (placed.select("doc_id", "text_hash", F.col("s.entity").alias("entity"), "line", "line_at",
+                          F.explode(words).alias("w"))
+            .select("doc_id", "text_hash", "entity", "line", "line_at", "w.term", "w.start", "w.end").distinct())
 
 
 def revealing_terms(docs: DataFrame, near: DataFrame, least_lines: int, disclosure: float) -> DataFrame:
@@ -109,16 +111,18 @@ def revealing_terms(docs: DataFrame, near: DataFrame, least_lines: int, disclosu
 
     Disclosure is the pointwise mutual information of term and value over the
     information of the value itself: 1 if the term never occurs without the value.
-    Counts are of different lines in all documents, so that copies of a text do not
-    pass for evidence; pairs on fewer than ``least_lines`` lines say nothing."""
-    pairs = (near.groupBy("entity", "term").agg(F.countDistinct("line").alias("both"))
-             .where(F.col("both") >= least_lines).checkpoint())
-    entities = near.groupBy("entity").agg(F.countDistinct("line").alias("with_entity"))
+    It is counted in lines of all documents.  Copies of a text are no evidence, so
+    pairs on fewer than ``least_lines`` different lines say nothing."""
+    place = ["doc_id", "text_hash", "line_at"]
+    pairs = (near.select("entity", "term", "line", *place).distinct().groupBy("entity", "term")
+             .agg(F.count(F.lit(1)).alias("both"), F.countDistinct("line").alias("different"))
+             .where(F.col("different") >= least_lines).checkpoint())
+    entities = (near.select("entity", *place).distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity")))
     lines = docs.select(F.explode(F.split("text", "\n")).alias("line"))
-    terms = lines.select(F.xxhash64("line").alias("line"), F.explode(F.array_distinct(
+    terms = lines.select(F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower("line"), F.lit(_WORD), F.lit(0)))).alias("term"))
     counts = (terms.join(small_side(pairs.select("term").distinct()), "term", "left_semi")
-              .groupBy("term").agg(F.countDistinct("line").alias("with_term")))
+              .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
     total = docs.agg(F.sum(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1)).first()[0] or 1
     shared = F.log2(F.col("both") * float(total) / (F.col("with_term") * F.col("with_entity")))
     own = F.log2(F.lit(float(total)) / F.col("with_entity"))
