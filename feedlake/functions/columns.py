@@ -38,9 +38,9 @@ VIDEO_SENTINEL = "multi-video(story page format)"
 POST_SENTINELS = NULL_SENTINELS + [VIDEO_SENTINEL]
 
 # Text of a count such as "613", " 12.5 ", "-3": sign and integer part in group 1.
-_COUNT_TEXT = r"^ *([+-]?[0-9]+)([.][0-9]*)? *$"
+_COUNT_TEXT = r"^ *([+-]?[0-9]+)([.][0-9]*)? *\z"
 # Date and time, space or 'T' between them, optional fraction of up to 6 digits.
-_WIRE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
+_WIRE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -97,7 +97,8 @@ def parse_utc_timestamp(c: Column | str) -> Column:
 
 def utc_wall_clock(ts: Column | str) -> Column:
     """The UTC wall-clock time (timestamp_ntz) of an instant, in any session zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    seconds = (F.unix_micros(_col(ts)).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def utc_year(ts: Column | str) -> Column:
@@ -144,8 +145,9 @@ def age_group(age: Column | str) -> Column:
 
 
 def payload_text(data: Column | str) -> Column:
-    """Record payload bytes read as UTF-8 text."""
-    return _col(data).cast("string")
+    """Record payload bytes read as UTF-8 text; NULL if they are no valid UTF-8."""
+    text = _col(data).cast("string")
+    return F.when(F.is_valid_utf8(text), text)
 
 
 def byte_length(data: Column | str) -> Column:
@@ -155,13 +157,29 @@ def byte_length(data: Column | str) -> Column:
 
 def is_json_object(text: Column | str) -> Column:
     """True when the text is one complete JSON object."""
-    return F.json_object_keys(_col(text)).isNotNull()
+    return _complete_json(text, T.MapType(T.StringType(), T.StringType())).isNotNull()
+
+
+def _complete_json(text: Column | str, kind: T.DataType) -> Column:
+    """One complete JSON value read as ``kind``, else NULL.
+
+    Spark's parser stops at the end of the first value, so the text is read as a
+    field of an object whose last field is only reached if nothing follows it.  Text
+    that goes on with further fields after its object is not noticed."""
+    whole = T.StructType([T.StructField("value", kind), T.StructField("feedlake_complete", T.BooleanType())])
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    read = F.from_json(F.concat(F.lit('{"value":'), _col(text), F.lit(',"feedlake_complete":true}')), whole, options)
+    # Through an array, so that the text is parsed once for both fields.
+    complete = F.filter(F.array(read), lambda r: r["feedlake_complete"])
+    return F.get(F.transform(complete, lambda r: r["value"]), F.lit(0))
 
 
 def parse_json(text: Column | str, schema: T.StructType) -> Column:
     """Permissive JSON parse: missing, null or wrongly typed fields give NULL,
-    extra fields are ignored, a broken object gives NULL in every field."""
-    return F.from_json(_col(text), schema, {"mode": "PERMISSIVE"})
+    extra fields are ignored, text that is not one complete object gives NULL in
+    every field."""
+    nothing = F.from_json(F.lit("{}"), schema)
+    return F.coalesce(_complete_json(text, schema), F.when(F.trim(_col(text)) != "", nothing))
 
 
 def json_long_field(text: Column | str, field: str) -> Column:
@@ -200,7 +218,9 @@ def base64_line(text: Column | str) -> Column:
     return F.regexp_replace(F.base64(F.encode(_col(text), "UTF-8")), "[\r\n]", "")
 
 
-def numeric_order_key(digits: Column | str, width: int = 128) -> Column:
-    """Sortable text of a non-negative decimal number (sequence numbers are
-    wider than any Spark numeric type): zero-padded to a fixed width."""
-    return F.lpad(_col(digits), width, "0")
+def numeric_order_key(digits: Column | str) -> Column:
+    """Sortable text of a non-negative decimal number of any length (sequence
+    numbers are wider than any Spark numeric type): the count of its digits, then
+    the digits, without leading zeros."""
+    significant = F.ltrim(_col(digits), F.lit("0"))
+    return F.concat(F.lpad(F.length(significant).cast("string"), 10, "0"), significant)

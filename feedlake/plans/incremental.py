@@ -10,8 +10,12 @@ files): no message is lost or written twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+
 from feedlake import schemas
 from feedlake.sources.archive import clean_feed
 from feedlake.sources.tables import path_exists
@@ -27,19 +31,23 @@ def committed_offsets(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(f"{root}/_commits")
 
 
+def _loaded(commits: DataFrame) -> Column:
+    """True for messages at or before their partition's committed offset.  Topic
+    partitions are few, so the condition is spelled out and reaches the scan."""
+    done = commits.groupBy("topic", "topic_partition").agg(F.max("max_offset").alias("done")).collect()
+    return reduce(or_, [(F.col("topic") == r["topic"]) & (F.col("topic_partition") == r["topic_partition"])
+                        & (F.col("message_offset") <= r["done"]) for r in done], F.lit(False))
+
+
 def load_new_messages(spark: SparkSession, archive: DataFrame, root: str, feed: str = "pin") -> int | None:
     """Run one incremental load; returns the committed run number, or None
     when there was nothing new."""
     commits = committed_offsets(spark, root)
-    fresh = clean_feed(archive, feed, keep=OFFSET_COLUMNS)
-    if commits is None:
-        run = 0
-    else:
+    run = 0
+    if commits is not None:
         run = int(commits.agg(F.max("run")).first()[0]) + 1
-        done = commits.groupBy("topic", "topic_partition").agg(F.max("max_offset").alias("_done"))
-        fresh = (fresh.join(done, ["topic", "topic_partition"], "left")
-                 .where(F.col("_done").isNull() | (F.col("message_offset") > F.col("_done")))
-                 .drop("_done"))
+        archive = archive.where(~_loaded(commits))
+    fresh = clean_feed(archive, feed, keep=OFFSET_COLUMNS)
     data = f"{root}/data/run={run}"
     fresh.write.mode("overwrite").parquet(data)
     offsets = (spark.read.parquet(data).groupBy("topic", "topic_partition")

@@ -87,7 +87,7 @@ def follower_count_parse_failures(raw_pin: DataFrame) -> DataFrame:
     fraction left after suffix expansion)."""
     raw = F.col("follower_count")
     expanded = C.expand_count_suffix(raw)
-    fraction = F.regexp_extract(expanded, r"^ *([+-]?[0-9]+)([.][0-9]*)? *$", 2)
+    fraction = F.regexp_extract(expanded, r"^ *([+-]?[0-9]+)([.][0-9]*)? *\z", 2)
     cleaned = C.lenient_int(expanded)
     flagged = (raw_pin.where(raw.isNotNull() & ~raw.isin(C.POST_SENTINELS))
                .select(raw.alias("raw_value"), cleaned.alias("cleaned_value"), (fraction != "").alias("_cut"))

@@ -7,9 +7,7 @@ reach); nothing is written to a machine-local temporary folder.
 
 from __future__ import annotations
 
-import functools
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,25 +30,16 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/") + "/feedlake"
 
 
-@functools.lru_cache(maxsize=1)
-def code_version() -> str:
-    """Digest of the library's source files.  Job outputs are keyed by it, so a
-    table or checkpoint written by another build is never resumed."""
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    digest = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    digest.update(name.encode() + b"\x00" + fh.read())
-    return digest.hexdigest()[:12]
+# Layout of a job's stored state, where it is not 1.  Raise a job's number when its
+# new code can't go on from what the old code stored; it then starts afresh.
+STATE_VERSIONS: dict[str, int] = {}
 
 
 def job_location(spark: SparkSession, job: str, *inputs: str) -> str:
-    """Stable output folder of ``job`` for the given inputs and library build,
-    so that a rerun on the same input finds its earlier table and checkpoint."""
-    digest = hashlib.sha1("\x00".join((code_version(),) + inputs).encode()).hexdigest()[:16]
-    return f"{work_root(spark)}/{job}/{digest}"
+    """Stable output folder of ``job`` for the given inputs, so that a rerun on the
+    same input, also by a later release, finds its earlier table and checkpoint."""
+    digest = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/{job}/v{STATE_VERSIONS.get(job, 1)}_{digest}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

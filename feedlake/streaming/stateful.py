@@ -4,9 +4,10 @@
   partition key and payload arrived at most 24 hours before it.  State holds,
   per hash bucket of (key, payload digest), the retry chains of the last 24
   hours (plus the allowed lateness): first and last arrival of each run of
-  records of one group with gaps of at most a day.  It is pruned by the
-  event-time watermark, so it grows with the number of live groups, not with
-  the records of a hot group or with the stream.
+  records of one group with gaps of at most a day.  A chain is dropped a day (and
+  the allowed lateness) after the job last met one of its records, so state grows
+  with the number of live groups, not with the records of a hot group or with the
+  stream.  Time is the job's own there, so a record is never too late to be kept.
 * Hourly counts: a streaming aggregation whose full result is committed as a
   new table version after every micro-batch.
 * Latest state: each micro-batch is reduced to its latest row per key and
@@ -50,6 +51,7 @@ _SEEN = T.StructType([
     T.StructField("order_key", T.ArrayType(T.StringType())),
     T.StructField("record_id", T.ArrayType(T.StringType())),
     T.StructField("group_key", T.ArrayType(T.StringType())),
+    T.StructField("met_us", T.ArrayType(T.LongType())),
 ])
 
 
@@ -66,20 +68,21 @@ def _retry_filter(horizon_us: int):
         pdf = pd.concat(list(batches), ignore_index=True)
         pdf["_id"] = pdf["shardId"] + "/" + pdf["sequenceNumber"]
         if state.exists:
-            starts, ends, orders, ids, groups = state.get
+            starts, ends, orders, ids, groups, met = state.get
         else:
-            starts, ends, orders, ids, groups = [], [], [], [], []
+            starts, ends, orders, ids, groups, met = [], [], [], [], [], []
         chains = pd.DataFrame({"_us": pd.Series(starts, dtype="int64"), "_end": pd.Series(ends, dtype="int64"),
                                "_order": pd.Series(orders, dtype=object), "_id": pd.Series(ids, dtype=object),
-                               "_group": pd.Series(groups, dtype=object), "_new": False})
+                               "_group": pd.Series(groups, dtype=object), "_met": pd.Series(met, dtype="int64"),
+                               "_new": False})
         # A copy of a chain's first record was kept already; copies of later
         # records fall inside their chain and are dropped below.
         fresh = pdf[~pdf["_id"].isin(set(ids))].drop_duplicates("_id")
         arrival = fresh["_arrival_us"].astype("int64")
         fresh = pd.DataFrame({"_us": arrival, "_end": arrival,
-                              "_order": fresh["sequenceNumber"].str.zfill(128),
+                              "_order": fresh["_order"],
                               "_id": fresh["_id"], "_group": fresh["partitionKey"] + "\x00" + fresh["_digest"],
-                              "_new": True})
+                              "_met": fresh["_met_us"].astype("int64"), "_new": True})
         events = pd.concat([chains, fresh], ignore_index=True).sort_values(["_group", "_us", "_order"],
                                                                           kind="stable", ignore_index=True)
         reach = (events["_end"] + horizon_us).groupby(events["_group"]).cummax()
@@ -89,15 +92,15 @@ def _retry_filter(horizon_us: int):
         chain_no = (~preceded).cumsum()
         merged = events.groupby(chain_no, sort=False).agg(
             _us=("_us", "first"), _end=("_end", "max"), _order=("_order", "first"), _id=("_id", "first"),
-            _group=("_group", "first"))
+            _group=("_group", "first"), _met=("_met", "max"))
         watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000
-        live = merged[merged["_end"] >= watermark_us - horizon_us]
-        expiry_ms = (int(events["_end"].max()) + horizon_us) // 1000 + 1 if len(events) else 0
+        live = merged[merged["_met"] >= watermark_us - horizon_us]
+        expiry_ms = (int(events["_met"].max()) + horizon_us) // 1000 + 1 if len(events) else 0
         if len(live) == 0 or expiry_ms <= state.getCurrentWatermarkMs():
             state.remove()
         else:
             state.update((live["_us"].tolist(), live["_end"].tolist(), live["_order"].tolist(),
-                          live["_id"].tolist(), live["_group"].tolist()))
+                          live["_id"].tolist(), live["_group"].tolist(), live["_met"].tolist()))
             state.setTimeoutTimestamp(expiry_ms)
         out = pdf[pdf["_id"].isin(keep_ids)].drop_duplicates("_id")
         yield out[["shardId", "sequenceNumber", "approximateArrivalTimestamp", "data"]]
@@ -114,17 +117,20 @@ def drop_retries(records: DataFrame, lateness: str = "24 hours", buckets: int |
     eight buckets per shuffle partition.  ``buckets=0`` keeps state per (key,
     payload) group instead: one Python call per group, but a micro-batch then
     reads and writes only the state of the groups it touches, which suits very
-    large micro-batches.  Records later than ``lateness`` behind the newest
-    arrival seen are past the watermark.
+    large micro-batches.  A record may arrive in the stream however late; a retry
+    is still recognised if the job met the earlier record at most a day and
+    ``lateness`` before.
     """
     setting = records.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
     n = 8 * (int(setting) if str(setting).isdigit() else 200) if buckets is None else buckets
     digest = payload_digest()
     bucket = F.pmod(F.xxhash64("partitionKey", digest), F.lit(n)) if n > 0 else F.lit(0).cast("long")
-    keyed = (records.withWatermark("approximateArrivalTimestamp", lateness)
+    keyed = (records.withColumn("_met", F.current_timestamp()).withWatermark("_met", lateness)
              .select(bucket.alias("_bucket"), "partitionKey", digest.alias("_digest"), "shardId",
                      "sequenceNumber", "approximateArrivalTimestamp", "data",
-                     F.unix_micros("approximateArrivalTimestamp").alias("_arrival_us")))
+                     F.unix_micros("approximateArrivalTimestamp").alias("_arrival_us"),
+                     C.numeric_order_key("sequenceNumber").alias("_order"), "_met",
+                     F.unix_micros("_met").alias("_met_us")))
     groups = ["_bucket"] if n > 0 else ["partitionKey", "_digest"]
     return keyed.groupBy(*groups).applyInPandasWithState(
         _retry_filter(HORIZON_US), _KEPT, _SEEN, "append", GroupStateTimeout.EventTimeTimeout)

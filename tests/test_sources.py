@@ -23,7 +23,7 @@ ROWS = [
 def test_csv_round_trip(spark, scratch):
     df = spark.createDataFrame(ROWS, "id bigint, name string, x double")
     (df.coalesce(1).write.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
-     .option("ignoreTrailingWhiteSpace", "false").csv(f"{scratch}/csv"))
+     .option("ignoreTrailingWhiteSpace", "false").option("escape", '"').csv(f"{scratch}/csv"))
     got = csv_scan(spark, f"{scratch}/csv")
     assert got.columns == ["id", "name", "x"]
     assert all(f.dataType.simpleString() == "string" for f in got.schema.fields)

@@ -119,8 +119,6 @@ def brute_force_retries(pdf: pd.DataFrame) -> set:
 
 @pytest.mark.parametrize("buckets", [None, 0], ids=["bucketed", "per_group"])
 def test_retry_filter_matches_brute_force(spark, parts_dir, arrival_order, scratch, buckets):
-    if arrival_order != "in_order":
-        pytest.skip("an append-only filter is exact only when out-of-order records share a micro-batch")
     out = ingest.run_to_table(stateful.dedupe_ingest_posts(stream(spark, parts_dir), buckets=buckets),
                               unique("t_dedupe"),
                               f"{scratch}/table", f"{scratch}/ckpt")
@@ -129,7 +127,11 @@ def test_retry_filter_matches_brute_force(spark, parts_dir, arrival_order, scrat
     expected = brute_force_retries(pins)
     got = {(r[0], r[1]) for r in out.select("shardId", "sequenceNumber").collect()}
     assert out.count() == len(got)
-    assert got == expected
+    if arrival_order == "in_order":
+        assert got == expected
+    else:  # a row that was given out can't be taken back, but nothing unique may be lost
+        content = {(r.shardId, r.sequenceNumber): (r.partitionKey, bytes(r.data)) for r in pins.itertuples()}
+        assert expected <= got and {content[i] for i in got} == set(content.values())
     assert out.columns[:3] == ["shardId", "sequenceNumber", "approximateArrivalTimestamp"]
 
 
