@@ -45,7 +45,8 @@ def piece_bounds(length: int, size: int) -> list[tuple[int, int]]:
 
 def token_pieces(docs: DataFrame, size: int, folder: str, with_ids: bool = False) -> DataFrame:
     """Token pieces of every document: ``doc_id``, ``piece``, ``start``, ``length``,
-    ``ids_crc32`` and, if asked for, ``ids``."""
+    ``ids_crc32`` and, if asked for, ``ids`` (two bytes each, which the 50,257 ids
+    fit)."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,12 +63,12 @@ def token_pieces(docs: DataFrame, size: int, folder: str, with_ids: bool = False
                 out = [doc_ids.take(pa.array(row)), *(pa.array(c, pa.int64()) for c in columns)]
                 names = ["doc_id", "piece", "start", "length", "ids_crc32"]
                 if with_ids:
-                    out.append(pa.array([a.astype(np.int32) for a in arrays], pa.list_(pa.int32())))
+                    out.append(pa.array([a.astype("<u2").tobytes() for a in arrays], pa.binary()))
                     names.append("ids")
                 yield pa.RecordBatch.from_arrays(out, names)
 
     kind = dict(docs.dtypes)["doc_id"]
-    schema = f"doc_id {kind}, piece long, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    schema = f"doc_id {kind}, piece long, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
     return (docs.select("doc_id", "text").mapInArrow(cut, schema)
             .withColumn("piece", F.col("piece").cast("int")))
 
@@ -151,10 +152,19 @@ def pack(docs: DataFrame, size: int = 1024, folder: str | None = None, with_ids:
 def packed_sequences(docs: DataFrame, size: int = 1024, folder: str | None = None) -> DataFrame:
     """The training sequences themselves: ``sequence_id``, ``tokens`` and
     ``documents`` (the ``doc_id`` and ``start`` of each piece, in order)."""
+
+    def joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = [np.frombuffer(b"".join(parts), "<u2").astype(np.int32) for parts in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.list_(pa.int32())), batch.column(2)],
+                                             ["sequence_id", "tokens", "documents"])
+
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "ids")))
-    return (pack(docs, size, folder, with_ids=True).groupBy("sequence_id").agg(parts.alias("parts"))
-            .select("sequence_id", F.flatten("parts.ids").alias("tokens"),
-                    F.transform("parts", lambda p: F.struct(p["doc_id"], p["start"])).alias("documents")))
+    documents = F.transform("parts", lambda p: F.struct(p["doc_id"].alias("doc_id"), p["start"].alias("start")))
+    grouped = (pack(docs, size, folder, with_ids=True).groupBy("sequence_id").agg(parts.alias("parts"))
+               .select("sequence_id", F.col("parts.ids").alias("ids"), documents.alias("documents")))
+    kind = dict(docs.dtypes)["doc_id"]
+    return grouped.mapInArrow(joined, f"sequence_id long, tokens array<int>, documents array<struct<doc_id:{kind},start:long>>")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
