@@ -137,13 +137,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, distance: int
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: that with the
     smallest id.  A row that repeats stays once; different texts under one id stay
-    together, if one of them stands for its group; rows without an id stay."""
-    groups = near_duplicate_groups(docs, shingle_words, distance)
-    ids = (groups.where("doc_id IS NOT NULL").groupBy("doc_id")
-           .agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count(F.lit(1)).alias("rows"))
-           .where("NOT stays OR rows > 1").checkpoint())
-    single = docs.join(ids.select("doc_id"), "doc_id", "left_anti")
-    repeated = docs.join(ids.where("stays").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    together, if one of them stands for its group.  A row without an id stays only
+    where its group has no row with one."""
+    # Stands in for a missing id: from 2^62 on, so that it comes after the real ones.
+    own = F.xxhash64("text").bitwiseAND((1 << 62) - 1) + F.lit(1 << 62)
+    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), own))
+    groups = near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle_words, distance)
+    keys = (groups.groupBy(F.col("doc_id").alias("_key"))
+            .agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count(F.lit(1)).alias("rows"))
+            .where("NOT stays OR rows > 1").checkpoint())
+    single = keyed.join(keys.select("_key"), "_key", "left_anti")
+    repeated = keyed.join(keys.where("stays").select("_key"), "_key", "left_semi").dropDuplicates(["_key", "text"])
     return single.unionByName(repeated).select(docs.columns)
 
 

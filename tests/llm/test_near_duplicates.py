@@ -84,5 +84,7 @@ def test_odd_rows(spark):
     assert [tuple(r) for r in found] == sorted([(1, 1), (2, 1), (2, 1), (None, 5), (5, 5), (6, 6)], key=str)
     kept = keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert sorted((r["doc_id"] for r in kept.collect()), key=str) == [1, 5, 6, None]
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 5, 6]
+    nameless = docs.unionByName(spark.createDataFrame([(None, "nobody knows this one", 7)] * 3, docs.schema))
+    assert sorted((r["doc_id"] for r in keep_one_of_each_group(nameless).collect()), key=str) == [1, 5, 6, None]
     assert near_duplicate_groups(docs.limit(0)).count() == 0 == keep_one_of_each_group(docs.limit(0)).count()
