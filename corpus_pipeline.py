@@ -36,7 +36,7 @@ def in_target_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token sequences of at most 1024, with the documents that they hold."""
+    """Token sequences of at most 1024, with the documents that they hold, in the mixed order."""
     return packing.packed_sequences(docs, size=1024)
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -43,32 +44,25 @@ def piece_bounds(length: int, size: int) -> list[tuple[int, int]]:
     return [(0, first)] + [(at, size) for at in range(first, length, size)]
 
 
-def token_pieces(docs: DataFrame, size: int, folder: str, with_ids: bool = False) -> DataFrame:
-    """Token pieces of every document: ``doc_id``, ``piece``, ``start``, ``length``,
-    ``ids_crc32`` and, if asked for, ``ids`` (two bytes each, which the 50,257 ids
-    fit)."""
+def token_pieces(docs: DataFrame, size: int, folder: str) -> DataFrame:
+    """Token pieces of every document: ``doc_id``, ``piece``, ``start``, ``length`` and
+    ``ids_crc32``."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids, texts = batch.column(0), batch.column(1)
             for at in range(0, batch.num_rows, 500):
-                found, arrays = [], []
+                found = []
                 for i, text in zip(range(at, batch.num_rows), texts.slice(at, 500)):
                     ids = token_ids(text.as_py(), folder)
                     for piece, (start, length) in enumerate(piece_bounds(len(ids), size)):
-                        part = ids[start:start + length]
-                        found.append((i, piece, start, length, zlib.crc32(part.tobytes())))
-                        arrays.append(part)
+                        found.append((i, piece, start, length, zlib.crc32(ids[start:start + length].tobytes())))
                 row, *columns = zip(*found)
                 out = [doc_ids.take(pa.array(row)), *(pa.array(c, pa.int64()) for c in columns)]
-                names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-                if with_ids:
-                    out.append(pa.array([a.astype("<u2").tobytes() for a in arrays], pa.binary()))
-                    names.append("ids")
-                yield pa.RecordBatch.from_arrays(out, names)
+                yield pa.RecordBatch.from_arrays(out, ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     kind = dict(docs.dtypes)["doc_id"]
-    schema = f"doc_id {kind}, piece long, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
+    schema = f"doc_id {kind}, piece long, start long, length long, ids_crc32 long"
     return (docs.select("doc_id", "text").mapInArrow(cut, schema)
             .withColumn("piece", F.col("piece").cast("int")))
 
@@ -121,7 +115,7 @@ def best_two_fit(counts: dict[int, int], size: int) -> list[tuple[tuple[int, ...
         bins.append((tuple(inside), int(times)))
 
 
-def pack(docs: DataFrame, size: int = 1024, folder: str | None = None, with_ids: bool = False) -> DataFrame:
+def pack(docs: DataFrame, size: int = 1024, folder: str | None = None) -> DataFrame:
     """Every document's token pieces with their place in a sequence: adds
     ``sequence_id`` and ``offset`` to the columns of ``token_pieces``.
 
@@ -132,7 +126,7 @@ def pack(docs: DataFrame, size: int = 1024, folder: str | None = None, with_ids:
     they come; an empty table gives an empty result.  ``folder`` holds the
     tokenizer's files; by default TOKENIZER_DIR names it."""
     spark = docs.sparkSession
-    pieces = token_pieces(docs, size, folder or os.environ["TOKENIZER_DIR"], with_ids).checkpoint()
+    pieces = token_pieces(docs, size, folder or os.environ["TOKENIZER_DIR"]).checkpoint()
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     taken, first_sequence, slots = Counter(), 0, []
     for lengths, times in best_two_fit(counts, size):
@@ -149,22 +143,58 @@ def pack(docs: DataFrame, size: int = 1024, folder: str | None = None, with_ids:
     return placed.select(*pieces.columns, F.expr("sequence + nth - first").alias("sequence_id"), "offset")
 
 
-def packed_sequences(docs: DataFrame, size: int = 1024, folder: str | None = None) -> DataFrame:
+def _fill(pieces: list[tuple], size: int) -> Iterator[list[tuple]]:
+    """Sequences of pieces (document, start, ids), in the order of their first pieces."""
+    waiting = defaultdict(deque)
+    for nth, (_, _, ids) in enumerate(pieces):
+        waiting[len(ids)].append(nth)
+    bins = best_two_fit({length: len(found) for length, found in waiting.items()}, size)
+    filled = [[waiting[length].popleft() for length in lengths] for lengths, times in bins for _ in range(times)]
+    return ([pieces[nth] for nth in sequence] for sequence in sorted(filled))
+
+
+def packed_sequences(docs: DataFrame, size: int = 1024, folder: str | None = None,
+                     window_tokens: int = 1 << 24) -> DataFrame:
     """The training sequences themselves: ``sequence_id``, ``tokens`` and
-    ``documents`` (the ``doc_id`` and ``start`` of each piece, in order)."""
+    ``documents`` (the ``doc_id`` and ``start`` of each piece, in order).
 
-    def joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens = [np.frombuffer(b"".join(parts), "<u2").astype(np.int32) for parts in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.list_(pa.int32())), batch.column(2)],
-                                             ["sequence_id", "tokens", "documents"])
-
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "ids")))
-    documents = F.transform("parts", lambda p: F.struct(p["doc_id"].alias("doc_id"), p["start"].alias("start")))
-    grouped = (pack(docs, size, folder, with_ids=True).groupBy("sequence_id").agg(parts.alias("parts"))
-               .select("sequence_id", F.col("parts.ids").alias("ids"), documents.alias("documents")))
+    Documents share sequences with those stored near them: a task packs its rows in
+    windows of about ``window_tokens`` tokens.  So an order that mixes sources stays in
+    effect, memory is bounded and no text is shuffled; each window may leave its last
+    sequences part empty.  Odd rows are treated as by ``pack``."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
     kind = dict(docs.dtypes)["doc_id"]
-    return grouped.mapInArrow(joined, f"sequence_id long, tokens array<int>, documents array<struct<doc_id:{kind},start:long>>")
+
+    def batch(sequences: list[list[tuple]], doc_type: pa.DataType) -> pa.RecordBatch:
+        tokens = [np.concatenate([ids for _, _, ids in s]).astype(np.int32) for s in sequences]
+        members = [[{"doc_id": doc_id, "start": start} for doc_id, start, _ in s] for s in sequences]
+        member = pa.struct([("doc_id", doc_type), ("start", pa.int64())])
+        return pa.RecordBatch.from_arrays([pa.array(tokens, pa.list_(pa.int32())), pa.array(members, pa.list_(member))],
+                                          ["tokens", "documents"])
+
+    def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[tuple], pa.DataType]]:
+        pieces, held, doc_type = [], 0, pa.null()
+        for rows in batches:
+            doc_type = rows.column(0).type
+            for doc_id, text in zip(rows.column(0), rows.column(1)):
+                ids, doc_id = token_ids(text.as_py(), folder), doc_id.as_py()
+                pieces += [(doc_id, start, ids[start:start + n]) for start, n in piece_bounds(len(ids), size)]
+                held += len(ids)
+                if held >= window_tokens:
+                    yield pieces, doc_type
+                    pieces, held = [], 0
+        if pieces:
+            yield pieces, doc_type
+
+    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces, doc_type in windows(batches):
+            sequences = _fill(pieces, size)
+            while some := list(islice(sequences, 500)):
+                yield batch(some, doc_type)
+
+    return (docs.select("doc_id", "text")
+            .mapInArrow(packed, f"tokens array<int>, documents array<struct<doc_id:{kind},start:long>>")
+            .select(F.monotonically_increasing_id().alias("sequence_id"), "tokens", "documents"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from feedlake.llm.packing import best_two_fit, pack, packed_sequences, piece_bounds, token_ids
 from tests.conftest import tables_dir
@@ -72,12 +73,35 @@ def test_documents_in_sequences(spark, tokenizer):
             at += length
         assert at <= 1024
     assert len(places) <= 1.02 * sum(lengths.values()) / 1024 + 1
-    for r in packed_sequences(docs, 1024).limit(50).collect():
-        assert len(r["tokens"]) <= 1024
-        first = r["documents"][0]
-        start = first["start"]
-        assert r["tokens"][:20] == (ids[first["doc_id"]][start:start + 20] + r["tokens"])[:20][:len(r["tokens"])] \
-            or len(ids[first["doc_id"]]) - start < 20
+
+
+def test_packed_sequences_hold_every_token_once(spark, tokenizer):
+    docs = spark.read.parquet(f"{tables_dir('sf0.001')}/documents.parquet").repartition(3)
+    ids = {r["doc_id"]: tokenizer.encode(r["text"] or "", add_special_tokens=False).ids + [2] for r in docs.collect()}
+    whole = sum(map(len, ids.values()))
+    for window in (1 << 24, 20_000):
+        rows = packed_sequences(docs, 1024, window_tokens=window).collect()
+        assert len({r["sequence_id"] for r in rows}) == len(rows) <= 1.02 * whole / 1024 + 3 + 3 * whole / window
+        starts, found = defaultdict(list), defaultdict(dict)
+        for d, x in ids.items():
+            starts[d] = [start for start, _ in piece_bounds(len(x), 1024)] + [len(x)]
+        for r in rows:
+            at = 0
+            for doc_id, start in r["documents"]:
+                length = starts[doc_id][starts[doc_id].index(start) + 1] - start
+                assert start not in found[doc_id]
+                found[doc_id][start] = r["tokens"][at:at + length]
+                at += length
+            assert at == len(r["tokens"]) <= 1024
+        assert {d: sum((parts[s] for s in sorted(parts)), []) for d, parts in found.items()} == ids
+
+
+def test_packed_sequences_keep_the_order_of_documents(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("word " * 200).alias("text")).coalesce(1)
+    rows = packed_sequences(docs, 1024).orderBy("sequence_id").collect()
+    first = [r["documents"][0]["doc_id"] for r in rows]
+    assert first == sorted(first)
+    assert all(max(m["doc_id"] for m in r["documents"]) - first[i] < 6 for i, r in enumerate(rows))
 
 
 def test_odd_rows(spark):
@@ -87,3 +111,6 @@ def test_odd_rows(spark):
     assert sorted((r["doc_id"], r["length"]) for r in found if r["doc_id"] == 1) == [(1, 1), (1, 1)]
     assert len({(r["sequence_id"], r["offset"]) for r in found}) == len(found)
     assert pack(docs.limit(0), 64).count() == 0
+    sequences = packed_sequences(docs, 64).collect()
+    assert Counter(m["doc_id"] for r in sequences for m in r["documents"]) == Counter(r["doc_id"] for r in found)
+    assert packed_sequences(docs.limit(0), 64).count() == 0
