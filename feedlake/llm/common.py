@@ -26,6 +26,22 @@ def small_side(df: DataFrame, most_rows: int = 200_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= most_rows else df
 
 
+def first_by_hash(rows: DataFrame, group: str, counts: dict, most: int) -> DataFrame:
+    """The ``most`` rows with the smallest ``h``, a 64-bit hash, of each group in
+    ``counts`` (its rows by group; a bounded number of groups).
+
+    Hashes spread evenly, so those wanted lie in a part of the range that the count
+    tells.  Only rows of twice that part are sorted, however large a group is."""
+    if not counts:
+        return rows.limit(0)
+    low, whole = -(1 << 63), (1 << 64) - 1
+    upto = {g: low + min(whole, whole * 2 * most // n) for g, n in counts.items()}
+    bounds = F.create_map(*[F.lit(x) for pair in upto.items() for x in pair])
+    order = Window.partitionBy(group).orderBy("h")
+    return (rows.where(F.col("h") <= F.try_element_at(bounds, F.col(group)))
+            .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= most).drop("_n"))
+
+
 def number_rows(df: DataFrame, group: str, order: list[str], out: str) -> DataFrame:
     """Add ``out``: numbers without gaps, from 0, for the rows of each group.
 

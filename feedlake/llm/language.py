@@ -7,10 +7,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.common import is_held_out
+from feedlake.llm.common import first_by_hash, is_held_out
 from feedlake.sources.tables import read_table
 
 BUCKETS = 1 << 16
@@ -141,11 +141,10 @@ def train(docs: DataFrame, most_per_language: int = 1500, most_languages: int =
     text among those of up to ``most_chars`` characters."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~is_held_out(F.col("doc_id")))
     short = known.where(F.length("text") <= most_chars).select("lang", "text", F.xxhash64("doc_id", "text").alias("h"))
-    often = [r["lang"] for r in short.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-             .limit(most_languages).collect()]
-    narrow = short.where(F.col("lang").isin(often)).select("lang", "h")
-    picked = (narrow.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("h")))
-              .where(F.col("n") <= most_per_language).groupBy("lang").agg(F.max("h").alias("last")))
+    often = {r["lang"]: r["count"] for r in short.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+             .limit(most_languages).collect()}
+    picked = (first_by_hash(short.select("lang", "h"), "lang", often, most_per_language)
+              .groupBy("lang").agg(F.max("h").alias("last")))
     last = {r["lang"]: r["last"] for r in picked.collect()}
     wanted = F.lit(False)
     for lang, h in last.items():

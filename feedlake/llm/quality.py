@@ -8,10 +8,10 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.common import is_held_out
+from feedlake.llm.common import first_by_hash, is_held_out
 from feedlake.sources.tables import read_table
 
 #: Kinds of bytes that a line's features count; bytes above 127 count as letters.
@@ -179,9 +179,9 @@ def train(docs: DataFrame, labels: DataFrame, most_per_label: int = 3000, most_c
              .groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("_other"))
              .where("quality = _other").drop("_other"))
     short = docs.where(F.length("text") <= most_chars).select("doc_id", "text")
-    order = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
-    there = known.join(short.select("doc_id"), "doc_id", "left_semi")
-    picked = there.withColumn("n", F.row_number().over(order)).where(F.col("n") <= most_per_label).drop("n")
+    there = known.join(short.select("doc_id"), "doc_id", "left_semi").withColumn("h", F.xxhash64("doc_id")).checkpoint()
+    counts = {r["quality"]: r["count"] for r in there.groupBy("quality").count().collect()}
+    picked = first_by_hash(there, "quality", counts, most_per_label)
     rows = (short.join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id")
             .select("text", "quality").toPandas())
     return fit(rows["text"].tolist(), rows["quality"].to_numpy())

@@ -3,10 +3,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlake.llm import language, quality
-from feedlake.llm.common import is_held_out
+from feedlake.llm.common import first_by_hash, is_held_out
 from tests.conftest import tables_dir
 
 
+def test_first_by_hash_takes_the_smallest_of_each_group(spark):
+    rows = spark.range(20000).select((F.col("id") % 3).alias("g"), F.xxhash64("id").alias("h"))
+    groups = {g: sorted(r["h"] for r in rows.where(F.col("g") == g).collect()) for g in range(3)}
+    found = first_by_hash(rows, "g", {g: len(h) for g, h in groups.items()}, 100).collect()
+    assert sorted(map(tuple, found)) == sorted((g, h) for g, hashes in groups.items() for h in hashes[:100])
+    assert first_by_hash(rows, "g", {}, 100).count() == 0
+
+
 def test_language_of_held_out_documents(spark):
     docs = spark.read.parquet(f"{tables_dir('sf0.01')}/documents.parquet")
     found = language.identify(docs, language.train(docs)).where(is_held_out(F.col("doc_id"))).collect()
