@@ -8,6 +8,9 @@ gives NULL instead.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -171,13 +174,47 @@ def _complete_json(text: Column | str, kind: T.DataType) -> Column:
     read = F.from_json(F.concat(F.lit('{"value":'), _col(text), F.lit(',"feedlake_complete":true}')), whole, options)
     # Through an array, so that the text is parsed once for both fields.
     complete = F.filter(F.array(read), lambda r: r["feedlake_complete"])
-    return F.get(F.transform(complete, lambda r: r["value"]), F.lit(0))
+    return F.get(F.transform(complete, lambda r: _well_typed(r["value"], kind, _col(text))), F.lit(0))
+
+
+def _text_fields(read: Column, kind: T.DataType) -> list[Column]:
+    if isinstance(kind, T.StringType):
+        return [read]
+    if isinstance(kind, T.StructType):
+        return [c for f in kind.fields for c in _text_fields(read.getField(f.name), f.dataType)]
+    return []
+
+
+def _well_typed(read: Column, kind: T.DataType, text: Column) -> Column:
+    """``read`` with NULL for text fields that hold another kind of value in ``text``.
+
+    Spark's parser turns any value into text.  Only messages with a field that looks
+    like a boolean, an array or an object are looked at again."""
+    looks = [t.isin("true", "false") | t.startswith("[") | t.startswith("{") for t in _text_fields(read, kind)]
+    if not looks:
+        return read
+    return F.when(reduce(or_, looks), _only_texts(read, kind, F.try_parse_json(text))).otherwise(read)
+
+
+def _only_texts(read: Column, kind: T.StructType, raw: Column, path: str = "$") -> Column:
+    """The struct ``read`` with NULL for text fields that are a boolean, an array or
+    an object in ``raw``, the same JSON as a variant."""
+    fields = []
+    for f in kind.fields:
+        value, at = read.getField(f.name), f"{path}.{f.name}"
+        if isinstance(f.dataType, T.StructType):
+            value = _only_texts(value, f.dataType, raw, at)
+        elif isinstance(f.dataType, T.StringType):
+            found = F.schema_of_variant(F.try_variant_get(raw, at, "variant"))
+            value = F.when(~F.coalesce(F.rlike(found, F.lit("^(BOOLEAN|ARRAY|OBJECT)")), F.lit(False)), value)
+        fields.append(value.alias(f.name))
+    return F.when(read.isNotNull(), F.struct(*fields))
 
 
 def parse_json(text: Column | str, schema: T.StructType) -> Column:
-    """Permissive JSON parse: missing, null or wrongly typed fields give NULL,
-    extra fields are ignored, text that is not one complete object gives NULL in
-    every field."""
+    """Permissive JSON parse: missing, null or wrongly typed fields give NULL (a
+    number in a text field becomes its text), extra fields are ignored, text that is
+    not one complete object gives NULL in every field."""
     nothing = F.from_json(F.lit("{}"), schema)
     return F.coalesce(_complete_json(text, schema), F.when(F.trim(_col(text)) != "", nothing))
 

@@ -12,6 +12,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def key_at_rank(df: DataFrame, key: str, rank: int, ranges: int = 10_000) -> int | None:
+    """The integer key at a 0-based rank in ascending order (NULL keys aside), or
+    None beyond the ends.
+
+    Keys are counted in at most ``ranges`` equal ranges, then again within the one
+    that holds the rank, until it is a single key.  Each pass reads the key column
+    alone and sorts no rows."""
+    low, high, keys = df.agg(F.min(key), F.max(key), F.count(key)).first()
+    if not 0 <= rank < keys:
+        return None
+    while low < high:
+        width = (high - low) // ranges + 1
+        place = F.expr(f"(CAST(`{key}` AS DECIMAL(20, 0)) - ({low})) DIV {width}")
+        counts = (df.where(F.col(key).between(low, high)).groupBy(place.alias("place")).count()
+                  .orderBy("place").collect())
+        for place, count in counts:
+            if rank < count:
+                break
+            rank -= count
+        low, high = low + place * width, min(high, low + (place + 1) * width - 1)
+    return low
+
+
 def key_positions(df: DataFrame, key: str, out: str = "position") -> DataFrame:
     """(key, position) for every row of ``df``: the row's 0-based rank in
     ascending ``key`` order.  Equal keys get distinct consecutive positions."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import schemas
-from feedlake.operators.ranking import key_positions
+from feedlake.operators.ranking import key_at_rank, key_positions
 from feedlake.sources import envelopes
 
 # Source table of each feed and its key column.
@@ -68,11 +68,14 @@ def write_feed_messages(messages: DataFrame, root: str) -> None:
 
 
 def offset_row_lookup(post: DataFrame, offset: int, count: int = 1, key: str = "index") -> DataFrame:
-    """Rows at positions offset .. offset+count-1 in ascending key order."""
-    wanted = (key_positions(post, key)
-              .where(F.col("position").between(offset, offset + count - 1))
-              .select(key))
-    return post.join(wanted, key, "left_semi").orderBy(key)
+    """Rows at positions offset .. offset+count-1 in ascending key order; rows
+    without a key have no position.  Rows that share a key come together."""
+    last = post.where(F.col(key).isNotNull()).count() - 1
+    if count < 1 or not 0 <= offset <= last:
+        return post.limit(0)
+    first_key = key_at_rank(post, key, offset)
+    last_key = first_key if count == 1 else key_at_rank(post, key, min(offset + count - 1, last))
+    return post.where(F.col(key).between(first_key, last_key)).orderBy(key)
 
 
 def topic_envelope_encode(sources: dict[str, DataFrame]) -> DataFrame:

@@ -83,6 +83,17 @@ def test_permissive_json(session):
     assert (got[4]["index"], got[4]["title"]) == (1, None)
 
 
+def test_text_fields_take_text_and_numbers_only(session):
+    inner = T.StructType([T.StructField("title", T.StringType()), T.StructField("n", T.LongType())])
+    schema = T.StructType([*inner.fields, T.StructField("value", inner)])
+    cells = ['true', '{"a": 1}', '[1, 2]', '"true"', '"{x"', '"[y]"', '5', 'null']
+    values = [f'{{"title": {c}, "n": 1, "value": {{"title": {c}, "n": 2}}}}' for c in cells]
+    got = [r[0] for r in one_col(session, values).select(C.parse_json("v", schema)).collect()]
+    expected = [None, None, None, "true", "{x", "[y]", "5", None]
+    assert [(r["title"], r["value"]["title"]) for r in got] == [(e, e) for e in expected]
+    assert {(r["n"], r["value"]["n"]) for r in got} == {(1, 2)}
+
+
 def test_json_object_check(session):
     values = ['{"a": 1}', "{}", "[1]", '"x"', "{bad", "", None]
     got = [r[0] for r in one_col(session, values).select(C.is_json_object("v")).collect()]

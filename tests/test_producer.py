@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlake import schemas
+from feedlake.operators.ranking import key_at_rank
 from feedlake.plans import producer, proxy
 from feedlake.sources.files import json_topic_scan
 from feedlake.sources.tables import read_table
@@ -128,15 +129,19 @@ def test_offset_lookup(spark):
         assert got == ordered[k:k + n]
 
 
+def test_key_at_rank(spark):
+    keys = [-5, 0, 0, 3, 3, 3, 10**12, 2**62]       # far apart, with repeats
+    table = spark.createDataFrame([(k,) for k in [*keys, None]], "key long")
+    assert [key_at_rank(table, "key", n) for n in (-1, 0, 2, 5, 7, 8)] == [None, -5, 0, 3, 2**62, None]
+
+
 def typed(value, field):
     if field.dataType.simpleString() == "bigint":
         return value if isinstance(value, int) and not isinstance(value, bool) and -2**63 <= value < 2**63 else None
     if value is None or isinstance(value, str):
         return value
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    if isinstance(value, (dict, list)):
-        return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    if isinstance(value, (bool, dict, list)):
+        return None
     return json.dumps(value)
 
 
