@@ -163,7 +163,7 @@ def is_json_object(text: Column | str) -> Column:
     return _complete_json(text, T.MapType(T.StringType(), T.StringType())).isNotNull()
 
 
-def _complete_json(text: Column | str, kind: T.DataType) -> Column:
+def _complete_json(text: Column | str, kind: T.DataType, any_text: bool = False) -> Column:
     """One complete JSON value read as ``kind``, else NULL.
 
     Spark's parser stops at the end of the first value, so the text is read as a
@@ -174,7 +174,8 @@ def _complete_json(text: Column | str, kind: T.DataType) -> Column:
     read = F.from_json(F.concat(F.lit('{"value":'), _col(text), F.lit(',"feedlake_complete":true}')), whole, options)
     # Through an array, so that the text is parsed once for both fields.
     complete = F.filter(F.array(read), lambda r: r["feedlake_complete"])
-    return F.get(F.transform(complete, lambda r: _well_typed(r["value"], kind, _col(text))), F.lit(0))
+    typed = (lambda r: r["value"]) if any_text else (lambda r: _well_typed(r["value"], kind, _col(text)))
+    return F.get(F.transform(complete, typed), F.lit(0))
 
 
 def _text_fields(read: Column, kind: T.DataType) -> list[Column]:
@@ -211,12 +212,13 @@ def _only_texts(read: Column, kind: T.StructType, raw: Column, path: str = "$")
     return F.when(read.isNotNull(), F.struct(*fields))
 
 
-def parse_json(text: Column | str, schema: T.StructType) -> Column:
+def parse_json(text: Column | str, schema: T.StructType, any_text: bool = False) -> Column:
     """Permissive JSON parse: missing, null or wrongly typed fields give NULL (a
     number in a text field becomes its text), extra fields are ignored, text that is
-    not one complete object gives NULL in every field."""
+    not one complete object gives NULL in every field.  With ``any_text``, text fields
+    take any value as its JSON text."""
     nothing = F.from_json(F.lit("{}"), schema)
-    return F.coalesce(_complete_json(text, schema), F.when(F.trim(_col(text)) != "", nothing))
+    return F.coalesce(_complete_json(text, schema, any_text), F.when(F.trim(_col(text)) != "", nothing))
 
 
 def json_long_field(text: Column | str, field: str) -> Column:
