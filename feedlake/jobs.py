@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import schemas
-from feedlake.plans import batch, incremental, posts, producer, proxy, quality, report, streams
+from feedlake.plans import (batch, incremental, posts, producer, proxy, quality, report, resync, serving,
+                            streams)
 from feedlake.sources import archive, keyed
 from feedlake.streaming import ingest, source, stateful
 from feedlake.sources.tables import job_location, latest_version, read_table, read_version, table_path, write_table
@@ -187,6 +188,11 @@ def tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts.tag_counts(_merged(spark, tables_dir, ["tag_list"]))
 
 
+def related_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each tag, the ten tags that most often appear on the same posts."""
+    return posts.related_tags(_merged(spark, tables_dir, ["tag_list"]))
+
+
 def top_posters_by_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hundred posters with the most posts in the merged post table."""
     return posts.top_posters_by_posts(_merged(spark, tables_dir, ["poster_name"]))
@@ -232,6 +238,19 @@ def posts_before_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts.posts_before_join(_enriched(spark, tables_dir))
 
 
+def signup_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each sign-up year's people who post in that and each later year."""
+    return posts.signup_cohort_retention(_enriched(spark, tables_dir))
+
+
+def serving_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(Re)write the serving table: the current wide row of each post from the archive
+    and the streams together."""
+    path = job_location(spark, "serving_posts", tables_dir)
+    write_table(serving.serving_posts(_archive(spark, tables_dir), _records(spark, tables_dir)), path)
+    return spark.read.parquet(path)
+
+
 def distinct_users_joined_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct people (name and sign-up time) per UTC sign-up year."""
     return posts.distinct_users_joined_by_year(*_feeds(spark, tables_dir, "user", user=["user_name", "date_joined"]))
@@ -366,6 +385,21 @@ def stream_put_records_encode(spark: SparkSession, tables_dir: str) -> DataFrame
     return producer.stream_put_records_encode(_sources(spark, tables_dir))
 
 
+def stream_request_encode(spark: SparkSession, tables_dir: str, partition_key: str = "test") -> DataFrame:
+    """Every source row as a stream request with the row inline."""
+    return producer.stream_request_encode(_sources(spark, tables_dir), partition_key)
+
+
+def source_resync_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write, as JSON lines per topic, a message for every source row that the archive
+    lacks or last received with other values, and return them."""
+    path = job_location(spark, "source_resync_messages", tables_dir)
+    messages = resync.source_resync_messages(_sources(spark, tables_dir), _archive(spark, tables_dir))
+    producer.write_feed_messages(messages, path)
+    return spark.read.schema("ind bigint, reason string, value string, topic string").json(path) \
+        .select("topic", "ind", "reason", "value")
+
+
 def stream_put_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Put requests grouped into multi-record requests per stream."""
     return producer.stream_put_batches(_sources(spark, tables_dir))
@@ -426,6 +460,17 @@ def stream_ingest_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest(spark, tables_dir, "user", "stream_ingest_profiles")
 
 
+def stream_ingest_all_feeds(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Stream all three feeds into their cleaned tables and unusable records into the
+    quarantine table; returns the rows of all four."""
+    loc = job_location(spark, "stream_ingest_all_feeds", tables_dir, fmt)
+    queries = ingest.ingest_all_feeds(_record_stream(spark, tables_dir), _table_name("stream_ingest_all_feeds", loc),
+                                      loc, fmt)
+    for query in queries.values():
+        query.awaitTermination()
+    return ingest.all_feed_rows(spark, loc, fmt)
+
+
 def stream_replay_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the cleaned post table from the start of its stream into a new
     table with a new checkpoint."""

@@ -1,4 +1,4 @@
-"""The daily batch job: a full recompute from the topic archive.
+"""The daily batch job: a full recompute from the topic archive or its folders.
 
 The three feeds are cleaned once and written as Parquet, so each report reads
 only the columns it needs; then the nine report tables are (re)written.
@@ -10,13 +10,14 @@ do not leave the cluster idle while another waits.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake import schemas
 from feedlake.plans.report import REPORTS
-from feedlake.sources.archive import clean_feed
+from feedlake.sources.archive import clean_feed, clean_topic_folder
 
 
 def _write_all(jobs: dict[str, DataFrame], root: str, parallel: int) -> None:
@@ -27,14 +28,37 @@ def _write_all(jobs: dict[str, DataFrame], root: str, parallel: int) -> None:
         list(pool.map(write, jobs.items()))
 
 
-def batch_report(spark: SparkSession, archive: DataFrame, out_root: str, parallel: int = 4) -> DataFrame:
-    """Clean the archive into ``out_root/clean/<feed>``, write every report to
-    ``out_root/reports/<name>`` and return (report, rows) per report."""
-    feeds = ("pin", "geo", "user")
-    _write_all({f: clean_feed(archive, f) for f in feeds}, f"{out_root}/clean", parallel)
+def write_reports(spark: SparkSession, feeds: dict[str, DataFrame], out_root: str,
+                  parallel: int = 4) -> dict[str, DataFrame]:
+    """Store the cleaned ``feeds`` in ``out_root/clean/<feed>`` and every report on them in
+    ``out_root/reports/<name>``; gives the stored reports by name."""
+    _write_all(feeds, f"{out_root}/clean", parallel)
     cleaned = {f: spark.read.parquet(f"{out_root}/clean/{f}") for f in feeds}
     reports = {name: fn(*[cleaned[n] for n in needs]) for name, (fn, needs) in REPORTS.items()}
     _write_all(reports, f"{out_root}/reports", parallel)
-    counts = [spark.read.parquet(f"{out_root}/reports/{name}").agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(name).alias("report"), "rows") for name in REPORTS]
+    return {name: spark.read.parquet(f"{out_root}/reports/{name}") for name in REPORTS}
+
+
+def batch_report(spark: SparkSession, archive: DataFrame, out_root: str, parallel: int = 4) -> DataFrame:
+    """Clean the archive, write every report and return (report, rows) per report."""
+    tables = write_reports(spark, {f: clean_feed(archive, f) for f in schemas.RAW}, out_root, parallel)
+    counts = [table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
+              for name, table in tables.items()]
     return reduce(DataFrame.unionByName, counts)
+
+
+AMOUNTS = ["category_count", "follower_count", "number_users_joined"]
+
+
+def topic_folder_reports(spark: SparkSession, topics_root: str, out_root: str, parallel: int = 4) -> DataFrame:
+    """The daily job over JSON topic folders: clean every partition of the three topics,
+    write every report and return all their rows in one list.
+
+    ``amount`` is the report's count or follower figure; columns that a report lacks
+    are NULL."""
+    feeds = {f: clean_topic_folder(spark, topics_root, schemas.TOPICS[f], f) for f in schemas.RAW}
+    lists = [table.select(F.lit(name).alias("report"), *[F.col(c).cast("long").alias("amount") if c in AMOUNTS else c
+                                                         for c in table.columns])
+             for name, table in write_reports(spark, feeds, out_root, parallel).items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), lists).select(
+        "report", "country", "category", "poster_name", "age_group", "post_year", "amount", "median_follower_count")

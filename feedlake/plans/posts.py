@@ -15,6 +15,7 @@ from feedlake import schemas
 from feedlake.functions import columns as C
 from feedlake.operators.aggregates import weighted_lower_percentiles
 from feedlake.operators.keyed import latest_per_key
+from feedlake.operators.windows import top_k_per_group
 from feedlake.sources import keyed
 
 # Order that decides which delivery of a key is the latest.
@@ -80,6 +81,27 @@ def tag_counts(merged: DataFrame) -> DataFrame:
             .orderBy(F.col("posts").desc(), "tag"))
 
 
+def related_tags(merged: DataFrame, k: int = 10) -> DataFrame:
+    """For each tag, the ``k`` tags that share most posts with it (ties: smaller tag
+    first), ranked from 1.
+
+    Tags are split as in :func:`tag_counts`.  Each pair of a post's tags is counted
+    once, in sorted order, and read in both directions only after counting, when a
+    pair is one row however many posts share it.
+    """
+    pieces = F.transform(F.split("tag_list", ",", -1), F.trim)
+    tags = F.array_sort(F.array_distinct(F.filter(pieces, lambda t: t != "")))
+    firsts = merged.select(tags.alias("_tags")).select("_tags", F.posexplode("_tags").alias("_at", "tag"))
+    rest = F.filter("_tags", lambda t, i: i > F.col("_at"))
+    pairs = (firsts.select("tag", F.explode(rest).alias("related_tag"))
+             .groupBy("tag", "related_tag").agg(F.count(F.lit(1)).alias("shared_posts")))
+    ways = F.array(F.struct("tag", "related_tag"),
+                   F.struct(F.col("related_tag").alias("tag"), F.col("tag").alias("related_tag")))
+    both = pairs.select(F.inline(ways), "shared_posts")
+    top = top_k_per_group(both, ["tag"], [F.col("shared_posts").desc(), F.col("related_tag")], k)
+    return top.select("tag", "rank", "related_tag", "shared_posts").orderBy("tag", "rank")
+
+
 def _monthly(enriched: DataFrame, attr: str) -> DataFrame:
     return (enriched.where(F.col("post_time").isNotNull())
             .groupBy(C.utc_month_start("post_time").alias("month_start"), attr)
@@ -254,3 +276,28 @@ def poster_follower_trend(enriched: DataFrame) -> DataFrame:
                  F.min("follower_count").alias("min_followers"),
                  F.max("follower_count").alias("max_followers"))
             .orderBy("poster_name", "month_start"))
+
+
+def signup_cohort_retention(enriched: DataFrame) -> DataFrame:
+    """How many of the people who signed up in a year post in that and each later year.
+
+    A person is a (user_name, date_joined) pair; rows that lack either are left out.
+    A post counts as activity unless it has no time or is older than the sign-up.
+    Posts are first reduced to one row per person and year, with partial aggregation,
+    so a prolific person weighs no more than others afterwards.
+    """
+    active = F.col("post_time") >= F.col("date_joined")
+    joined = C.utc_year("date_joined")
+    years = (enriched.where(F.col("user_name").isNotNull() & F.col("date_joined").isNotNull())
+             .groupBy("user_name", "date_joined", joined.alias("join_year"),
+                      F.when(active, C.utc_year("post_time") - joined).alias("years_since_join"))
+             .agg(F.count(F.lit(1)).alias("_posts")))
+    cohorts = (years.select("user_name", "date_joined", "join_year").distinct()
+               .groupBy("join_year").agg(F.count(F.lit(1)).alias("cohort_people")))
+    activity = (years.where(F.col("years_since_join").isNotNull())
+                .groupBy("join_year", "years_since_join")
+                .agg(F.count(F.lit(1)).alias("active_people"), F.sum("_posts").alias("posts")))
+    return (activity.join(cohorts, "join_year")
+            .select("join_year", "years_since_join", "cohort_people", "active_people", "posts",
+                    (F.col("active_people") / F.col("cohort_people")).alias("retention"))
+            .orderBy("join_year", "years_since_join"))

@@ -104,3 +104,26 @@ SELECT poster_name, CAST(date_trunc('month', post_time) AS DATE) AS month_start,
 FROM enriched WHERE poster_name IS NOT NULL AND post_time IS NOT NULL AND follower_count IS NOT NULL
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+RELATED_TAGS = MERGED_CTE + """
+, tags AS (SELECT DISTINCT ind, trim(t, ' ') AS tag FROM merged, unnest(string_split(tag_list, ',')) AS s(t)
+           WHERE tag_list IS NOT NULL AND trim(t, ' ') <> ''),
+pairs AS (SELECT a.tag, b.tag AS related_tag, CAST(count(*) AS BIGINT) AS shared_posts
+          FROM tags a JOIN tags b ON a.ind = b.ind AND a.tag <> b.tag GROUP BY 1, 2),
+ranked AS (SELECT tag, CAST(row_number() OVER (PARTITION BY tag ORDER BY shared_posts DESC, related_tag) AS INTEGER)
+                  AS rank, related_tag, shared_posts FROM pairs)
+SELECT * FROM ranked WHERE rank <= 10 ORDER BY tag, rank
+"""
+
+SIGNUP_COHORT_RETENTION = ENRICHED_CTE + """
+, people AS (SELECT *, year(date_joined) AS join_year FROM enriched
+             WHERE user_name IS NOT NULL AND date_joined IS NOT NULL),
+cohorts AS (SELECT join_year, count(DISTINCT (user_name, date_joined)) AS cohort_people FROM people GROUP BY 1),
+activity AS (SELECT join_year, year(post_time) - join_year AS years_since_join,
+                    count(DISTINCT (user_name, date_joined)) AS active_people, count(*) AS posts
+             FROM people WHERE post_time >= date_joined GROUP BY 1, 2)
+SELECT CAST(join_year AS INTEGER) AS join_year, CAST(years_since_join AS INTEGER) AS years_since_join,
+       CAST(cohort_people AS BIGINT) AS cohort_people, CAST(active_people AS BIGINT) AS active_people,
+       CAST(posts AS BIGINT) AS posts, active_people / cohort_people AS retention
+FROM activity JOIN cohorts USING (join_year) ORDER BY 1, 2
+"""

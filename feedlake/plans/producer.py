@@ -8,6 +8,8 @@ without partitions, so they scale with the table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,6 +102,13 @@ def stream_put_records_encode(sources: dict[str, DataFrame], partition_keys: dic
     return out
 
 
+def stream_request_encode(sources: dict[str, DataFrame], partition_key: str = "test") -> DataFrame:
+    """(stream, ind, body) for every source row: a request with the row inline."""
+    return reduce(DataFrame.unionByName, [
+        envelopes.encode_stream_envelope(t, schemas.STREAMS[f], SOURCE_KEYS[f], partition_key)
+        for f, t in sources.items()])
+
+
 def stream_put_batches(sources: dict[str, DataFrame], max_records: int = 500) -> DataFrame:
     """Multi-record put requests per stream, at most ``max_records`` each."""
     return envelopes.encode_put_batches(stream_put_records_encode(sources), max_records)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedlake import schemas
 from feedlake.operators import cleaning
+from feedlake.sources.files import topic_line_scan
 
 MESSAGE_COLUMNS = ["topic", "topic_partition", "message_offset"]
 
@@ -43,12 +44,9 @@ def raw_feed(archive: DataFrame, feed: str, keep: list[str] | None = None) -> Da
     return cleaning.decode_messages(feed_messages(archive, feed), feed, "value", keep)
 
 
-def clean_topic_folder(spark, root: str, topic: str, feed: str, columns: list[str] | None = None,
+def clean_topic_folder(spark: SparkSession, root: str, topic: str, feed: str, columns: list[str] | None = None,
                        partitions: list[int] | None = None) -> DataFrame:
     """Clean one topic of a JSON-lines archive folder (one message per line,
     ``root/<topic>/partition=<n>/`` or ``root/topic=<topic>/partition=<n>/``)
-    with the same cleaners as the archive table; reports take the result as
-    they take :func:`clean_feed`'s."""
-    from feedlake.sources.files import json_topic_scan
-    raw = json_topic_scan(spark, root, topic, cleaning.raw_fields(feed, columns), partitions)
-    return cleaning.CLEANERS[feed](raw, columns=columns)
+    exactly as :func:`clean_feed` cleans an archived message."""
+    return cleaning.clean_messages(topic_line_scan(spark, root, topic, partitions), feed, "value", columns=columns)

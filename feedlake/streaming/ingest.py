@@ -8,6 +8,8 @@ exactly once, however the stream is cut into micro-batches.
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +46,8 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return rows[0]["data_type"] if rows else None
 
 
-def ensure_table(spark: SparkSession, name: str, schema, path: str) -> None:
-    """Register a Parquet table ``name`` stored at ``path`` (kept if present).
+def ensure_table(spark: SparkSession, name: str, schema, path: str, fmt: str = "parquet") -> None:
+    """Register a table ``name`` of format ``fmt`` stored at ``path`` (kept if present).
 
     A name already bound to another location is refused rather than silently
     appended to.
@@ -56,28 +58,29 @@ def ensure_table(spark: SparkSession, name: str, schema, path: str) -> None:
             raise ValueError(f"table {name} already stores its rows at {where}, not {path}")
         return
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {fmt} LOCATION '{path}'")
 
 
 def append_to_table(df: DataFrame, name: str, path: str, checkpoint: str,
-                    available_now: bool = True, query_name: str | None = None):
-    """Start appending a streaming DataFrame to the table ``name`` at ``path``.
+                    available_now: bool = True, query_name: str | None = None, fmt: str = "parquet"):
+    """Start appending a streaming DataFrame to the table ``name`` at ``path``, stored
+    in any format that Spark can stream to.
 
     With ``available_now`` the query processes everything available and
     stops; otherwise it keeps running with the default trigger.
     """
-    ensure_table(df.sparkSession, name, df.schema, path)
-    writer = (df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    ensure_table(df.sparkSession, name, df.schema, path, fmt)
+    writer = (df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
               .queryName(query_name or name))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.toTable(name)
 
 
-def run_to_table(df: DataFrame, name: str, path: str, checkpoint: str) -> DataFrame:
+def run_to_table(df: DataFrame, name: str, path: str, checkpoint: str, fmt: str = "parquet") -> DataFrame:
     """Append everything available, wait for it, and return the table."""
-    query = append_to_table(df, name, path, checkpoint)
+    query = append_to_table(df, name, path, checkpoint, fmt=fmt)
     query.awaitTermination()
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.format(fmt).load(path)
 
 
 class ReplayRefused(RuntimeError):
@@ -107,40 +110,27 @@ def replay_to_new_table(df: DataFrame, name: str, path: str, checkpoint: str) ->
     return run_to_table(df, name, path, checkpoint)
 
 
-def write_feeds_batch(root: str):
-    """foreachBatch function writing one micro-batch of records into the three
-    cleaned feed tables under ``root/<feed>/batch=<id>`` and its unusable
-    records into ``root/quarantine/batch=<id>``.  Re-running a batch replaces
-    its own folders, so every record lands in each table once."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            outputs = {feed: decode_feed(batch, feed) for feed in schemas.RAW}
-            outputs["quarantine"] = quarantine_records(batch)
-            for name, df in outputs.items():
-                df.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
-        finally:
-            batch.unpersist()
-    return write
-
-
-def ingest_all_feeds(records: DataFrame, root: str, checkpoint: str, available_now: bool = True):
-    """Read the record stream once and append every micro-batch to the three
-    cleaned feed tables and the quarantine table, instead of one stream query
-    per output."""
-    writer = (records.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(write_feeds_batch(root)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+#: Table of each feed; 'quarantine' holds the unusable records of all feeds.
+FEED_TABLES = {"posts": "pin", "locations": "geo", "profiles": "user"}
+
 
+def ingest_all_feeds(records: DataFrame, name: str, root: str, fmt: str = "parquet",
+                     available_now: bool = True) -> dict:
+    """Start one query for each feed's cleaned table and one for the quarantine table,
+    all at once; gives the queries by table.
 
-QUARANTINE_COLUMNS = ["stream", "shardId", "sequenceNumber", "partitionKey", "reason"]
+    Tables are named ``<name>_<table>`` and stored, each with its own checkpoint, below
+    ``root/<table>``, so that one can be replayed or moved without the others."""
+    tables = {table: decode_feed(records, feed) for table, feed in FEED_TABLES.items()}
+    tables["quarantine"] = quarantine_records(records)
+    return {table: append_to_table(df, f"{name}_{table}", f"{root}/{table}/data", f"{root}/{table}/checkpoint",
+                                   available_now, fmt=fmt)
+            for table, df in tables.items()}
 
 
-def read_feed_table(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    """One table written by :func:`ingest_all_feeds`: a feed name or 'quarantine'."""
-    columns = QUARANTINE_COLUMNS if feed == "quarantine" else schemas.CLEAN_COLUMNS[feed]
-    if not path_exists(spark, f"{root}/{feed}"):
-        empty = ", ".join(f"{c} string" for c in QUARANTINE_COLUMNS)
-        return spark.createDataFrame([], empty if feed == "quarantine" else schemas.CLEAN[feed])
-    return spark.read.parquet(f"{root}/{feed}").select(*columns)
+def all_feed_rows(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """The rows of all tables of :func:`ingest_all_feeds` in one list, with ``table_name``;
+    columns that a table lacks are NULL."""
+    lists = [spark.read.format(fmt).load(f"{root}/{table}/data").select(F.lit(table).alias("table_name"), "*")
+             for table in [*FEED_TABLES, "quarantine"]]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), lists)

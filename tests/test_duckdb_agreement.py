@@ -30,6 +30,8 @@ CHECKED = {
     "posts_table_merge": posts_sql.POSTS_TABLE_MERGE,
     "enriched_posts": posts_sql.ENRICHED_POSTS,
     "tag_counts": posts_sql.TAG_COUNTS,
+    "related_tags": posts_sql.RELATED_TAGS,
+    "signup_cohort_retention": posts_sql.SIGNUP_COHORT_RETENTION,
     "top_posters_by_posts": posts_sql.TOP_POSTERS_BY_POSTS,
     "monthly_posts_by_category": posts_sql.MONTHLY_POSTS_BY_CATEGORY,
     "monthly_posts_by_country": posts_sql.MONTHLY_POSTS_BY_COUNTRY,

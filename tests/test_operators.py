@@ -93,9 +93,9 @@ def test_flatten_struct(spark):
 def test_stream_envelope_round_trip(spark):
     src = spark.read.parquet(f"{tables_dir('odd')}/location_source.parquet")
     rows = {r.ind: r for r in src.collect()}
-    for r in envelopes.encode_stream_envelope(src, "socialfeed-geo", "ind").collect():
-        request = json.loads(r.request)
-        assert request["StreamName"] == "socialfeed-geo" and request["PartitionKey"] == str(r.ind)
+    for r in envelopes.encode_stream_envelope(src, "socialfeed-geo", "ind", 'a "b"').collect():
+        request = json.loads(r.body)
+        assert request["StreamName"] == "socialfeed-geo" and request["PartitionKey"] == 'a "b"'
         assert request["Data"]["ind"] == r.ind and request["Data"]["country"] == rows[r.ind].country
 
 

@@ -219,17 +219,22 @@ def test_stateful_jobs_resume_after_a_stop(spark, scratch):
     assert {(r[0], r[1]) for r in kept} == brute_force_retries(pins) and len(kept) == len(set(kept))
 
 
-def test_one_read_feeds_all_three_tables(spark, parts_dir, scratch):
-    query = ingest.ingest_all_feeds(stream(spark, parts_dir), f"{scratch}/tables", f"{scratch}/ckpt")
-    query.awaitTermination()
-    again = ingest.ingest_all_feeds(stream(spark, parts_dir), f"{scratch}/tables", f"{scratch}/ckpt")
-    again.awaitTermination()                                   # resumed: nothing added
-    for feed in ("pin", "geo", "user"):
-        got = ingest.read_feed_table(spark, f"{scratch}/tables", feed)
-        assert got.columns == schemas.CLEAN_COLUMNS[feed]
-        assert_same_rows(got.collect(), ingest.decode_feed(records_table(spark), feed).collect())
-    quarantined = ingest.read_feed_table(spark, f"{scratch}/tables", "quarantine")
-    assert_same_rows(quarantined.collect(), ingest.quarantine_records(records_table(spark)).collect())
+@pytest.mark.parametrize("fmt", ["parquet", "orc"])
+def test_all_feeds_and_the_quarantine_resume(spark, scratch, fmt):
+    folder, name = f"{scratch}/records", unique("t_all")
+    write_parts(spark, folder, only=[0, 1])
+    for more in ([2, 3], []):
+        for query in ingest.ingest_all_feeds(stream(spark, folder), name, f"{scratch}/tables", fmt).values():
+            query.awaitTermination()
+        got = ingest.all_feed_rows(spark, f"{scratch}/tables", fmt)
+        records = spark.read.schema(schemas.STREAM_RECORD).parquet(folder)
+        expected = {t: ingest.decode_feed(records, f) for t, f in ingest.FEED_TABLES.items()}
+        expected["quarantine"] = ingest.quarantine_records(records)
+        for table, rows in expected.items():
+            assert_same_rows(got.where(F.col("table_name") == table).select(*rows.columns).collect(), rows.collect())
+            assert spark.table(f"{name}_{table}").count() == rows.count()
+        if more:
+            write_parts(spark, folder, only=more)
 
 
 def test_retry_chains_across_micro_batches(spark, scratch):
