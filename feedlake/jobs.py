@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedlake import schemas
 from feedlake.plans import (batch, incremental, posts, producer, proxy, quality, report, resync, serving,
                             streams)
-from feedlake.sources import archive, keyed
+from feedlake.sources import archive
 from feedlake.streaming import ingest, source, stateful
 from feedlake.sources.tables import job_location, latest_version, read_table, read_version, table_path, write_table
 
@@ -166,15 +166,10 @@ def default_buckets(spark: SparkSession) -> int:
 
 
 def posts_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every archived post message into the keyed post table (a new
-    committed version, bucketed by ind) and return its cleaned columns."""
+    """Merge the post messages archived since the last run into the keyed post table (a
+    new committed version, bucketed by ind) and return its cleaned columns."""
     root = job_location(spark, "posts_table_merge", tables_dir)
-    incoming = (_with_offsets(spark, tables_dir, "pin").where(F.col("ind").isNotNull())
-                .select(*posts.MERGED_COLUMNS))
-    version = keyed.merge_into(spark, root, incoming, "ind", posts.DELIVERY_ORDER, posts.MERGED_COLUMNS,
-                               default_buckets(spark))
-    _, buckets = keyed.current(spark, root)
-    table = keyed.read_version(spark, root, version, buckets, "ind", incoming.schema)
+    table = incremental.merge_new_posts(spark, _archive(spark, tables_dir), root, default_buckets(spark))
     return table.select(*schemas.CLEAN_PIN_COLUMNS)
 
 
@@ -517,12 +512,16 @@ def stream_posts_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_latest_post_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge each micro-batch of post records into the latest-row-per-key table."""
+    """Reduce each micro-batch of post records to its latest row per key, then merge
+    these rows into the latest-row-per-key table."""
     loc = job_location(spark, "stream_latest_post_state", tables_dir)
     df = ingest.decode_feed(_record_stream(spark, tables_dir), "pin",
                             keep=["approximateArrivalTimestamp", "sequenceNumber", "shardId"])
-    return _versioned_stream(df, loc, stateful.merge_latest_posts(f"{loc}/table"), "append") \
-        .select(*schemas.CLEAN_PIN_COLUMNS)
+    query = (df.writeStream.option("checkpointLocation", f"{loc}/checkpoint")
+             .foreachBatch(stateful.store_latest_posts(f"{loc}/batches")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    table = stateful.merge_latest_posts(spark, f"{loc}/batches", f"{loc}/table", default_buckets(spark))
+    return table.select(*schemas.CLEAN_PIN_COLUMNS)
 
 
 # --- scheduled batch ----------------------------------------------------------------

@@ -10,7 +10,7 @@ def latest_per_key(df: DataFrame, key: str, order: list[str], columns: list[str]
     """One row per non-NULL ``key``: the ``columns`` of the row that is greatest
     by ``order`` (compared left to right).
 
-    Runs as one hash aggregation with map-side partial aggregation, so a key
+    Runs as one aggregation, partly before the shuffle, so a key
     delivered very many times is reduced before the shuffle instead of being
     collected into one task.
     """

@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import schemas
-from feedlake.sources.archive import clean_feed
+from feedlake.plans.posts import DELIVERY_ORDER, MERGED_COLUMNS
+from feedlake.sources import keyed
+from feedlake.sources.archive import clean_feed, feed_messages
 from feedlake.sources.tables import path_exists
 
 OFFSET_COLUMNS = ["topic", "topic_partition", "message_offset"]
@@ -31,10 +33,10 @@ def committed_offsets(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(f"{root}/_commits")
 
 
-def _loaded(commits: DataFrame) -> Column:
-    """True for messages at or before their partition's committed offset.  Topic
+def _loaded(offsets: DataFrame) -> Column:
+    """True for messages at or before their partition's offset in ``offsets``.  Topic
     partitions are few, so the condition is spelled out and reaches the scan."""
-    done = commits.groupBy("topic", "topic_partition").agg(F.max("max_offset").alias("done")).collect()
+    done = offsets.groupBy("topic", "topic_partition").agg(F.max("max_offset").alias("done")).collect()
     return reduce(or_, [(F.col("topic") == r["topic"]) & (F.col("topic_partition") == r["topic_partition"])
                         & (F.col("message_offset") <= r["done"]) for r in done], F.lit(False))
 
@@ -65,3 +67,27 @@ def read_loaded(spark: SparkSession, root: str, feed: str = "pin") -> DataFrame:
         return spark.createDataFrame([], schemas.CLEAN[feed])
     runs = commits.select("run").distinct()
     return spark.read.parquet(f"{root}/data").join(runs, "run", "left_semi").select(*schemas.CLEAN_COLUMNS[feed])
+
+
+def merge_new_posts(spark: SparkSession, archive: DataFrame, root: str, buckets: int) -> DataFrame:
+    """Merge the post messages that no earlier run merged into the keyed post table at
+    ``root`` and return the table.
+
+    The offsets merged are committed with the table's new version.  They are fixed
+    before the messages are read, so one that arrives meanwhile is left to the next run.
+    Without new messages nothing is written."""
+    found = keyed.current(spark, root)
+    messages = feed_messages(archive, "pin")
+    before = spark.createDataFrame([], keyed.MERGED_OFFSETS) if found is None else \
+        keyed.merged_offsets(spark, root, found[0])
+    new = messages.where(~_loaded(before)).groupBy("topic", "topic_partition") \
+        .agg(F.max("message_offset").alias("max_offset"))
+    upto = spark.createDataFrame(new.collect(), keyed.MERGED_OFFSETS)
+    if found is None or not upto.isEmpty():
+        fresh = clean_feed(messages.where(~_loaded(before) & _loaded(upto)), "pin", keep=OFFSET_COLUMNS)
+        offsets = before.unionByName(upto).groupBy("topic", "topic_partition") \
+            .agg(F.max("max_offset").alias("max_offset"))
+        keyed.merge_into(spark, root, fresh.select(*MERGED_COLUMNS), "ind", DELIVERY_ORDER, MERGED_COLUMNS, buckets,
+                         offsets=None if upto.isEmpty() else offsets)
+    schema = clean_feed(archive, "pin", keep=OFFSET_COLUMNS).select(*MERGED_COLUMNS).schema
+    return keyed.read_current(spark, root, "ind", schema)

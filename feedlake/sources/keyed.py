@@ -51,13 +51,25 @@ def read_current(spark: SparkSession, root: str, key: str, schema: T.StructType)
     return None if found is None else read_version(spark, root, found[0], found[1], key, schema)
 
 
-def write_version(df: DataFrame, root: str, version: int, key: str, buckets: int) -> None:
-    """Write one version bucketed and sorted by ``key``, then its commit marker.
-    Rewriting the same version (a retried step) replaces it."""
+MERGED_OFFSETS = "topic string, topic_partition int, max_offset bigint"
+
+
+def merged_offsets(spark: SparkSession, root: str, version: int) -> DataFrame:
+    """The offsets up to which a version holds the messages of each topic partition."""
+    commit = spark.read.schema(MERGED_OFFSETS).parquet(f"{root}/_commits/version={version}")
+    return commit.where(F.col("topic").isNotNull())
+
+
+def write_version(df: DataFrame, root: str, version: int, key: str, buckets: int,
+                  offsets: DataFrame | None = None) -> None:
+    """Write one version bucketed and sorted by ``key``, then its commit marker, which
+    also carries the ``offsets`` merged so far.  Rewriting the same version (a retried
+    step) replaces it."""
     spark = df.sparkSession
     (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
      .option("path", f"{root}/data/version={version}").saveAsTable(_table_name(root, version)))
-    (spark.range(1).select(F.lit(buckets).alias("buckets"))
+    marker = spark.range(1).select() if offsets is None else offsets.coalesce(1)
+    (marker.withColumn("buckets", F.lit(buckets))
      .write.mode("overwrite").parquet(f"{root}/_commits/version={version}"))
 
 
@@ -78,7 +90,8 @@ def merge(existing: DataFrame | None, incoming: DataFrame, key: str, order: list
 
 
 def merge_into(spark: SparkSession, root: str, incoming: DataFrame, key: str, order: list[str],
-               columns: list[str], buckets: int, version: int | None = None) -> int:
+               columns: list[str], buckets: int, version: int | None = None,
+               offsets: DataFrame | None = None) -> int:
     """Merge ``incoming`` into the keyed table at ``root`` as a new version
     (``version``, or the next number) and return the version written."""
     found = current(spark, root, before=version)
@@ -86,5 +99,6 @@ def merge_into(spark: SparkSession, root: str, incoming: DataFrame, key: str, or
     existing = None if found is None else read_version(spark, root, found[0], found[1], key, schema)
     width = buckets if found is None else found[1]
     target = version if version is not None else (0 if found is None else found[0] + 1)
-    write_version(merge(existing, incoming, key, order, columns, width), root, target, key, width)
+    write_version(merge(existing, incoming, key, order, columns, width), root, target, key, width,
+                  offsets)
     return target

@@ -10,8 +10,8 @@
   stream.  Time is the job's own there, so a record is never too late to be kept.
 * Hourly counts: a streaming aggregation whose full result is committed as a
   new table version after every micro-batch.
-* Latest state: each micro-batch is reduced to its latest row per key and
-  merged with the previous committed version, bucketed by key, into a new one.
+* Latest state: each micro-batch is reduced to its latest row per key and stored;
+  a merge brings the stored batches into the table, bucketed by key, in one go.
 """
 
 from __future__ import annotations
@@ -19,16 +19,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedlake import schemas
 from feedlake.functions import columns as C
+from feedlake.operators.keyed import latest_per_key
 from feedlake.plans.streams import payload_digest
 from feedlake.sources import keyed
-from feedlake.sources.tables import write_version
+from feedlake.sources.tables import committed_versions, write_version
 from feedlake.streaming.ingest import decode_feed, feed_records
 
 HORIZON_US = 24 * 3600 * 1_000_000
@@ -160,20 +161,33 @@ def commit_versions(root: str):
 
 
 POST_ORDER = ["approximateArrivalTimestamp", "_seq", "shardId"]
-
-
-def merge_latest_posts(root: str, buckets: int | None = None):
-    """foreachBatch function merging cleaned post rows (with arrival, sequence
-    and shard) into the keyed latest-state table at ``root``, bucketed by ind:
-    each micro-batch shuffles only its own rows.  Re-running a batch rewrites
-    the same version."""
-    columns = schemas.CLEAN_PIN_COLUMNS + ["approximateArrivalTimestamp", "sequenceNumber", "shardId", "_seq"]
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        setting = str(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        width = buckets or (int(setting) if setting.isdigit() else 200)
-        rows = (batch.where(F.col("ind").isNotNull())
-                .withColumn("_seq", C.numeric_order_key("sequenceNumber")).select(*columns))
-        keyed.merge_into(spark, root, rows, "ind", POST_ORDER, columns, width, version=batch_id)
-    return merge
+_POST_STATE = schemas.CLEAN_PIN_COLUMNS + ["approximateArrivalTimestamp", "sequenceNumber", "shardId", "_seq"]
+
+
+def store_latest_posts(batches: str):
+    """foreachBatch function that stores a micro-batch's latest row per key (of cleaned
+    post rows with arrival, sequence and shard) as version ``batch_id`` below
+    ``batches``.  It neither reads nor writes any other key."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("_seq", C.numeric_order_key("sequenceNumber"))
+        write_version(latest_per_key(rows, "ind", POST_ORDER, _POST_STATE), batches, batch_id)
+    return store
+
+
+def merge_latest_posts(spark: SparkSession, batches: str, table: str, buckets: int) -> DataFrame:
+    """Merge the micro-batches stored since the last merge into the latest-row-per-key
+    table and return it.  This may run beside the stream, as often as readers need it.
+
+    A version of the table bears the number of the last micro-batch in it, which tells
+    the next merge where to go on."""
+    found = keyed.current(spark, table)
+    new = committed_versions(spark, batches).where(F.col("version") > (-1 if found is None else found[0]))
+    versions = sorted(r["version"] for r in new.collect())
+    schema = T.StructType([*schemas.CLEAN_PIN.fields,
+                           *[f for f in schemas.STREAM_RECORD.fields if f.name in _POST_STATE],
+                           T.StructField("_seq", T.StringType())])
+    if versions:
+        rows = spark.read.schema(schema).parquet(*[f"{batches}/data/version={v}" for v in versions])
+        keyed.merge_into(spark, table, rows, "ind", POST_ORDER, _POST_STATE, buckets, version=versions[-1])
+    stored = keyed.read_current(spark, table, "ind", spark.createDataFrame([], schema).select(*_POST_STATE).schema)
+    return spark.createDataFrame([], schema) if stored is None else stored

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from feedlake.operators.keyed import latest_per_key
-from feedlake.plans import posts
+from feedlake.plans import incremental, posts
 from feedlake.sources import keyed
 from feedlake.sources.archive import clean_feed, read_topic_archive
 from tests.conftest import assert_same_rows, tables_dir
@@ -55,3 +55,17 @@ def test_merge_reads_the_stored_table_in_place(spark, scratch):
     assert any("FileScan" in line and "Bucketed: true" in line for line in left)
     assert not any("Exchange" in line for line in left)
     assert "Exchange" in plan                      # the incoming rows are shuffled
+
+
+def test_a_later_merge_reads_only_new_messages(spark, scratch):
+    archive = read_topic_archive(spark, f"{tables_dir('odd')}/topic_archive.parquet")
+    expected = latest_per_key(messages(spark), "ind", posts.DELIVERY_ORDER, COLS).select(*COLS).collect()
+    incremental.merge_new_posts(spark, archive.where("message_offset < 400"), scratch, 8)
+    # Made-up damage to messages that are already merged: a second look at them would show.
+    known = F.col("message_offset") < 400
+    damaged = archive.withColumn("value", F.when(known, F.regexp_replace("value", '"title": "', '"title": "x'))
+                                 .otherwise(F.col("value")))
+    table = incremental.merge_new_posts(spark, damaged, scratch, 8)
+    assert_same_rows(table.select(*COLS).collect(), expected)
+    again = incremental.merge_new_posts(spark, damaged, scratch, 8)
+    assert again.inputFiles() == table.inputFiles()          # nothing new: nothing written

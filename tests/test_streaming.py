@@ -150,9 +150,9 @@ def test_latest_state_matches_batch(spark, parts_dir, scratch):
     keep = ["approximateArrivalTimestamp", "sequenceNumber", "shardId"]
     query = (ingest.decode_feed(stream(spark, parts_dir), "pin", keep=keep).writeStream
              .option("checkpointLocation", f"{scratch}/ckpt")
-             .foreachBatch(stateful.merge_latest_posts(f"{scratch}/table")).trigger(availableNow=True).start())
+             .foreachBatch(stateful.store_latest_posts(f"{scratch}/batches")).trigger(availableNow=True).start())
     query.awaitTermination()
-    got = read_version(spark, f"{scratch}/table", latest_version(spark, f"{scratch}/table"))
+    got = stateful.merge_latest_posts(spark, f"{scratch}/batches", f"{scratch}/table", 8)
     batch = ingest.decode_feed(records_table(spark), "pin", keep=keep) \
         .withColumn("_seq", C.numeric_order_key("sequenceNumber"))
     expected = latest_per_key(batch, "ind", ["approximateArrivalTimestamp", "_seq", "shardId"],
@@ -191,7 +191,7 @@ def test_stateful_jobs_resume_after_a_stop(spark, scratch):
                    lambda w, d: w.outputMode("complete").foreachBatch(stateful.commit_versions(d))),
         "latest": (lambda s: ingest.decode_feed(s, "pin", keep=["approximateArrivalTimestamp", "sequenceNumber",
                                                                  "shardId"]),
-                   lambda w, d: w.foreachBatch(stateful.merge_latest_posts(d))),
+                   lambda w, d: w.foreachBatch(stateful.store_latest_posts(d))),
         "retries": (lambda s: stateful.dedupe_ingest_posts(s),
                     lambda w, d: w.format("parquet").option("path", d)),
     }
@@ -201,13 +201,15 @@ def test_stateful_jobs_resume_after_a_stop(spark, scratch):
         for name, (build, sink) in jobs_.items():
             out = f"{scratch}/{name}"
             run_available(build(stream(spark, folder)), f"{scratch}/{name}_", lambda w, o=out, s=sink: s(w, o))
+        latest = stateful.merge_latest_posts(spark, f"{scratch}/latest", f"{scratch}/state", 8)
+    again = stateful.merge_latest_posts(spark, f"{scratch}/latest", f"{scratch}/state", 8)
+    assert again.inputFiles() == latest.inputFiles()          # nothing new: nothing written
     recs = spark.read.schema(schemas.STREAM_RECORD).parquet(folder)
     hourly = read_version(spark, f"{scratch}/hourly", latest_version(spark, f"{scratch}/hourly"))
     batch = (ingest.decode_feed(recs, "pin", keep=["approximateArrivalTimestamp"])
              .groupBy(C.utc_hour_start("approximateArrivalTimestamp"), "category").count())
     assert_same_rows(hourly.collect(), batch.collect())
     keep = ["approximateArrivalTimestamp", "sequenceNumber", "shardId"]
-    latest = read_version(spark, f"{scratch}/latest", latest_version(spark, f"{scratch}/latest"))
     expected = latest_per_key(ingest.decode_feed(recs, "pin", keep=keep)
                               .withColumn("_seq", C.numeric_order_key("sequenceNumber")),
                               "ind", ["approximateArrivalTimestamp", "_seq", "shardId"], schemas.CLEAN_PIN_COLUMNS)
