@@ -16,7 +16,6 @@ from feedlake.functions import columns as C
 from feedlake.operators.aggregates import weighted_lower_percentiles
 from feedlake.operators.keyed import latest_per_key
 from feedlake.operators.windows import top_k_per_group
-from feedlake.sources import keyed
 
 # Order that decides which delivery of a key is the latest.
 DELIVERY_ORDER = ["message_offset", "topic_partition", "topic"]
@@ -33,19 +32,6 @@ def latest_deliveries(cleaned: DataFrame, columns: list[str]) -> DataFrame:
 MERGED_COLUMNS = schemas.CLEAN_PIN_COLUMNS + MESSAGE_COLUMNS
 
 
-def merge_posts(existing: DataFrame | None, incoming: DataFrame, buckets: int) -> DataFrame:
-    """Upsert cleaned post messages (with message columns) into a keyed table.
-
-    The result has one row per ind with the cleaned columns of the latest
-    delivery, plus the message columns that decide later merges.  Merging the
-    same messages again changes nothing.  ``existing`` should be the stored
-    table bucketed by ind into ``buckets``: then only the incoming messages are
-    shuffled (see :mod:`feedlake.sources.keyed`).
-    """
-    rows = incoming.where(F.col("ind").isNotNull()).select(*MERGED_COLUMNS)
-    return keyed.merge(existing, rows, "ind", DELIVERY_ORDER, MERGED_COLUMNS, buckets)
-
-
 # Cleaned columns of each feed that the enriched post is built from.
 ENRICHED_SOURCES = {
     "pin": ["ind", "title", "category", "poster_name", "follower_count"],
