@@ -1,10 +1,9 @@
 """Stateful stream jobs: retry filtering, hourly counts and keyed latest state.
 
-* Retry filter: a record is dropped when an earlier record with the same
-  partition key and payload arrived at most 24 hours before it.  State holds,
-  per hash bucket of (key, payload digest), the retry chains of the last 24
-  hours (plus the allowed lateness): first and last arrival of each run of
-  records of one group with gaps of at most a day.  A chain is dropped a day (and
+* Retry filter: a record is dropped when one with the same partition key and payload
+  was read before it and arrived at most 24 hours before or after it.  Records of a
+  micro-batch count as read in the order of their sequence numbers.  State holds, per
+  hash bucket of (key, payload digest), spans of arrivals.  A span is dropped a day (and
   the allowed lateness) after the job last met one of its records, so state grows
   with the number of live groups, not with the records of a hot group or with the
   stream.  Time is the job's own there, so a record is never too late to be kept.
@@ -40,18 +39,12 @@ _KEPT = T.StructType([
     T.StructField("approximateArrivalTimestamp", T.TimestampType()),
     T.StructField("data", T.BinaryType()),
 ])
-# Retry chains of one bucket still within the horizon.  A chain is a run of
-# records of one (partition key, payload) group, sorted by arrival, with gaps
-# of at most the horizon: its first record (arrival, order key, record id) was
-# kept, every later one dropped.  A new record is a retry exactly when it
-# arrives after a chain's first record and at most the horizon after its last,
-# so state grows with the number of chains, not with the records in them.
+# What one bucket has met lately: per (partition key, payload) group, spans of arrivals,
+# each from its first to its last record, and when the job last met one of them.
 _SEEN = T.StructType([
+    T.StructField("group_key", T.ArrayType(T.StringType())),
     T.StructField("start_us", T.ArrayType(T.LongType())),
     T.StructField("end_us", T.ArrayType(T.LongType())),
-    T.StructField("order_key", T.ArrayType(T.StringType())),
-    T.StructField("record_id", T.ArrayType(T.StringType())),
-    T.StructField("group_key", T.ArrayType(T.StringType())),
     T.StructField("met_us", T.ArrayType(T.LongType())),
 ])
 
@@ -61,50 +54,34 @@ def _retry_filter(horizon_us: int):
     ships to Python workers by value."""
 
     def _filter_retries(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Keep the new records of one bucket that no earlier record of their
-        (partition key, payload) group precedes by 24 hours or less."""
+        """Keep the new records of one bucket unless a record of their group that was
+        read before arrived within the horizon of them."""
         if state.hasTimedOut:
             state.remove()
             return
+        spans: dict[str, list[tuple]] = {}
+        for group, start, end, met in zip(*state.get) if state.exists else ():
+            spans.setdefault(group, []).append((start, end, met))
         pdf = pd.concat(list(batches), ignore_index=True)
-        pdf["_id"] = pdf["shardId"] + "/" + pdf["sequenceNumber"]
-        if state.exists:
-            starts, ends, orders, ids, groups, met = state.get
-        else:
-            starts, ends, orders, ids, groups, met = [], [], [], [], [], []
-        chains = pd.DataFrame({"_us": pd.Series(starts, dtype="int64"), "_end": pd.Series(ends, dtype="int64"),
-                               "_order": pd.Series(orders, dtype=object), "_id": pd.Series(ids, dtype=object),
-                               "_group": pd.Series(groups, dtype=object), "_met": pd.Series(met, dtype="int64"),
-                               "_new": False})
-        # A copy of a chain's first record was kept already; copies of later
-        # records fall inside their chain and are dropped below.
-        fresh = pdf[~pdf["_id"].isin(set(ids))].drop_duplicates("_id")
-        arrival = fresh["_arrival_us"].astype("int64")
-        fresh = pd.DataFrame({"_us": arrival, "_end": arrival,
-                              "_order": fresh["_order"],
-                              "_id": fresh["_id"], "_group": fresh["partitionKey"] + "\x00" + fresh["_digest"],
-                              "_met": fresh["_met_us"].astype("int64"), "_new": True})
-        events = pd.concat([chains, fresh], ignore_index=True).sort_values(["_group", "_us", "_order"],
-                                                                          kind="stable", ignore_index=True)
-        reach = (events["_end"] + horizon_us).groupby(events["_group"]).cummax()
-        reach_before = reach.groupby(events["_group"]).shift()
-        preceded = reach_before.notna() & (events["_us"] <= reach_before)
-        keep_ids = set(events.loc[events["_new"] & ~preceded, "_id"])
-        chain_no = (~preceded).cumsum()
-        merged = events.groupby(chain_no, sort=False).agg(
-            _us=("_us", "first"), _end=("_end", "max"), _order=("_order", "first"), _id=("_id", "first"),
-            _group=("_group", "first"), _met=("_met", "max"))
-        watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000
-        live = merged[merged["_met"] >= watermark_us - horizon_us]
-        expiry_ms = (int(events["_met"].max()) + horizon_us) // 1000 + 1 if len(events) else 0
-        if len(live) == 0 or expiry_ms <= state.getCurrentWatermarkMs():
+        pdf = pdf.drop_duplicates(["shardId", "sequenceNumber"]).sort_values(["_order", "shardId"])
+        groups = pdf["partitionKey"].fillna("") + "\x00" + pdf["_digest"].fillna("")
+        keep = []
+        for group, arrival, met in zip(groups, pdf["_arrival_us"], pdf["_met_us"]):
+            known = spans.get(group, [])
+            near = [s for s in known if s[0] - horizon_us <= arrival <= s[1] + horizon_us]
+            keep.append(not near)
+            joined = [*near, (arrival, arrival, met)]
+            spans[group] = [s for s in known if s not in near] + [
+                (min(s[0] for s in joined), max(s[1] for s in joined), max(s[2] for s in joined))]
+        oldest = max(state.getCurrentWatermarkMs(), 0) * 1000 - horizon_us
+        live = [(group, *s) for group, known in spans.items() for s in known if s[2] >= oldest]
+        expiry_ms = (max((s[3] for s in live), default=0) + horizon_us) // 1000 + 1
+        if not live or expiry_ms <= state.getCurrentWatermarkMs():
             state.remove()
         else:
-            state.update((live["_us"].tolist(), live["_end"].tolist(), live["_order"].tolist(),
-                          live["_id"].tolist(), live["_group"].tolist(), live["_met"].tolist()))
+            state.update(tuple([v if isinstance(v, str) else int(v) for v in column] for column in zip(*live)))
             state.setTimeoutTimestamp(expiry_ms)
-        out = pdf[pdf["_id"].isin(keep_ids)].drop_duplicates("_id")
-        yield out[["shardId", "sequenceNumber", "approximateArrivalTimestamp", "data"]]
+        yield pdf.loc[keep, ["shardId", "sequenceNumber", "approximateArrivalTimestamp", "data"]]
 
     return _filter_retries
 

@@ -108,12 +108,13 @@ def brute_force_retries(pdf: pd.DataFrame) -> set:
     pdf["_o"] = pdf["sequenceNumber"].str.zfill(128)
     pdf["_d"] = pdf["data"].apply(bytes)
     kept = set()
-    for _, g in pdf.sort_values(["_us", "_o"]).groupby(["partitionKey", "_d"], sort=False):
-        prev = None
+    order = ["read", "_o"] if "read" in pdf else ["_o"]
+    for _, g in pdf.sort_values(order).groupby(["partitionKey", "_d"], sort=False):
+        read = []
         for us, shard, seq in zip(g["_us"], g["shardId"], g["sequenceNumber"]):
-            if prev is None or us - prev > stateful.HORIZON_US:
+            if all(abs(us - r) > stateful.HORIZON_US for r in read):
                 kept.add((shard, seq))
-            prev = us
+            read.append(us)
     return kept
 
 
@@ -124,14 +125,14 @@ def test_retry_filter_matches_brute_force(spark, parts_dir, arrival_order, scrat
                               f"{scratch}/table", f"{scratch}/ckpt")
     pins = records_table(spark).where(F.col("stream") == "socialfeed-pin") \
         .withColumn("us", F.unix_micros("approximateArrivalTimestamp")).toPandas()
-    expected = brute_force_retries(pins)
+    us = records_table(spark).select(F.unix_micros("approximateArrivalTimestamp").alias("us")).toPandas()["us"]
+    part = (pins["us"] - us.min()) // ((us.max() + 1 - us.min()) // PARTS + 1)        # as write_parts cuts them
+    expected = brute_force_retries(pins.assign(read=part if arrival_order == "in_order" else -part))
     got = {(r[0], r[1]) for r in out.select("shardId", "sequenceNumber").collect()}
     assert out.count() == len(got)
-    if arrival_order == "in_order":
-        assert got == expected
-    else:  # a row that was given out can't be taken back, but nothing unique may be lost
-        content = {(r.shardId, r.sequenceNumber): (r.partitionKey, bytes(r.data)) for r in pins.itertuples()}
-        assert expected <= got and {content[i] for i in got} == set(content.values())
+    assert got == expected
+    content = {(r.shardId, r.sequenceNumber): (r.partitionKey, bytes(r.data)) for r in pins.itertuples()}
+    assert {content[i] for i in got} == set(content.values())           # nothing unique is lost
     assert out.columns[:3] == ["shardId", "sequenceNumber", "approximateArrivalTimestamp"]
 
 
