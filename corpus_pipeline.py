@@ -32,7 +32,8 @@ def without_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def in_target_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in an order that mixes sources by the square root of their size."""
-    return mixing.in_mixed_order(docs, mixing.target_shares(docs))
+    timed = mixing.with_mix_time(docs, mixing.target_shares(docs))
+    return timed.orderBy("mix_time", "mixed_source").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

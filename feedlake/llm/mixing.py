@@ -2,96 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlake.llm.common import number_rows
+from feedlake.llm.common import number_rows, small_side
 from feedlake.sources.tables import read_table
 
 
-def period(shares: dict[str, int]) -> dict[str, list[int]]:
-    """Slots of each source in a period of as many slots as there are shares.
-
-    Block j of a source with share s may run from slot floor(j T / s) on and must run
-    before slot ceil((j + 1) T / s); every slot goes to the waiting block with the
-    earliest deadline.  No source is then ever a whole block ahead of or behind its
-    share."""
-    length = sum(shares.values())
-    slots: dict[str, list[int]] = {source: [] for source in shares}
-    for slot in range(length):
-        waiting = [(-(-(len(got) + 1) * length // shares[source]), source) for source, got in slots.items()
-                   if len(got) < shares[source] and len(got) * length // shares[source] <= slot]
-        slots[min(waiting)[1]].append(slot)
-    return slots
-
-
-def schedule(blocks: dict[str, int], shares: dict[str, int]) -> list[tuple]:
-    """Rows (source, first block, block past the last, first slot, period, slots in a
-    period).  When a source runs out, the others go on by their own shares."""
-    done, start, plan = dict.fromkeys(blocks, 0), 0, []
-    while active := {s: shares[s] for s in sorted(blocks) if done[s] < blocks[s]}:
-        slots, length = period(active), sum(active.values())
-
-        def slot(source: str, block: int) -> int:
-            return block // active[source] * length + slots[source][block % active[source]]
-
-        past = min(slot(s, blocks[s] - done[s] - 1) for s in active) + 1
-        for source in active:
-            whole, rest = divmod(past, length)
-            taken = whole * active[source] + sum(x < rest for x in slots[source])
-            plan.append((source, done[source], done[source] + taken, start, length, slots[source]))
-            done[source] += taken
-        start += past
-    return plan
-
-
-def target_shares(docs: DataFrame, power: float = 0.5, total: int = 1000, most_sources: int = 50) -> dict[str, int]:
-    """Shares of ``total`` in proportion to a power of each source's documents, one
-    at least: small sources get more weight than they have rows.  Only the
-    ``most_sources`` largest have a share of their own; the rest are mixed as one
-    source, as are those without a name."""
-    counts = {r["source"]: r["count"] for r in docs.where("source IS NOT NULL").groupBy("source").count()
-              .orderBy(F.desc("count"), "source").limit(most_sources).collect()}
-    whole = sum(n ** power for n in counts.values())
-    return {source: max(1, round(total * n ** power / whole)) for source, n in counts.items()}
-
-
-def mix(docs: DataFrame, shares: dict[str, int], block_rows: int = 16, other_share: int = 1) -> DataFrame:
-    """``docs`` with ``mixed_source``, ``slot`` and ``position``; ordered by
-    ``position``, every prefix has each source within a block of its share, until a
-    source runs out.
-
-    All rows stay.  Rows are numbered within their source and dealt into blocks of
-    ``block_rows``; the driver plans one period for each set of sources that still
-    have blocks.  Sources without a share, null among them, form one source (with an
-    empty name) of ``other_share``.  Positions have gaps after a source's last block.
-    An empty table gives an empty result; columns of these names are replaced."""
-    spark = docs.sparkSession
-    known = F.col("source").isin(list(shares))
-    named = docs.withColumn("mixed_source", F.when(known, F.col("source")).otherwise(""))
-    counts = {r["mixed_source"]: r["count"] for r in named.groupBy("mixed_source").count().collect()}
-    blocks = {source: -(-n // block_rows) for source, n in counts.items()}
-    plan = spark.createDataFrame(schedule(blocks, {"": other_share} | shares),
-                                 "mixed_source string, first long, past long, start long, length long, slots array<int>")
-    numbered = (number_rows(named, "mixed_source", ["doc_id"], "_nth")
-                .withColumn("_block", F.floor(F.col("_nth") / block_rows)))
-    # The plan has at most one row for each pair of named sources.
-    placed = numbered.join(F.broadcast(plan), "mixed_source").where("_block >= first AND _block < past")
-    slot = F.expr("start + (_block - first) DIV size(slots) * length + slots[CAST((_block - first) % size(slots) AS INT)]")
-    kept = [c for c in docs.columns if c not in ("mixed_source", "slot", "position")]
-    return (placed.withColumn("slot", slot).withColumn("position", F.col("slot") * block_rows + F.col("_nth") % block_rows)
-            .select(*kept, "mixed_source", "slot", "position"))
-
-
-def in_mixed_order(docs: DataFrame, shares: dict[str, int], block_rows: int = 16) -> DataFrame:
-    """The rows of ``docs``, sorted by their position in the mix."""
-    return mix(docs, shares, block_rows).orderBy("position").select(docs.columns)
+def _named(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("mixed_source", F.coalesce("source", F.lit("")))
+
+
+def target_shares(docs: DataFrame, power: float = 0.5) -> DataFrame:
+    """``mixed_source`` and ``share`` of every source, in proportion to a power of its
+    documents: small sources get more weight than they have rows.  Rows without a
+    source form one, with an empty name."""
+    return _named(docs).groupBy("mixed_source").agg(F.pow(F.count(F.lit(1)), F.lit(power)).alias("share"))
+
+
+def with_mix_time(docs: DataFrame, shares: DataFrame, other_share: float = 1.0) -> DataFrame:
+    """``docs`` with ``mixed_source``, ``share`` and ``mix_time``, by which they are mixed
+    when sorted.
+
+    Row n of a source with share s comes at time (n + phase) / s, so each source moves
+    at its own pace, and when one runs out the others go on by their shares.  The phases
+    of sources with equal shares are spread evenly, or their rows would come in bursts.
+    All rows stay: each source that ``shares`` lacks has ``other_share``."""
+    found = _named(docs).select("mixed_source").distinct()
+    shared = (found.join(shares, "mixed_source", "left")
+              .withColumn("share", F.coalesce(F.col("share").cast("double"), F.lit(other_share))).checkpoint())
+    equal = shared.groupBy("share").agg(F.count(F.lit(1)).alias("_equal"))
+    phases = (number_rows(shared, "share", ["mixed_source"], "_source").join(equal, "share")
+              .select("mixed_source", "share", ((F.col("_source") + 0.5) / F.col("_equal")).alias("_phase")).checkpoint())
+    kept = [c for c in docs.columns if c not in ("mixed_source", "share", "mix_time")]
+    return (number_rows(_named(docs).select(*kept, "mixed_source"), "mixed_source", ["doc_id"], "_nth")
+            .join(small_side(phases), "mixed_source")
+            .select(*kept, "mixed_source", "share", ((F.col("_nth") + F.col("_phase")) / F.col("share")).alias("mix_time")))
+
+
+def mix(docs: DataFrame, shares: DataFrame, block_rows: int = 16, other_share: float = 1.0) -> DataFrame:
+    """``docs`` with ``mixed_source``, ``share``, ``position`` (from 0, without gaps) and
+    ``slot``, the number of its block of ``block_rows`` positions.
+
+    Ordered by ``position``, every prefix has each source close to its share, until a
+    source runs out: off by one row, and by its part of half a row for each different
+    share at most.  An empty table gives an empty result; columns of these names are
+    replaced."""
+    order = ["mix_time", "mixed_source"]
+    ranged = (with_mix_time(docs, shares, other_share).repartitionByRange(*order)
+              .withColumn("_chunk", F.spark_partition_id()).checkpoint())
+    sizes = sorted(map(tuple, ranged.groupBy("_chunk").count().collect()))
+    starts = zip((chunk for chunk, _ in sizes), accumulate((n for _, n in sizes), initial=0))
+    # One row for each partition.
+    shift = F.broadcast(docs.sparkSession.createDataFrame(list(starts), "_chunk int, _start long"))
+    place = F.row_number().over(Window.partitionBy("_chunk").orderBy(*order))
+    kept = [c for c in docs.columns if c not in ("mixed_source", "share", "mix_time", "slot", "position")]
+    return (ranged.withColumn("_place", place).join(shift, "_chunk")
+            .withColumn("position", F.col("_start") + F.col("_place") - 1)
+            .select(*kept, "mixed_source", "share", F.floor(F.col("position") / block_rows).alias("slot"), "position"))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position of every document in a mix by the square root of source sizes."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source")
-    shares = target_shares(docs)
-    weights = spark.createDataFrame(list(shares.items()) or [("", 1)], "mixed_source string, share long")
-    return mix(docs, shares).join(F.broadcast(weights), "mixed_source", "left").select(
-        "doc_id", "source", "mixed_source", F.coalesce("share", F.lit(1)).alias("share"), "slot", "position")
+    return mix(docs, target_shares(docs)).select("doc_id", "source", "mixed_source", "share", "slot", "position")

@@ -1,60 +1,66 @@
 from collections import Counter
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from feedlake.llm.mixing import in_mixed_order, mix, mixed_documents, period, schedule, target_shares
+from feedlake.llm.mixing import mix, mixed_documents, target_shares, with_mix_time
 from tests.conftest import tables_dir
 
 
-@settings(max_examples=200, deadline=None)
-@given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
-def test_no_source_is_a_block_off_its_share(numbers):
-    shares = {f"s{i}": n for i, n in enumerate(numbers)}
-    slots, total = period(shares), sum(numbers)
-    assert sorted(x for found in slots.values() for x in found) == list(range(total))
-    for source, share in shares.items():
-        for past in range(1, total + 1):
-            got = sum(x < past for x in slots[source])
-            assert abs(got * total - share * past) < total
+def furthest_off(found, block_rows=16):
+    """Largest distance, in blocks, of any source from its share in any prefix.  What
+    sources that ran out leave goes to the others by their shares."""
+    rows = sorted(found, key=lambda r: r["position"])
+    shares, counts = {r["mixed_source"]: r["share"] for r in rows}, Counter(r["mixed_source"] for r in rows)
+    ends = sorted(shares, key=lambda s: counts[s] / shares[s])
+    got, time, weight, off = Counter(), 0.0, sum(shares.values()), 0.0
+    for past, row in enumerate(rows, 1):
+        got[row["mixed_source"]] += 1
+        left = 1.0
+        while ends and (until := (counts[ends[0]] / shares[ends[0]] - time) * weight) < left:
+            left, time = left - max(until, 0), counts[ends[0]] / shares[ends[0]]
+            weight -= shares[ends.pop(0)]
+        time += left / weight if ends else 0
+        if past % 7 == 0:
+            off = max(off, *(abs(got[s] - min(counts[s], share * time)) for s, share in shares.items()))
+    return off / block_rows
 
 
-@settings(max_examples=200, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 60), st.integers(1, 9)), min_size=1, max_size=6))
-def test_schedule_places_every_block_once(given_sources):
-    blocks = {f"s{i}": n for i, (n, _) in enumerate(given_sources)}
-    shares = {f"s{i}": s for i, (_, s) in enumerate(given_sources)}
-    found, slots = Counter(), []
-    for source, first, past, start, length, own in schedule(blocks, shares):
-        for block in range(past - first):
-            found[source, first + block] += 1
-            slots.append(start + block // len(own) * length + own[block % len(own)])
-    assert found == Counter((s, b) for s, n in blocks.items() for b in range(n))
-    assert sorted(slots) == list(range(sum(blocks.values())))
+@pytest.mark.parametrize("sizes", [
+    {"a": 900, "b": 400, "c": 9, "d": 1},
+    {None: 3000, "big": 4000} | {f"s{i:03}": 5 + i % 40 for i in range(300)},
+    {"big": 5000} | {f"equal{i:03}": 16 for i in range(250)},
+])
+def test_no_source_is_a_block_off_its_share(spark, sizes):
+    rows = [(source,) for source, n in sizes.items() for _ in range(n)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, source string")
+    found = mix(docs, target_shares(docs)).collect()
+    assert sorted(r["position"] for r in found) == list(range(len(rows)))
+    assert sorted(r["doc_id"] for r in found) == list(range(len(rows)))
+    assert {r["source"]: round(r["share"] ** 2) for r in found} == sizes
+    assert furthest_off(found) < 1
 
 
-def test_documents_follow_the_schedule(spark):
+def test_documents_follow_given_shares(spark):
     rows = [(i, ["a", "b", None, "rare"][0 if i % 2 else i % 8 // 2]) for i in range(800)]
     docs = spark.createDataFrame(rows, "doc_id long, source string")
-    shares = {"a": 3, "b": 1}
-    found = sorted(mix(docs, shares, block_rows=4, other_share=1).collect(), key=lambda r: r["position"])
+    shares = spark.createDataFrame([("a", 3), ("b", 1)], "mixed_source string, share int")
+    found = sorted(mix(docs, shares, block_rows=4, other_share=0.5).collect(), key=lambda r: r["position"])
     assert sorted(r["doc_id"] for r in found) == list(range(800))
     assert len({r["position"] for r in found}) == 800
     for past in range(5, 125, 5):
         here = Counter(r["mixed_source"] for r in found if r["slot"] < past)
         assert here["a"] == 4 * 3 * past // 5 and here["b"] == 4 * past // 5
-    ordered = in_mixed_order(docs, shares, block_rows=4)
-    assert ordered.columns == docs.columns and [r["doc_id"] for r in ordered.collect()] == [r["doc_id"] for r in found]
+    ordered = with_mix_time(docs, shares, other_share=0.5).orderBy("mix_time", "mixed_source")
+    assert [r["doc_id"] for r in ordered.collect()] == [r["doc_id"] for r in found]
 
 
 def test_shares_and_odd_rows(spark):
-    rows = [(1, "x", 0)] * 90 + [(2, "y", 0)] * 10 + [(None, None, 0)]
+    rows = [(1, "x", 0)] * 81 + [(2, "y", 0)] * 9 + [(None, None, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, position int")
-    assert target_shares(docs, power=0.5, total=100) == {"x": 75, "y": 25}
-    assert target_shares(docs, most_sources=1) == {"x": 1000}
-    assert mix(docs, {"x": 1}).count() == 101 and mix(docs, {}).count() == 101
-    assert mix(docs.limit(0), {"x": 1}).count() == 0 and target_shares(docs.limit(0)) == {}
+    shares = target_shares(docs)
+    assert {r["mixed_source"]: r["share"] for r in shares.collect()} == {"x": 9, "y": 3, "": 1}
+    assert mix(docs, shares).count() == 91 and mix(docs, shares.limit(0)).count() == 91
+    assert mix(docs.limit(0), shares).count() == 0 and target_shares(docs.limit(0)).count() == 0
 
 
 def test_no_python_in_the_plan(spark, capsys):
