@@ -31,14 +31,14 @@ def without_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def in_target_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in an order that mixes sources by the square root of their size."""
-    timed = mixing.with_mix_time(docs, mixing.target_shares(docs))
-    return timed.orderBy("mix_time", "mixed_source").select(docs.columns)
+    """Documents with the ``mix_time`` by which they are sorted to mix sources by the
+    square root of their size.  It is a column, as stored files keep no order."""
+    return mixing.with_mix_time(docs, mixing.target_shares(docs)).select(*docs.columns, "mix_time")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token sequences of at most 1024, with the documents that they hold, in the mixed order."""
-    return packing.packed_sequences(docs, size=1024)
+    return packing.packed_sequences(docs.orderBy("mix_time", "source"), size=1024)
 
 
 STAGES = [
