@@ -75,24 +75,18 @@ def with_base_spans(docs: DataFrame) -> DataFrame:
 
 
 def _nearby_words(spanned: DataFrame, reach: int) -> DataFrame:
-    """Each word within ``reach`` characters of a personal value on its line: the
-    document (``doc_id``, ``text_hash``), ``entity``, ``line`` (its hash), ``line_at``,
-    ``term``, ``start``, ``end``."""
+    """Each word within ``reach`` characters of a personal value, on its line or others:
+    the document (``doc_id``, ``text_hash``), ``entity``, ``term``, ``start``, ``end``."""
     def entities(kind: str) -> Column:
         return F.transform(f"_{kind}", lambda s: F.struct(
-            s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
+            s["start"].alias("start"), s["end"].alias("end"),
             F.xxhash64(F.lit(kind), F.lower(s["value"])).alias("entity")))
 
     spans = F.concat(*map(entities, PATTERNS))
     one = (spanned.where(" OR ".join(f"size(_{kind}) > 0" for kind in PATTERNS))
-           .select("doc_id", "text_hash", "text", F.explode(spans).alias("s")))
-    before = F.substring_index(F.substring("text", F.lit(1), F.col("s.start")), "\n", -1)
-    after = F.substring_index(F.substring("text", F.col("s.end") + 1, F.length("text")), "\n", 1)
-    placed = (one.withColumn("before", before).withColumn("after", after)
-              .withColumn("line", F.xxhash64(F.concat("before", "s.value", "after")))
-              .withColumn("line_at", F.col("s.start") - F.length("before"))
-              .withColumn("before", F.right(F.concat(F.lit(" "), "before"), F.lit(reach)))
-              .withColumn("after", F.left(F.concat("after", F.lit(" ")), F.lit(reach))))
+           .select("doc_id", "text_hash", F.concat(F.lit(" "), "text", F.lit(" ")).alias("padded"), F.explode(spans).alias("s")))
+    before = F.substring("padded", F.greatest(F.col("s.start") + 2 - reach, F.lit(1)), F.least(F.col("s.start") + 1, F.lit(reach)))
+    placed = one.withColumn("before", before).withColumn("after", F.substring("padded", F.col("s.end") + 2, F.lit(reach)))
     # A word cut at the far end of its snippet doesn't count.
     words = F.concat(
         F.transform(matches(F.col("before"), rf"(?<=[^\p{{L}}\p{{N}}]){_WORD}"), lambda w: F.struct(
@@ -101,37 +95,44 @@ def _nearby_words(spanned: DataFrame, reach: int) -> DataFrame:
         F.transform(matches(F.col("after"), rf"{_WORD}(?=[^\p{{L}}\p{{N}}])"), lambda w: F.struct(
             (w["start"] + F.col("s.end")).alias("start"), (w["end"] + F.col("s.end")).alias("end"),
             F.lower(w["value"]).alias("term"))))
-    return (placed.select("doc_id", "text_hash", F.col("s.entity").alias("entity"), "line", "line_at",
-                          F.explode(words).alias("w"))
-            .select("doc_id", "text_hash", "entity", "line", "line_at", "w.term", "w.start", "w.end").distinct())
+    return (placed.select("doc_id", "text_hash", F.col("s.entity").alias("entity"), F.explode(words).alias("w"))
+            .select("doc_id", "text_hash", "entity", "w.term", "w.start", "w.end").distinct())
 
 
-def revealing_terms(docs: DataFrame, near: DataFrame, least_lines: int, disclosure: float) -> DataFrame:
+def revealing_terms(docs: DataFrame, near: DataFrame, least_texts: int, disclosure: float) -> DataFrame:
     """``entity``, ``term``, ``disclosure`` for terms that reveal a personal value.
 
     Disclosure is the pointwise mutual information of term and value over the
     information of the value itself: 1 if the term never occurs without the value.
-    It is counted in lines of all documents.  Copies of a text are no evidence, so
-    pairs on fewer than ``least_lines`` different lines say nothing."""
-    place = ["doc_id", "text_hash", "line_at"]
-    pairs = (near.select("entity", "term", "line", *place).distinct().groupBy("entity", "term")
-             .agg(F.count(F.lit(1)).alias("both"), F.countDistinct("line").alias("different"))
-             .where(F.col("different") >= least_lines).checkpoint())
-    entities = (near.select("entity", *place).distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity")))
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("line"))
-    terms = lines.select(F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("line"), F.lit(_WORD), F.lit(0)))).alias("term"))
+    It is counted in documents.  Copies of a whole text are no evidence, so pairs in
+    fewer than ``least_texts`` different texts say nothing."""
+    place = ["doc_id", "text_hash"]
+    total = float(docs.count() or 1)
+
+    def told(with_term: str) -> Column:
+        shared = F.log2(F.col("both") * total / (F.col(with_term) * F.col("with_entity")))
+        own = F.log2(F.lit(total) / F.col("with_entity"))
+        return F.when(own > 0, shared / own).otherwise(0.0)
+
+    def documents_by(key: str, out: str) -> DataFrame:
+        return near.select(key, *place).distinct().groupBy(key).agg(F.count(F.lit(1)).alias(out))
+
+    # A term is in at least the documents that have it near any value.  Pairs that fail
+    # by that count fail by the whole one too, so common words needn't be counted.
+    pairs = (near.select("entity", "term", *place).distinct().groupBy("entity", "term")
+             .agg(F.count(F.lit(1)).alias("both"), F.countDistinct("text_hash").alias("different"))
+             .where(F.col("different") >= least_texts)
+             .join(documents_by("entity", "with_entity"), "entity").join(documents_by("term", "near_values"), "term")
+             .where(told("near_values") >= disclosure).checkpoint())
+    terms = docs.select(F.explode(F.array_distinct(
+        F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term"))
     counts = (terms.join(small_side(pairs.select("term").distinct()), "term", "left_semi")
               .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
-    total = docs.agg(F.sum(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1)).first()[0] or 1
-    shared = F.log2(F.col("both") * float(total) / (F.col("with_term") * F.col("with_entity")))
-    own = F.log2(F.lit(float(total)) / F.col("with_entity"))
-    return (pairs.join(counts, "term").join(entities, "entity")
-            .select("entity", "term", F.when(own > 0, shared / own).otherwise(0.0).alias("disclosure"))
+    return (pairs.join(counts, "term").select("entity", "term", told("with_term").alias("disclosure"))
             .where(F.col("disclosure") >= disclosure))
 
 
-def find_private_data(docs: DataFrame, reach: int = 80, least_lines: int = 3, disclosure: float = 0.95) -> DataFrame:
+def find_private_data(docs: DataFrame, reach: int = 80, least_texts: int = 3, disclosure: float = 0.95) -> DataFrame:
     """``docs`` with a column of spans per kind of personal data (``_email``, ``_ip``,
     ``_card``, ``_phone``) and ``_term``: words that reveal one of these values with
     their ``disclosure``, if it reaches the threshold.
@@ -140,7 +141,8 @@ def find_private_data(docs: DataFrame, reach: int = 80, least_lines: int = 3, di
     empty table gives an empty result.  Columns of these names are replaced."""
     spanned = with_base_spans(docs)
     near = _nearby_words(spanned.select("doc_id", "text", "text_hash", *(f"_{k}" for k in PATTERNS)), reach).checkpoint()
-    told = near.join(revealing_terms(docs, near, least_lines, disclosure), ["entity", "term"])
+    revealing = revealing_terms(docs, near, least_texts, disclosure).checkpoint()
+    told = near.join(small_side(revealing), ["entity", "term"])
     terms = (told.groupBy("doc_id", "text_hash", "start", "end").agg(F.max("disclosure").alias("disclosure"))
              .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
              .agg(F.sort_array(F.collect_list(F.struct("start", "end", "disclosure"))).alias("_term")).checkpoint())
