@@ -26,6 +26,26 @@ def small_side(df: DataFrame, most_rows: int = 200_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= most_rows else df
 
 
+def spread_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``left`` joined with ``right``, which has one row per key and is stored, where one
+    key may hold most of the rows of ``left``.
+
+    Keys with more than a thousandth of these rows, so fewer than a thousand keys, are
+    dealt out over several tasks.  ``left`` is computed once more to count them, unless
+    ``right`` is small enough for every task to have it whole."""
+    small = small_side(right)
+    if small is not right:
+        return left.join(small, keys, how)
+    counts = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
+    part = max(10_000, (counts.agg(F.sum("_rows")).first()[0] or 0) // 1000)
+    hot = F.broadcast(counts.where(F.col("_rows") > part)
+                      .select(*keys, F.ceil(F.col("_rows") / part).cast("int").alias("_parts")).checkpoint())
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = left.join(hot, keys, "left").withColumn("_part", F.pmod(F.monotonically_increasing_id(), parts).cast("int"))
+    copied = right.join(hot, keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.drop("_parts").join(copied.drop("_parts"), [*keys, "_part"], how).drop("_part")
+
+
 def first_by_hash(rows: DataFrame, group: str, counts: dict, most: int) -> DataFrame:
     """The ``most`` rows with the smallest ``h``, a 64-bit hash, of each group in
     ``counts`` (its rows by group; a bounded number of groups).
