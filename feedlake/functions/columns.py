@@ -167,13 +167,16 @@ def _complete_json(text: Column | str, kind: T.DataType, any_text: bool = False)
     """One complete JSON value read as ``kind``, else NULL.
 
     Spark's parser stops at the end of the first value, so the text is read as a
-    field of an object whose last field is only reached if nothing follows it.  Text
-    that goes on with further fields after its object is not noticed."""
+    field of an object whose last field is only reached if the text adds nothing but
+    further fields.  Text that may do so is also read as an array, which has no fields:
+    it must be the only element."""
     whole = T.StructType([T.StructField("value", kind), T.StructField("feedlake_complete", T.BooleanType())])
     options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     read = F.from_json(F.concat(F.lit('{"value":'), _col(text), F.lit(',"feedlake_complete":true}')), whole, options)
+    one = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), T.ArrayType(T.MapType(T.StringType(), T.StringType())))
+    alone = ~F.rlike(_col(text), F.lit(r"\}\s*,")) | F.coalesce(F.size(one) == 1, F.lit(False))
     # Through an array, so that the text is parsed once for both fields.
-    complete = F.filter(F.array(read), lambda r: r["feedlake_complete"])
+    complete = F.filter(F.array(read), lambda r: r["feedlake_complete"] & alone)
     typed = (lambda r: r["value"]) if any_text else (lambda r: _well_typed(r["value"], kind, _col(text)))
     return F.get(F.transform(complete, typed), F.lit(0))
 

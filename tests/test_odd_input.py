@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedlake.functions import columns as C
 from feedlake.operators.cleaning import clean_messages
 from feedlake.plans.incremental import load_new_messages
+from feedlake.plans.quality import malformed_messages
 from feedlake.sources import tables
 from feedlake.sources.envelopes import decode_topic_envelope
 from feedlake.sources.files import csv_scan
@@ -16,7 +17,8 @@ from feedlake.streaming import ingest, stateful
 
 def test_only_complete_objects_are_read(spark):
     good = ['{"index":5,"title":"x"}', ' {"index":5}\n', '{"index":5,"more":{"a":[1]}}']
-    bad = ['{"index":5} junk', '{"index":5}{"index":6}', '{"index":5}}', "{'index':5}", "5", "[1]", "", "{", '{"index":5', None]
+    bad = ['{"index":1},"x":1', '{"index":4},"value":{"index":9}', '{"index":5},', '{"index":5},null',
+           '{"index":5},"feedlake_complete":true}', '{"index":5}],"x":[{"index":6}', '{"index":5} junk', '{"index":5}{"index":6}', '{"index":5}}', "{'index':5}", "5", "[1]", "", "{", '{"index":5', None]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(good + bad)], "n int, value string")
     found = {r["n"]: r["ind"] for r in clean_messages(rows, "pin", keep=["n"]).collect()}
     assert found == {i: 5 if i < len(good) else None for i in range(len(good + bad))}
@@ -24,6 +26,21 @@ def test_only_complete_objects_are_read(spark):
     assert [bool(objects[i]) for i in range(len(objects))] == [True] * len(good) + [False] * len(bad)
 
 
+def test_fields_after_an_object_are_quarantined_on_every_path(spark):
+    texts = ['{"index":1},"x":1', '{"index":4},"value":{"index":9}', '{"index":5,"title":"a},b"}']
+    archive = spark.createDataFrame([("socialfeed.pin", 0, i, t) for i, t in enumerate(texts)],
+                                    "topic string, topic_partition int, message_offset long, value string")
+    assert {(r["message_offset"], r["reason"]) for r in malformed_messages(archive).collect()} == {(0, "unparsable"), (1, "unparsable")}
+    now = dt.datetime(2026, 11, 2)
+    records = spark.createDataFrame([("k", t.encode(), "socialfeed-pin", "s", str(i), now) for i, t in enumerate(texts)],
+                                    ingest.schemas.STREAM_RECORD)
+    assert {r["sequenceNumber"] for r in ingest.quarantine_records(records).collect()} == {"0", "1"}
+    assert sorted(r["ind"] or 0 for r in ingest.decode_feed(records, "pin").collect()) == [0, 0, 5]
+    bodies = spark.createDataFrame([('{"records":[{"value":{"index":1}}]}' + end,) for end in ("", ',"x":1')], "body string")
+    found = decode_topic_envelope(bodies, ingest.schemas.RAW["pin"]).select("value.index").collect()
+    assert [r["index"] for r in found] == [1]
+
+
 def test_numbers_and_bytes(spark):
     row = spark.createDataFrame([("25\n", b'{"index":5,"title":"\xff"}', "25")], "a string, b binary, c string").select(
         C.lenient_int("a"), C.payload_text("b"), C.lenient_int("c")).first()
