@@ -425,9 +425,14 @@ def proxy_request_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- streaming ---------------------------------------------------------------------
 
-def _record_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    return source.record_stream(spark, table_path(tables_dir, "stream_records"),
-                                max_files_per_trigger=files_per_batch)
+#: Bytes of record files that a micro-batch takes, so that a backlog is worked off in
+#: batches of bounded size.  Session setting ``feedlake.stream.batchBytes`` overrides it.
+BATCH_BYTES = 8 << 30
+
+
+def _record_stream(spark: SparkSession, tables_dir: str, most_bytes: int = BATCH_BYTES) -> DataFrame:
+    limit = min(most_bytes, int(spark.conf.get("feedlake.stream.batchBytes", str(BATCH_BYTES))))
+    return source.record_stream(spark, table_path(tables_dir, "stream_records"), max_bytes_per_trigger=limit)
 
 
 def _table_name(job: str, location: str) -> str:
@@ -486,7 +491,8 @@ def stream_decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedupe_ingest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream post records without producer retries into a checkpointed table."""
     loc = job_location(spark, "stream_dedupe_ingest_posts", tables_dir)
-    df = stateful.dedupe_ingest_posts(_record_stream(spark, tables_dir))
+    # Payloads of a micro-batch pass through Python.
+    df = stateful.dedupe_ingest_posts(_record_stream(spark, tables_dir, most_bytes=1 << 30))
     return ingest.run_to_table(df, _table_name("stream_dedupe_ingest_posts", loc), f"{loc}/table",
                                f"{loc}/checkpoint")
 

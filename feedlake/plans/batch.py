@@ -1,7 +1,10 @@
 """The daily batch job: a full recompute from the topic archive or its folders.
 
-The three feeds are cleaned once and written as Parquet, so each report reads
-only the columns it needs; then the nine report tables are (re)written.
+The three feeds are cleaned once and written as Parquet.  What the reports need of
+them is reduced to counted rows and bucketed by post key, so a key delivered very
+often is one row, and none of the reports' joins shuffles a feed again.  Within a bucket
+rows are sorted by time, so reports on some years skip the other row groups.  Then
+the nine report tables are (re)written.
 Running it again on the same archive gives the same tables.  Independent
 writes are submitted as concurrent Spark jobs, so small stages of one report
 do not leave the cluster idle while another waits.
@@ -9,6 +12,7 @@ do not leave the cluster idle while another waits.
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
@@ -16,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import schemas
-from feedlake.plans.report import REPORTS
+from feedlake.plans.report import REPORT_COLUMNS, REPORTS, counted_rows
 from feedlake.sources.archive import clean_feed, clean_topic_folder
 
 
@@ -28,13 +32,32 @@ def _write_all(jobs: dict[str, DataFrame], root: str, parallel: int) -> None:
         list(pool.map(write, jobs.items()))
 
 
+#: Column by which the buckets of a feed are sorted.
+SORTED_BY = {"pin": "ind", "geo": "timestamp", "user": "date_joined"}
+
+
+def store_counted(feed: DataFrame, name: str, path: str, buckets: int) -> DataFrame:
+    """Store the counted rows of feed ``name`` at ``path``, bucketed by post key."""
+    table = f"feedlake_counted_{name}_{hashlib.sha1(path.encode()).hexdigest()[:16]}"
+    (counted_rows(feed, REPORT_COLUMNS[name]).repartition(buckets, "ind")
+     .write.mode("overwrite").bucketBy(buckets, "ind").sortBy(SORTED_BY[name]).option("path", path).saveAsTable(table))
+    return feed.sparkSession.table(table)
+
+
 def write_reports(spark: SparkSession, feeds: dict[str, DataFrame], out_root: str,
                   parallel: int = 4) -> dict[str, DataFrame]:
-    """Store the cleaned ``feeds`` in ``out_root/clean/<feed>`` and every report on them in
-    ``out_root/reports/<name>``; gives the stored reports by name."""
-    _write_all(feeds, f"{out_root}/clean", parallel)
-    cleaned = {f: spark.read.parquet(f"{out_root}/clean/{f}") for f in feeds}
-    reports = {name: fn(*[cleaned[n] for n in needs]) for name, (fn, needs) in REPORTS.items()}
+    """Store the cleaned ``feeds`` in ``out_root/clean/<feed>``, their counted rows in
+    ``out_root/counted/<feed>`` and every report in ``out_root/reports/<name>``; gives the
+    stored reports by name."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def store(feed: str) -> DataFrame:
+        feeds[feed].write.mode("overwrite").parquet(f"{out_root}/clean/{feed}")
+        return store_counted(spark.read.parquet(f"{out_root}/clean/{feed}"), feed, f"{out_root}/counted/{feed}", buckets)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counted = dict(zip(feeds, pool.map(store, feeds)))
+    reports = {name: fn(*[counted[n] for n in needs]) for name, (fn, needs) in REPORTS.items()}
     _write_all(reports, f"{out_root}/reports", parallel)
     return {name: spark.read.parquet(f"{out_root}/reports/{name}") for name in REPORTS}
 

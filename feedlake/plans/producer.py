@@ -65,8 +65,9 @@ def sampled_feed_messages(spark: SparkSession, sources: dict[str, DataFrame], dr
 
 
 def write_feed_messages(messages: DataFrame, root: str) -> None:
-    """Write messages as JSON lines, one folder per topic (rerun replaces)."""
-    messages.write.mode("overwrite").partitionBy("topic").json(root)
+    """Write messages as JSON lines, one folder per topic (rerun replaces), in as many
+    files as their bytes need."""
+    messages.hint("rebalance", "topic").write.mode("overwrite").partitionBy("topic").json(root)
 
 
 def offset_row_lookup(post: DataFrame, offset: int, count: int = 1, key: str = "index") -> DataFrame:

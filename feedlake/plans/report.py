@@ -30,11 +30,28 @@ def utc_bound(text: str) -> Column:
     return C.parse_utc_timestamp(F.lit(text if len(text) > 10 else text + " 00:00:00"))
 
 
+#: What the reports read of each feed.
+REPORT_COLUMNS = {"pin": ["ind", "category", "poster_name", "follower_count"], "geo": ["ind", "country", "timestamp"],
+                  "user": ["ind", "age", "date_joined"]}
+
+
+def counted_rows(feed: DataFrame, columns: list[str]) -> DataFrame:
+    """The different rows of ``columns`` (the key as bigint) and their number, ``copies``.
+    Reports give the same for this as for the feed itself."""
+    return (feed.select(F.col("ind").cast("long").alias("ind"), *(c for c in columns if c != "ind"))
+            .groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")))
+
+
+def _rows(df: DataFrame) -> Column:
+    """The number of delivered rows, of a feed or of its counted rows."""
+    return F.sum("copies") if "copies" in df.columns else F.count(F.lit(1))
+
+
 def _copies(df: DataFrame, *attrs: Column | str, name: str) -> DataFrame:
     """(ind as bigint, attrs..., copies) over rows with a key."""
     return (df.where(F.col("ind").isNotNull())
             .groupBy(F.col("ind").cast("long").alias("ind"), *attrs)
-            .agg(F.count(F.lit(1)).alias(name)))
+            .agg(_rows(df).alias(name)))
 
 
 def _pairs(pin_side: DataFrame, other_side: DataFrame) -> DataFrame:
@@ -137,7 +154,7 @@ def users_joined_by_year(user: DataFrame, lo: str = JOIN_YEARS[0], hi: str = JOI
     """Profile rows per UTC sign-up year (named post_year), sign-up within [lo, hi]."""
     return (user.where(_in_window("date_joined", lo, hi))
             .groupBy(C.utc_year("date_joined").alias("post_year"))
-            .agg(F.count(F.lit(1)).alias("number_users_joined"))
+            .agg(_rows(user).alias("number_users_joined"))
             .orderBy("post_year"))
 
 

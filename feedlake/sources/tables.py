@@ -32,7 +32,7 @@ def work_root(spark: SparkSession) -> str:
 
 # Layout of a job's stored state, where it is not 1.  Raise a job's number when its
 # new code can't go on from what the old code stored; it then starts afresh.
-STATE_VERSIONS: dict[str, int] = {"stream_dedupe_ingest_posts": 2}
+STATE_VERSIONS: dict[str, int] = {"stream_dedupe_ingest_posts": 3}
 
 
 def job_location(spark: SparkSession, job: str, *inputs: str) -> str:

@@ -18,9 +18,14 @@ FILE_FORMATS = ("parquet", "json", "orc")
 
 
 def record_stream(spark: SparkSession, path: str | None = None, fmt: str = "parquet",
-                  max_files_per_trigger: int | None = None, **options: str) -> DataFrame:
+                  max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None,
+                  **options: str) -> DataFrame:
     """A streaming DataFrame of stream records, read from the earliest record.
 
+    Without a limit a file source takes a whole backlog as one micro-batch; with a
+    number of files, or of their bytes, it is worked off in several (a file is never
+    divided).  Connectors have limits of their own, given as ``options``.
+
     ``path`` may be a folder of files or a single file.  A ``kafka`` source is
     mapped with :func:`broker_records`; other formats (a record-stream
     connector) get ``options`` passed through and their columns are cast to
@@ -33,6 +38,8 @@ def record_stream(spark: SparkSession, path: str | None = None, fmt: str = "parq
         reader = reader.schema(schemas.STREAM_RECORD)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        elif max_bytes_per_trigger:
+            reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
         if path is not None and is_file(spark, path):
             # A file source reads folders: read the file's folder, keeping only that file.
             folder, name = path.rstrip("/").rsplit("/", 1)

@@ -3,10 +3,10 @@
 * Retry filter: a record is dropped when one with the same partition key and payload
   was read before it and arrived at most 24 hours before or after it.  Records of a
   micro-batch count as read in the order of their sequence numbers.  State holds, per
-  hash bucket of (key, payload digest), spans of arrivals.  A span is dropped a day (and
-  the allowed lateness) after the job last met one of its records, so state grows
-  with the number of live groups, not with the records of a hot group or with the
-  stream.  Time is the job's own there, so a record is never too late to be kept.
+  shard and hash bucket of (key, payload digest), spans of arrivals.  A span is dropped
+  once a record of its shard arrived 48 hours after it: only records that come over 24
+  hours late could still need it.  So state holds two days of arrivals, however much
+  history is replayed.
 * Hourly counts: a streaming aggregation whose full result is committed as a
   new table version after every micro-batch.
 * Latest state: each micro-batch is reduced to its latest row per key and stored;
@@ -39,13 +39,13 @@ _KEPT = T.StructType([
     T.StructField("approximateArrivalTimestamp", T.TimestampType()),
     T.StructField("data", T.BinaryType()),
 ])
-# What one bucket has met lately: per (partition key, payload) group, spans of arrivals,
-# each from its first to its last record, and when the job last met one of them.
+# What one bucket of a shard has met lately: its newest arrival and, per (partition key,
+# payload) group, spans of arrivals, each from its first to its last record.
 _SEEN = T.StructType([
+    T.StructField("newest_us", T.LongType()),
     T.StructField("group_key", T.ArrayType(T.StringType())),
     T.StructField("start_us", T.ArrayType(T.LongType())),
     T.StructField("end_us", T.ArrayType(T.LongType())),
-    T.StructField("met_us", T.ArrayType(T.LongType())),
 ])
 
 
@@ -56,67 +56,51 @@ def _retry_filter(horizon_us: int):
     def _filter_retries(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         """Keep the new records of one bucket unless a record of their group that was
         read before arrived within the horizon of them."""
-        if state.hasTimedOut:
-            state.remove()
-            return
+        newest, *known_spans = state.get if state.exists else (0, [], [], [])
         spans: dict[str, list[tuple]] = {}
-        for group, start, end, met in zip(*state.get) if state.exists else ():
-            spans.setdefault(group, []).append((start, end, met))
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.drop_duplicates(["shardId", "sequenceNumber"]).sort_values(["_order", "shardId"])
+        for group, start, end in zip(*known_spans):
+            spans.setdefault(group, []).append((start, end))
+        pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates("sequenceNumber").sort_values("_order")
         groups = pdf["partitionKey"].fillna("") + "\x00" + pdf["_digest"].fillna("")
         keep = []
-        for group, arrival, met in zip(groups, pdf["_arrival_us"], pdf["_met_us"]):
+        for group, arrival in zip(groups, pdf["_arrival_us"]):
             known = spans.get(group, [])
             near = [s for s in known if s[0] - horizon_us <= arrival <= s[1] + horizon_us]
             keep.append(not near)
-            joined = [*near, (arrival, arrival, met)]
-            spans[group] = [s for s in known if s not in near] + [
-                (min(s[0] for s in joined), max(s[1] for s in joined), max(s[2] for s in joined))]
-        oldest = max(state.getCurrentWatermarkMs(), 0) * 1000 - horizon_us
-        live = [(group, *s) for group, known in spans.items() for s in known if s[2] >= oldest]
-        expiry_ms = (max((s[3] for s in live), default=0) + horizon_us) // 1000 + 1
-        if not live or expiry_ms <= state.getCurrentWatermarkMs():
-            state.remove()
-        else:
-            state.update(tuple([v if isinstance(v, str) else int(v) for v in column] for column in zip(*live)))
-            state.setTimeoutTimestamp(expiry_ms)
+            joined = [*near, (arrival, arrival)]
+            spans[group] = [s for s in known if s not in near] + [(min(s[0] for s in joined), max(s[1] for s in joined))]
+        newest = max(newest, int(pdf["_arrival_us"].max()))
+        live = [(group, *s) for group, known in spans.items() for s in known if s[1] >= newest - 2 * horizon_us]
+        state.update((newest, *([v if isinstance(v, str) else int(v) for v in column] for column in zip(*live))))
         yield pdf.loc[keep, ["shardId", "sequenceNumber", "approximateArrivalTimestamp", "data"]]
 
     return _filter_retries
 
 
-def drop_retries(records: DataFrame, lateness: str = "24 hours", buckets: int | None = None) -> DataFrame:
+def drop_retries(records: DataFrame, buckets: int | None = None) -> DataFrame:
     """Streaming filter of producer retries (see module notes).
 
-    Records are grouped into ``buckets`` hash buckets of (partition key,
-    payload digest), so one Python call handles many retry groups at once
-    while a hot partition key is still spread over all buckets.  The default is
-    eight buckets per shuffle partition.  ``buckets=0`` keeps state per (key,
-    payload) group instead: one Python call per group, but a micro-batch then
-    reads and writes only the state of the groups it touches, which suits very
-    large micro-batches.  A record may arrive in the stream however late; a retry
-    is still recognised if the job met the earlier record at most a day and
-    ``lateness`` before.
-    """
+    The records of a shard are grouped into ``buckets`` hash buckets of (partition
+    key, payload digest), by default one per shuffle partition, so one Python call
+    handles many retry groups while a hot partition key is still spread over all
+    buckets.  A call gets one bucket of a micro-batch with its payloads, so give the
+    source a limit on the bytes of a micro-batch.  A record may arrive however late; a
+    retry is recognised if it arrived at most 24 hours before the newest one read from
+    its shard."""
     setting = records.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    n = 8 * (int(setting) if str(setting).isdigit() else 200) if buckets is None else buckets
+    n = buckets or (int(setting) if str(setting).isdigit() else 200)
     digest = payload_digest()
-    bucket = F.pmod(F.xxhash64("partitionKey", digest), F.lit(n)) if n > 0 else F.lit(0).cast("long")
-    keyed = (records.withColumn("_met", F.current_timestamp()).withWatermark("_met", lateness)
-             .select(bucket.alias("_bucket"), "partitionKey", digest.alias("_digest"), "shardId",
-                     "sequenceNumber", "approximateArrivalTimestamp", "data",
-                     F.unix_micros("approximateArrivalTimestamp").alias("_arrival_us"),
-                     C.numeric_order_key("sequenceNumber").alias("_order"), "_met",
-                     F.unix_micros("_met").alias("_met_us")))
-    groups = ["_bucket"] if n > 0 else ["partitionKey", "_digest"]
-    return keyed.groupBy(*groups).applyInPandasWithState(
-        _retry_filter(HORIZON_US), _KEPT, _SEEN, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def dedupe_ingest_posts(records: DataFrame, lateness: str = "24 hours", buckets: int | None = None) -> DataFrame:
+    keyed = records.select(F.pmod(F.xxhash64("partitionKey", digest), F.lit(n)).alias("_bucket"), "partitionKey",
+                           digest.alias("_digest"), "shardId", "sequenceNumber", "approximateArrivalTimestamp", "data",
+                           F.unix_micros("approximateArrivalTimestamp").alias("_arrival_us"),
+                           C.numeric_order_key("sequenceNumber").alias("_order"))
+    return keyed.groupBy("shardId", "_bucket").applyInPandasWithState(
+        _retry_filter(HORIZON_US), _KEPT, _SEEN, "append", GroupStateTimeout.NoTimeout)
+
+
+def dedupe_ingest_posts(records: DataFrame, buckets: int | None = None) -> DataFrame:
     """Post records without producer retries, cleaned, with their record id."""
-    kept = drop_retries(feed_records(records, "pin"), lateness, buckets)
+    kept = drop_retries(feed_records(records, "pin"), buckets)
     meta = ["shardId", "sequenceNumber", "approximateArrivalTimestamp"]
     kept = kept.withColumn("stream", F.lit(schemas.STREAMS["pin"]))
     return decode_feed(kept, "pin", keep=meta)

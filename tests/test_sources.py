@@ -3,8 +3,11 @@ line-free Unicode, empty strings and NULLs."""
 
 from __future__ import annotations
 
+import os
 import uuid
 
+from pyspark.sql import functions as F
+
 from feedlake.plans.snapshot import snapshot_table
 from feedlake.sources.files import csv_scan, json_topic_scan, topic_archive_sink
 from tests.conftest import assert_same_rows
@@ -40,6 +43,23 @@ def test_jdbc_snapshot_in_key_ranges(spark, scratch):
     assert_same_rows(got.collect(), rows)
 
 
+def test_archive_files_follow_the_bytes(spark, scratch):
+    """Messages of many tasks end in one file per topic partition, and a large one is divided."""
+    msgs = spark.range(20_000, numPartitions=50).select(
+        F.lit("socialfeed.pin").alias("topic"), F.when(F.col("id") % 10 == 0, F.col("id") % 3).otherwise(0).cast("int").alias("partition"),
+        F.sha2(F.col("id").cast("string"), 512).alias("value"))
+    files = lambda root: [len([f for f in os.listdir(f"{root}/topic=socialfeed.pin/partition={p}") if f.endswith(".txt")]) for p in range(3)]
+    topic_archive_sink(msgs, f"{scratch}/a", "socialfeed[.]pin")
+    assert files(f"{scratch}/a") == [1, 1, 1]
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200KB")
+    try:
+        topic_archive_sink(msgs, f"{scratch}/b", "socialfeed[.]pin")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert files(f"{scratch}/b")[0] > 1
+    assert spark.read.text(f"{scratch}/b").distinct().count() == 20_000
+
+
 def test_archive_sink_keeps_matching_topics_only(spark, scratch):
     msgs = spark.createDataFrame([("socialfeed.pin", 0, '{"index": 1}'), ("socialfeed.pin", 2, '{"index": 2}'),
                                   ("socialfeed.pins", 0, '{"index": 3}'), ("other.pin", 1, '{"index": 4}')],

@@ -11,10 +11,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from feedlake import schemas
+from feedlake import jobs, schemas
 from feedlake.functions import columns as C
 from feedlake.operators.keyed import latest_per_key
-from feedlake.sources.tables import latest_version, read_version
+from feedlake.sources.tables import job_location, latest_version, read_version
 from feedlake.streaming import ingest, source, stateful
 from tests.conftest import assert_same_rows, tables_dir
 
@@ -118,9 +118,8 @@ def brute_force_retries(pdf: pd.DataFrame) -> set:
     return kept
 
 
-@pytest.mark.parametrize("buckets", [None, 0], ids=["bucketed", "per_group"])
-def test_retry_filter_matches_brute_force(spark, parts_dir, arrival_order, scratch, buckets):
-    out = ingest.run_to_table(stateful.dedupe_ingest_posts(stream(spark, parts_dir), buckets=buckets),
+def test_retry_filter_matches_brute_force(spark, parts_dir, arrival_order, scratch):
+    out = ingest.run_to_table(stateful.dedupe_ingest_posts(stream(spark, parts_dir)),
                               unique("t_dedupe"),
                               f"{scratch}/table", f"{scratch}/ckpt")
     pins = records_table(spark).where(F.col("stream") == "socialfeed-pin") \
@@ -130,7 +129,13 @@ def test_retry_filter_matches_brute_force(spark, parts_dir, arrival_order, scrat
     expected = brute_force_retries(pins.assign(read=part if arrival_order == "in_order" else -part))
     got = {(r[0], r[1]) for r in out.select("shardId", "sequenceNumber").collect()}
     assert out.count() == len(got)
-    assert got == expected
+    if arrival_order == "in_order":
+        assert got == expected
+    else:
+        # A retry may stay if it arrived over a day before a record read earlier from its shard.
+        late = {(r.shardId, r.sequenceNumber) for r in pins.assign(part=part).itertuples()
+                if (pins["us"][(pins["shardId"] == r.shardId) & (part > r.part)] > r.us + stateful.HORIZON_US).any()}
+        assert expected <= got and got - expected <= late
     content = {(r.shardId, r.sequenceNumber): (r.partitionKey, bytes(r.data)) for r in pins.itertuples()}
     assert {content[i] for i in got} == set(content.values())           # nothing unique is lost
     assert out.columns[:3] == ["shardId", "sequenceNumber", "approximateArrivalTimestamp"]
@@ -268,8 +273,41 @@ def test_retry_chains_across_micro_batches(spark, scratch):
     pdf["us"] = pdf["ts"].map(lambda t: int(t.timestamp() * 1_000_000))
     expected = brute_force_retries(pdf)
     assert len(expected) == 5
-    for buckets in (None, 0):
+    for buckets in (None, 3):
         out = ingest.run_to_table(stateful.dedupe_ingest_posts(stream(spark, folder), buckets=buckets),
                                   unique("t_chains"), f"{scratch}/table{buckets}", f"{scratch}/ckpt{buckets}")
         got = [(r[0], r[1]) for r in out.select("shardId", "sequenceNumber").collect()]
         assert sorted(got) == sorted(expected)
+
+
+class KeptState:
+    """Stands in for a group's state in a direct call."""
+    exists = False
+
+    def update(self, value):
+        self.get, self.exists = value, True
+
+
+def test_replayed_history_leaves_two_days_of_state():
+    day, state, kept = stateful.HORIZON_US, KeptState(), 0
+    decide = stateful._retry_filter(day)
+    for n in range(365):
+        numbers = [2 * n, 2 * n + 1]
+        rows = pd.DataFrame({"shardId": "s", "sequenceNumber": [str(i) for i in numbers], "_order": [f"{i:9}" for i in numbers],
+                             "partitionKey": "k", "_digest": f"payload {n}", "_arrival_us": [n * day, n * day + 60],
+                             "approximateArrivalTimestamp": None, "data": b""})
+        kept += sum(map(len, decide(("s", 0), iter([rows]), state)))
+        assert len(state.get[1]) <= 3
+    assert kept == 365
+
+
+def test_a_backlog_runs_as_several_batches(spark, scratch):
+    write_parts(spark, f"{scratch}/in/stream_records.parquet")
+    spark.conf.set("feedlake.stream.batchBytes", "1")
+    try:
+        got = jobs.stream_ingest_posts(spark, f"{scratch}/in")
+    finally:
+        spark.conf.unset("feedlake.stream.batchBytes")
+    batches = os.listdir(f"{job_location(spark, 'stream_ingest_posts', f'{scratch}/in')}/checkpoint/commits")
+    assert len([b for b in batches if b.isdigit()]) == PARTS
+    assert_same_rows(got.collect(), ingest.decode_feed(records_table(spark), "pin").collect())
