@@ -20,10 +20,13 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def small_side(df: DataFrame, most_rows: int = 200_000) -> DataFrame:
-    """``df`` marked for broadcast where a count proves it small; otherwise
-    unmarked, so that the join shuffles.  Give it a stored table."""
-    return F.broadcast(df) if df.count() <= most_rows else df
+def small_side(df: DataFrame, most_rows: int = 200_000, most_bytes: int = 1 << 24) -> DataFrame:
+    """``df`` marked for broadcast where its rows and bytes (written as text) prove it
+    small; otherwise unmarked, so that the join shuffles.  Give it a stored table."""
+    if df.count() > most_rows:
+        return df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= most_bytes else df
 
 
 def spread_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

@@ -132,23 +132,21 @@ def fit(texts: list[str], langs: list[str], width: int = 16, passes: int = 3, ra
     return model
 
 
-def train(docs: DataFrame, most_per_language: int = 1500, most_languages: int = 200,
+def train(docs: DataFrame, most_per_language: int = 1500, most_texts: int = 300_000,
           most_chars: int = 20_000) -> LanguageModel:
     """A model of the labelled documents that are not held out.
 
-    It learns from a bounded sample: of the ``most_languages`` most frequent
-    languages, ``most_per_language`` whole texts each, picked by a hash of id and
-    text among those of up to ``most_chars`` characters."""
+    It learns every language, each from a bounded sample of whole texts, picked by a hash
+    of id and text among those of up to ``most_chars`` characters: ``most_per_language``, or
+    fewer where there are so many languages that all together would exceed ``most_texts``."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~is_held_out(F.col("doc_id")))
     short = known.where(F.length("text") <= most_chars).select("lang", "text", F.xxhash64("doc_id", "text").alias("h"))
-    often = {r["lang"]: r["count"] for r in short.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-             .limit(most_languages).collect()}
-    picked = (first_by_hash(short.select("lang", "h"), "lang", often, most_per_language)
+    counts = {r["lang"]: r["count"] for r in short.groupBy("lang").count().collect()}
+    each = max(1, min(most_per_language, most_texts // max(1, len(counts))))
+    picked = (first_by_hash(short.select("lang", "h"), "lang", counts, each)
               .groupBy("lang").agg(F.max("h").alias("last")))
-    last = {r["lang"]: r["last"] for r in picked.collect()}
-    wanted = F.lit(False)
-    for lang, h in last.items():
-        wanted = wanted | ((F.col("lang") == lang) & (F.col("h") <= h))
+    last = [F.lit(x) for r in picked.collect() for x in (r["lang"], r["last"])]
+    wanted = F.col("h") <= F.try_element_at(F.create_map(*last), F.col("lang")) if last else F.lit(False)
     rows = short.where(wanted).dropDuplicates(["h"]).orderBy("h").select("lang", "text").toPandas()
     return fit(rows["text"].tolist(), rows["lang"].tolist())
 

@@ -141,14 +141,15 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 4, distance: in
     where its group has no row with one."""
     # Stands in for a missing id: from 2^62 on, so that it comes after the real ones.
     own = F.xxhash64("text").bitwiseAND((1 << 62) - 1) + F.lit(1 << 62)
-    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), own))
-    groups = near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle_words, distance)
-    keys = (groups.groupBy(F.col("doc_id").alias("_key"))
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.coalesce(F.col("doc_id").cast("long"), own).alias("key"))
+    groups = near_duplicate_groups(keyed.select(F.col("key").alias("doc_id"), "doc.text"), shingle_words, distance)
+    keys = (groups.groupBy(F.col("doc_id").alias("key"))
             .agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count(F.lit(1)).alias("rows"))
             .where("NOT stays OR rows > 1").checkpoint())
-    single = keyed.join(keys.select("_key"), "_key", "left_anti")
-    repeated = keyed.join(keys.where("stays").select("_key"), "_key", "left_semi").dropDuplicates(["_key", "text"])
-    return single.unionByName(repeated).select(docs.columns)
+    single = keyed.join(keys.select("key"), "key", "left_anti")
+    repeated = (keyed.join(keys.where("stays").select("key"), "key", "left_semi")
+                .withColumn("text_hash", F.sha2("doc.text", 256)).dropDuplicates(["key", "text_hash"]).drop("text_hash"))
+    return single.unionByName(repeated).select(*(F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,11 @@ from feedlake.llm.vectors import best_in_rows, search_in_blocks, usable_vectors
 from feedlake.sources.tables import read_table
 
 
-QUERIES_AT_ONCE = 256
+QUERIES_AT_ONCE, PAIRS_AT_ONCE = 256, 1 << 16
+#: Rows of the first group of similar length; the next ones are twice as large each.
+FIRST_ROWS = 256
+#: Buckets of near axes hold few of the rows whose cosine with the query is below this.
+WIDE_COSINE = 0.3
 
 
 def rotate(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
@@ -27,17 +33,21 @@ def rotate(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
     return vectors
 
 
-def _same_length(vectors: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Both sides with as many columns as the next power of two.  Where lengths differ,
-    a further component brings all vectors to the same length; it is 0 in queries, so
-    that the largest products still have the smallest angles."""
-    lengths = np.linalg.norm(vectors, axis=1)
-    longest = lengths.max()
-    if lengths.min() < 0.99 * longest:
-        vectors = np.column_stack([vectors, np.sqrt(np.maximum(longest ** 2 - lengths ** 2, 0))])
-        queries = np.column_stack([queries, np.zeros(len(queries))])
+def _hashable(vectors: np.ndarray) -> np.ndarray:
+    """Unit vectors with as many columns as the next power of two."""
     more = (1 << (vectors.shape[1] - 1).bit_length()) - vectors.shape[1]
-    return np.pad(vectors, ((0, 0), (0, more))), np.pad(queries, ((0, 0), (0, more)))
+    return np.pad(vectors / np.maximum(np.linalg.norm(vectors, axis=1), 1e-300)[:, None], ((0, 0), (0, more)))
+
+
+def _length_groups(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Positions of vectors of similar length, longest first.  The first groups are small, so
+    that queries soon know what a row must reach."""
+    order, at, size = np.argsort(-lengths, kind="stable"), 0, FIRST_ROWS
+    while at < len(order):
+        alike = np.searchsorted(-lengths[order], -lengths[order[at]] / 2, side="right")
+        upto = min(at + size, max(int(alike), at + 1))
+        yield order[at:upto]
+        at, size = upto, 2 * size
 
 
 def hashed_neighbours(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int,
@@ -45,46 +55,53 @@ def hashed_neighbours(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarra
     """Each query's ``k`` best among the rows that share a bucket with it, by exact
     inner product; ties go to smaller ids.
 
-    A table rotates the vectors and puts each into the bucket of its nearest signed
-    axis.  A query looks into the buckets of its ``probes`` nearest axes."""
-    hashed, asked = _same_length(vectors, queries)
-    width = hashed.shape[1]
-    rng = np.random.default_rng(11)
-    rows, found, scores = [], [], []
-    signs = rng.choice([-1.0, 1.0], size=(tables, 3, width))
-    buckets = []
+    A table rotates the unit vectors and puts each into the bucket of its nearest signed
+    axis.  Groups of similar length come one after another.  The k-th product found so far, over
+    the lengths of query and group, is the cosine that a row must reach.  A query looks into the
+    buckets of its ``probes`` nearest axes; where a row at a wide angle could still be among the
+    best, or fewer than ``k`` are found, it goes on to all axes."""
+    unit, lengths = _hashable(vectors), np.linalg.norm(vectors, axis=1)
+    asked, sizes = _hashable(queries), np.linalg.norm(queries, axis=1)
+    width = unit.shape[1]
+    signs = np.random.default_rng(11).choice([-1.0, 1.0], size=(tables, 3, width))
+    buckets, near = [], []
     for own in signs:
-        turned = rotate(hashed, own)
+        turned = rotate(unit, own)
         axis = np.abs(turned).argmax(axis=1)
         buckets.append(axis + width * (turned[np.arange(len(turned)), axis] < 0))
+        turned = rotate(asked, own)
+        turned = np.concatenate([turned, -turned], axis=1)
+        probed = np.zeros(turned.shape, dtype=bool)
+        np.put_along_axis(probed, np.argpartition(-turned, min(probes, 2 * width) - 1, axis=1)[:, :probes], True, axis=1)
+        near.append(probed)
+    groups = list(_length_groups(lengths))
+    results = []
     for at in range(0, len(queries), QUERIES_AT_ONCE):
-        part = asked[at:at + QUERIES_AT_ONCE]
-        met = np.zeros((len(part), len(ids)), dtype=bool)
-        for own, bucket in zip(signs, buckets):
-            turned = rotate(part, own)
-            near = np.concatenate([turned, -turned], axis=1)
-            probed = np.zeros(near.shape, dtype=bool)
-            axes = np.argpartition(-near, min(probes, 2 * width) - 1, axis=1)[:, :probes]
-            np.put_along_axis(probed, axes, True, axis=1)
-            met |= probed[:, bucket]
-        met &= query_ids[at:at + len(part), None] != ids
-        for i, seen in enumerate(met, at):
-            near, exact = _rerank(queries[i], np.flatnonzero(seen), ids, vectors, k)
-            rows.append(np.full(len(near), i))
-            found.append(ids[near])
-            scores.append(exact)
-    return np.concatenate(rows), np.concatenate(found), np.concatenate(scores)
-
-
-def _rerank(query: np.ndarray, near: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` best of the rows ``near``, and their products with the query."""
-    rough = vectors[near] @ query
-    if len(near) > k:
-        near = near[rough >= np.partition(rough, len(rough) - k)[len(rough) - k] - 1e-9 * np.abs(rough).max()]
-    # Summed row by row, so that equal vectors get equal scores.
-    exact = (vectors[near] * query).sum(axis=1)
-    best = best_in_rows(np.zeros(len(near), np.int64), ids[near], exact, k)
-    return near[best], exact[best]
+        part = slice(at, at + QUERIES_AT_ONCE)
+        best = np.full(len(queries[part]), -np.inf)
+        rows, found, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        for group in groups:
+            reach = np.maximum(sizes[part] * lengths[group[0]], 1e-300)
+            live = best <= reach * (1 + 1e-9)
+            if not live.any():
+                break
+            met = np.repeat((best < WIDE_COSINE * reach)[:, None], len(group), axis=1)
+            for probed, bucket in zip(near, buckets):
+                met |= probed[part][:, bucket[group]]
+            met &= live[:, None] & (query_ids[part, None] != ids[group])
+            i, j = np.nonzero(met)
+            # Summed row by row, so that equal vectors get equal scores.
+            products = np.concatenate([(queries[part][i[x:x + PAIRS_AT_ONCE]] * vectors[group[j[x:x + PAIRS_AT_ONCE]]]).sum(axis=1)
+                                       for x in range(0, len(i), PAIRS_AT_ONCE)] or [scores[:0]])
+            better = products >= best[i]
+            rows, found, scores = (np.concatenate(x) for x in (
+                (rows, i[better]), (found, ids[group[j[better]]]), (scores, products[better])))
+            kept = best_in_rows(rows, found, scores, k)
+            rows, found, scores = rows[kept], found[kept], scores[kept]
+            full = np.flatnonzero(np.bincount(rows, minlength=len(best)) == k)
+            best[full] = scores[np.searchsorted(rows, full, side="right") - 1]
+        results.append((rows + at, found, scores))
+    return tuple(np.concatenate(x) for x in zip(*results))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, tables: int = 16, probes: int = 8) -> DataFrame:
@@ -93,8 +110,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, tables: i
 
     Every row is hashed and every block of rows keeps its own tables, so equal or
     crowded vectors don't gather in one task.  More ``tables`` or ``probes`` find more
-    of the true neighbours and cost more.  A query that finds fewer than ``k`` rows in
-    its buckets returns those; zero vectors should be left out."""
+    of the true neighbours and cost more.  Every query gets ``k`` rows, or all others if there
+    are fewer; zero vectors should be left out."""
     def search(*given):
         return hashed_neighbours(*given, tables=tables, probes=probes)
 

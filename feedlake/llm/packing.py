@@ -2,39 +2,27 @@
 
 from __future__ import annotations
 
-import base64
 import os
 import zlib
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterable, Iterator
-from functools import cache
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm.common import number_rows
+from feedlake.llm.tokens import byte_ids
 from feedlake.sources.tables import read_table
 
 END_ID = 2
-#: How the byte-level vocabulary cuts a text before it merges bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-@cache
-def _encoding(folder: str) -> tiktoken.Encoding:
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def token_ids(text: str | None, folder: str) -> np.ndarray:
-    """Ids of a whole text, then the end id.  The rank file of ``folder`` gives the
-    same ids as its ``byte_bpe_50k.json``, in a fifth of the time."""
-    return np.array([*_encoding(folder).encode_ordinary(text or ""), END_ID], dtype="<u4")
+    """Ids of a whole text, then the end id."""
+    return np.array([*byte_ids(text or "", folder), END_ID], dtype="<u4")
 
 
 def piece_bounds(length: int, size: int) -> list[tuple[int, int]]:

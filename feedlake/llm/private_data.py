@@ -6,10 +6,12 @@ would let a reader restore it from the sanitised text."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.common import small_side
+from feedlake.llm.common import small_side, spread_join
 from feedlake.sources.tables import read_table
 
 #: Patterns by kind, in the order of results.  Possessive repeats and the condition
@@ -25,22 +27,53 @@ _WORD = r"[\p{L}\p{N}]{3,}+"
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _in_slices(items: Column, kind: str, work: Callable[[Column, Column], Column], at: Column | None = None,
+               sizes: tuple[int, ...] = (4096, 64)) -> Column:
+    """What ``work(at, slice)`` gives for slices of an array, one after another, put together: a
+    struct of ``at``, where the next slice goes on, and ``out``, an array of ``kind``.
+
+    Adding to an array copies it, so one pass over a long list would take time with the
+    square of its length.  Large slices are cut into small ones."""
+    at = F.lit(0) if at is None else at
+    if not sizes:
+        return work(at, items)
+    size, *smaller = sizes
+
+    def fold(items: Column) -> Column:
+        def add(done: Column, nth: Column) -> Column:
+            part = F.slice(items, nth * size + 1, size)
+            return F.concat(done, F.array(_in_slices(part, kind, work, F.element_at(done, -1)["at"], tuple(smaller))))
+
+        slices = F.filter(F.sequence(F.lit(0), F.floor(F.size(items) / size).cast("int")), lambda nth: nth * size < F.size(items))
+        return F.aggregate(slices, F.array(F.struct(at.alias("at"), F.array().cast(kind).alias("out"))), add,
+                           lambda done: F.struct(F.element_at(done, -1)["at"].alias("at"),
+                                                 F.flatten(F.transform(done, lambda part: part["out"])).alias("out")))
+
+    return _bound(items, fold)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Spans of all matches from left to right, in code points, end exclusive: the
     text between matches gives their places."""
     between = F.split(text, pattern, -1)
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.arrays_zip(F.slice(between, F.lit(1), F.size(values)).alias("gap"), values.alias("value"))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
 
     def add(done: Column, step: Column) -> Column:
         start = done["at"] + F.length(step["gap"])
         end = start + F.length(step["value"])
         span = F.struct(start.alias("start"), end.alias("end"), step["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        return F.struct(end.alias("at"), F.concat(done["out"], F.array(span)).alias("out"))
+
+    def place(at: Column, part: Column) -> Column:
+        return F.aggregate(part, F.struct(at.alias("at"), F.array().cast(_SPANS).alias("out")), add)
 
-    found = F.aggregate(steps, begin, add, lambda done: done["spans"])
-    return F.when(F.rlike(text, F.lit(pattern)), found).otherwise(F.array().cast(_SPANS))
+    return F.when(F.rlike(text, F.lit(pattern)), _in_slices(steps, _SPANS, place)["out"]).otherwise(F.array().cast(_SPANS))
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -67,98 +100,99 @@ def base_spans(text: Column, kind: str) -> Column:
     return found if may_have is None else F.when(may_have, found).otherwise(F.array().cast(_SPANS))
 
 
-def with_base_spans(docs: DataFrame) -> DataFrame:
-    """``docs`` with one column of spans per kind, and ``text_hash``."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.withColumns({f"_{kind}": base_spans(text, kind) for kind in PATTERNS}
-                            | {"text_hash": F.xxhash64(text)})
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)))
 
 
-def _nearby_words(spanned: DataFrame, reach: int) -> DataFrame:
-    """Each word within ``reach`` characters of a personal value, on its line or others:
-    the document (``doc_id``, ``text_hash``), ``entity``, ``term``, ``start``, ``end``."""
-    def entities(kind: str) -> Column:
-        return F.transform(f"_{kind}", lambda s: F.struct(
-            s["start"].alias("start"), s["end"].alias("end"),
-            F.xxhash64(F.lit(kind), F.lower(s["value"])).alias("entity")))
-
-    spans = F.concat(*map(entities, PATTERNS))
-    one = (spanned.where(" OR ".join(f"size(_{kind}) > 0" for kind in PATTERNS))
-           .select("doc_id", "text_hash", F.concat(F.lit(" "), "text", F.lit(" ")).alias("padded"), F.explode(spans).alias("s")))
-    before = F.substring("padded", F.greatest(F.col("s.start") + 2 - reach, F.lit(1)), F.least(F.col("s.start") + 1, F.lit(reach)))
-    placed = one.withColumn("before", before).withColumn("after", F.substring("padded", F.col("s.end") + 2, F.lit(reach)))
-    # A word cut at the far end of its snippet doesn't count.
-    words = F.concat(
-        F.transform(matches(F.col("before"), rf"(?<=[^\p{{L}}\p{{N}}]){_WORD}"), lambda w: F.struct(
-            (w["start"] + F.col("s.start") - F.length("before")).alias("start"),
-            (w["end"] + F.col("s.start") - F.length("before")).alias("end"), F.lower(w["value"]).alias("term"))),
-        F.transform(matches(F.col("after"), rf"{_WORD}(?=[^\p{{L}}\p{{N}}])"), lambda w: F.struct(
-            (w["start"] + F.col("s.end")).alias("start"), (w["end"] + F.col("s.end")).alias("end"),
-            F.lower(w["value"]).alias("term"))))
-    return (placed.select("doc_id", "text_hash", F.col("s.entity").alias("entity"), F.explode(words).alias("w"))
-            .select("doc_id", "text_hash", "entity", "w.term", "w.start", "w.end").distinct())
-
-
-def revealing_terms(docs: DataFrame, near: DataFrame, least_texts: int, disclosure: float) -> DataFrame:
-    """``entity``, ``term``, ``disclosure`` for terms that reveal a personal value.
+def revealing_terms(spanned: DataFrame, least_texts: int, disclosure: float, least_bits: float) -> DataFrame:
+    """``text_hash`` and ``terms`` for texts with personal values: the words that reveal one of
+    them, each with its ``disclosure``.
 
     Disclosure is the pointwise mutual information of term and value over the
     information of the value itself: 1 if the term never occurs without the value.
-    It is counted in documents.  Copies of a whole text are no evidence, so pairs in
-    fewer than ``least_texts`` different texts say nothing."""
-    place = ["doc_id", "text_hash"]
-    total = float(docs.count() or 1)
-
-    def told(with_term: str) -> Column:
-        shared = F.log2(F.col("both") * total / (F.col(with_term) * F.col("with_entity")))
+    It is counted in documents, over whole texts.  Copies of a text are no evidence, so
+    pairs in fewer than ``least_texts`` different texts say nothing.  Nor do those that chance
+    brings about: the texts' evidence must exceed what singles out a document by
+    ``least_bits``, so a word that is rare needs more texts beside a frequent value."""
+    text = F.coalesce("doc.text", F.lit(""))
+    values = F.concat(*(F.transform(f"_{kind}", lambda s, kind=kind: F.xxhash64(F.lit(kind), F.lower(s["value"])))
+                        for kind in PATTERNS))
+    held = (spanned.where(" OR ".join(f"size(_{kind}) > 0" for kind in PATTERNS))
+            .select("text_hash", F.array_distinct(values).alias("entities"), _words(text).alias("words"))
+            .groupBy("text_hash").agg(F.count(F.lit(1)).alias("docs"), F.first("entities").alias("entities"),
+                                      F.first("words").alias("words")).checkpoint())
+    total = float(spanned.count() or 1)
+
+    def told(both: Column | str, with_term: Column | str) -> Column:
+        both, with_term = (F.col(c) if isinstance(c, str) else c for c in (both, with_term))
         own = F.log2(F.lit(total) / F.col("with_entity"))
-        return F.when(own > 0, shared / own).otherwise(0.0)
-
-    def documents_by(key: str, out: str) -> DataFrame:
-        return near.select(key, *place).distinct().groupBy(key).agg(F.count(F.lit(1)).alias(out))
-
-    # A term is in at least the documents that have it near any value.  Pairs that fail
-    # by that count fail by the whole one too, so common words needn't be counted.
-    pairs = (near.select("entity", "term", *place).distinct().groupBy("entity", "term")
-             .agg(F.count(F.lit(1)).alias("both"), F.countDistinct("text_hash").alias("different"))
-             .where(F.col("different") >= least_texts)
-             .join(documents_by("entity", "with_entity"), "entity").join(documents_by("term", "near_values"), "term")
-             .where(told("near_values") >= disclosure).checkpoint())
-    terms = docs.select(F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term"))
-    counts = (terms.join(small_side(pairs.select("term").distinct()), "term", "left_semi")
+        return F.when(own > 0, F.log2(both * total / (with_term * F.col("with_entity"))) / own).otherwise(0.0)
+
+    def recurring(items: str, item: str, out: str) -> tuple[DataFrame, DataFrame]:
+        places = held.select("text_hash", "docs", F.explode(items).alias(item))
+        often = (places.groupBy(item).agg(F.sum("docs").alias(out), F.count(F.lit(1)).alias("_texts"))
+                 .where(F.col("_texts") >= least_texts).drop("_texts").checkpoint())
+        return places, spread_join(places, often, [item])
+
+    entities, often_entities = recurring("entities", "entity", "with_entity")
+    _, often_terms = recurring("words", "term", "near_values")
+    # A term is in at least the texts that have it beside any value.  Pairs that fail by that
+    # count fail by the whole one too, so common words are left out before pairs are counted.
+    most = F.least("with_entity", "near_values")
+    frequent = often_entities.groupBy("text_hash").agg(F.max("with_entity").alias("with_entity"))
+    rare_terms = (often_terms.join(frequent, "text_hash").where(told(most, "near_values") >= disclosure).drop("with_entity", "docs"))
+    bits = F.col("different") * F.log2(F.lit(total) / F.col("with_entity"))
+    pairs = (often_entities.join(rare_terms, "text_hash").where(told(most, "near_values") >= disclosure)
+             .groupBy("entity", "term").agg(F.sum("docs").alias("both"), F.count(F.lit(1)).alias("different"),
+                                            F.first("with_entity").alias("with_entity"), F.first("near_values").alias("near_values"))
+             .where((F.col("different") >= least_texts) & (told("both", "near_values") >= disclosure)
+                    & (bits >= F.log2(F.lit(total)) + least_bits)).checkpoint())
+    wanted = small_side(pairs.select("term").distinct().checkpoint())
+    counts = (spanned.select(F.explode(_words(text)).alias("term")).join(wanted, "term", "left_semi")
               .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
-    return (pairs.join(counts, "term").select("entity", "term", told("with_term").alias("disclosure"))
-            .where(F.col("disclosure") >= disclosure))
+    revealing = (pairs.join(counts, "term").select("entity", "term", told("both", "with_term").alias("disclosure"))
+                 .where(F.col("disclosure") >= disclosure)
+                 .groupBy("entity").agg(F.collect_list(F.struct("term", "disclosure")).alias("terms")).checkpoint())
+    # A text need not hold all these terms; those that it lacks have no place in it.
+    return (spread_join(entities, revealing, ["entity"]).select("text_hash", F.explode("terms").alias("t"))
+            .groupBy("text_hash", "t.term").agg(F.max("t.disclosure").alias("disclosure"))
+            .groupBy("text_hash").agg(F.collect_list(F.struct("term", "disclosure")).alias("terms")))
 
 
-def find_private_data(docs: DataFrame, reach: int = 80, least_texts: int = 3, disclosure: float = 0.95) -> DataFrame:
+def find_private_data(docs: DataFrame, least_texts: int = 3, disclosure: float = 0.95, least_bits: float = 10) -> DataFrame:
     """``docs`` with a column of spans per kind of personal data (``_email``, ``_ip``,
     ``_card``, ``_phone``) and ``_term``: words that reveal one of these values with
     their ``disclosure``, if it reaches the threshold.
 
-    Null texts count as empty.  Rows that share id and text get the same spans.  An
+    Null texts count as empty.  Rows that share a text get the same spans.  An
     empty table gives an empty result.  Columns of these names are replaced."""
-    spanned = with_base_spans(docs)
-    near = _nearby_words(spanned.select("doc_id", "text", "text_hash", *(f"_{k}" for k in PATTERNS)), reach).checkpoint()
-    revealing = revealing_terms(docs, near, least_texts, disclosure).checkpoint()
-    told = near.join(small_side(revealing), ["entity", "term"])
-    terms = (told.groupBy("doc_id", "text_hash", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-             .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-             .agg(F.sort_array(F.collect_list(F.struct("start", "end", "disclosure"))).alias("_term")).checkpoint())
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    new = [f"_{kind}" for kind in [*PATTERNS, "term"]]
+    kept = [c for c in docs.columns if c not in new]
+    text = F.coalesce("doc.text", F.lit(""))
+    spanned = docs.select(F.struct(*kept).alias("doc")).withColumns(
+        {f"_{kind}": base_spans(text, kind) for kind in PATTERNS} | {"text_hash": F.xxhash64(text)})
+    revealing = revealing_terms(spanned, least_texts, disclosure, least_bits).checkpoint()
     base = F.concat(*(f"_{kind}" for kind in PATTERNS))
-    apart = F.filter("_term", lambda t: ~F.exists(base, lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    return (spanned.drop("_term").join(small_side(terms), same, "left").drop("_id", "_hash", "text_hash")
-            .withColumn("_term", F.coalesce(apart, F.array().cast("array<struct<start:int,end:int,disclosure:double>>"))))
+
+    def known(word: Column) -> Column:
+        same = F.filter("terms", lambda t: t["term"] == F.lower(word["value"]))
+        return F.struct(word["start"].alias("start"), word["end"].alias("end"), F.get(same, F.lit(0))["disclosure"].alias("disclosure"))
+
+    def is_apart(word: Column) -> Column:
+        return word["disclosure"].isNotNull() & ~F.exists(base, lambda b: (b["start"] < word["end"]) & (word["start"] < b["end"]))
+
+    terms = F.when(F.col("terms").isNotNull(), F.filter(F.transform(matches(text, _WORD), known), is_apart))
+    return (spread_join(spanned, revealing, ["text_hash"], "left")
+            .withColumn("_term", F.coalesce(terms, F.array().cast("array<struct<start:int,end:int,disclosure:double>>")))
+            .select(*(F.col("doc")[c].alias(c) for c in kept), *new))
 
 
 def sanitise(docs: DataFrame, remove_from: float = 0.99, **limits: float) -> DataFrame:
     """``docs`` with personal data replaced in ``text`` by its kind, as ``<EMAIL>``.
     Revealing words are generalised to ``<TERM>``, or removed from the disclosure
     ``remove_from`` on.  ``n_chars``, if there, is counted anew; texts without
-    personal data stay as they are."""
-    found = find_private_data(docs, **limits)
+    personal data stay as they are.  Columns that ``find_private_data`` would replace stay too."""
+    found = find_private_data(docs.select(F.struct(*docs.columns).alias("all"), "text"), **limits)
 
     def marked(kind: str) -> Column:
         return F.transform(f"_{kind}", lambda s: F.struct(
@@ -167,20 +201,28 @@ def sanitise(docs: DataFrame, remove_from: float = 0.99, **limits: float) -> Dat
     terms = F.transform("_term", lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"),
         F.when(s["disclosure"] >= remove_from, "").otherwise("<TERM>").alias("mark")))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def add(done: Column, s: Column) -> Column:
-        gap = F.substring("text", done["at"] + 1, s["start"] - done["at"])
-        parts = F.when(s["start"] >= done["at"], F.concat(done["parts"], F.array(gap, s["mark"]))).otherwise(done["parts"])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), parts.alias("parts"))
-
-    rest = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring("text", done["at"] + 1, F.length("text")))
-    clean = F.when(F.size("_marks") > 0, F.aggregate("_marks", begin, add, rest)).otherwise(F.col("text"))
-    changed = found.withColumn("_marks", F.sort_array(F.concat(*map(marked, PATTERNS), terms))).withColumn("text", clean)
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.size("_marks") > 0, F.length("text").cast("long"))
-                                     .otherwise(F.col("n_chars")))
-    return changed.select(docs.columns)
+
+    def replace(at: Column, part: Column) -> Column:
+        """The text from ``at`` to the end of these marks, in pieces."""
+        upto = F.greatest(at, F.array_max(F.transform(part, lambda s: s["end"])))
+
+        def pieces(here: Column) -> Column:
+            def add(done: Column, s: Column) -> Column:
+                gap = F.substring(here, done["at"] - at + 1, s["start"] - done["at"])
+                out = F.when(s["start"] >= done["at"], F.concat(done["out"], F.array(gap, s["mark"]))).otherwise(done["out"])
+                return F.struct(F.greatest(done["at"], s["end"]).alias("at"), out.alias("out"))
+
+            return F.aggregate(part, F.struct(at.alias("at"), F.array().cast("array<string>").alias("out")), add)
+
+        return _bound(F.substring("text", at + 1, upto - at), pieces)
+
+    last = F.array_max(F.transform("_marks", lambda s: s["end"]))
+    clean = F.concat(F.array_join(_in_slices(F.col("_marks"), "array<string>", replace)["out"], ""), F.substring("text", last + 1, F.length("text")))
+    changed = (found.withColumn("_marks", F.sort_array(F.concat(*map(marked, PATTERNS), terms)))
+               .withColumn("_clean", F.when(F.size("_marks") > 0, clean).otherwise(F.col("text"))))
+    new = {"text": F.col("_clean"), "n_chars": F.when(F.size("_marks") > 0, F.length("_clean").cast("long"))
+           .otherwise(F.col("all")["n_chars"]) if "n_chars" in docs.columns else None}
+    return changed.select(*(new.get(c, F.col("all")[c]).alias(c) for c in docs.columns))
 
 
 def document_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.sources.tables import read_table, work_root
+from feedlake.sources.tables import qualified, read_table, work_root
 
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
 TASK_BYTES = 1 << 25
@@ -118,6 +118,7 @@ def read_frame(file, frame: tuple[int, int, int]) -> bytes:
 
 
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder; without a scheme, it is on this machine."""
     return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
 
 
@@ -131,6 +132,7 @@ def write_bundles(pages: DataFrame, folder: str, frame_bytes: int = 1 << 20, bun
     and urls are left out of their record; rows that repeat are written as often as
     they come.  The places are stored in ``folder`` too; files that a failed task left
     behind are in no place."""
+    folder = qualified(pages.sparkSession, folder)
     written = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce("html", F.lit("")).cast("binary")
     coded = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("payload"), F.sha1(html).alias("digest"))
@@ -186,6 +188,7 @@ def read_record(folder: str, file: str, frame: int, start: int, length: int) ->
 def read_bundles(places: DataFrame, folder: str, with_payload: bool = True) -> DataFrame:
     """All records of the bundles in ``places``, one row each, checked against their
     digests.  Without payloads, that column is null."""
+    folder = qualified(places.sparkSession, folder)
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = _file_system(folder)

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -74,3 +76,15 @@ def test_line_marginals_equal_enumeration(sizes):
             total += weight
             chances += weight * np.array(labels)
         assert np.allclose(found[a:b], chances / total)
+
+
+def test_more_than_200_languages(spark):
+    """Languages made up for the test: each has its own few words."""
+    rng = random.Random(3)
+    words = {f"l{n:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(4)] for n in range(205)}
+    rows = [(n * 100 + i, lang, " ".join(rng.choices(own, k=12))) for n, (lang, own) in enumerate(words.items()) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    model = language.train(docs)
+    assert model.languages == sorted(words)
+    found = language.identify(docs, model).where("lang = lang_pred").count()
+    assert found > 0.9 * len(rows)

@@ -1,6 +1,7 @@
 import os
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -14,18 +15,15 @@ from tests.conftest import tables_dir
 tokenizers = pytest.importorskip("tokenizers")
 
 
-@pytest.fixture(scope="module")
-def tokenizer():
-    made = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    made.encode_special_tokens = True
-    return made
+@cache
+def json_tokenizer():
+    return tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.text(max_size=60) | st.text(alphabet="ab 's\n\t'1é中! ", max_size=60))
 def test_ids_equal_the_json_tokenizer(text):
     made = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    made.encode_special_tokens = True
     assert token_ids(text, os.environ["TOKENIZER_DIR"]).tolist() == made.encode(text, add_special_tokens=False).ids + [2]
 
 

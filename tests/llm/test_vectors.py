@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from feedlake.llm.nearest_neighbours import embedding_neighbours, nearest_neighbours
+from feedlake.llm.nearest_neighbours import embedding_neighbours, hashed_neighbours, nearest_neighbours
 from feedlake.llm.top_products import embedding_top_products, largest_products, top_products
 from feedlake.llm.vectors import search_in_blocks, usable_vectors
 from tests.conftest import tables_dir
@@ -70,6 +70,33 @@ def test_neighbours_are_mostly_the_true_ones(spark):
     assert hits / total >= 0.93
 
 
+@pytest.mark.parametrize("kind", ["unit", "one very long", "log-normal"])
+def test_recall_whatever_the_lengths(kind):
+    rng = np.random.default_rng(8)
+    v = rng.normal(size=(2000, 64))
+    v /= np.linalg.norm(v, axis=1)[:, None]
+    if kind == "one very long":
+        v[3] *= 50
+    if kind == "log-normal":
+        v *= rng.lognormal(size=(2000, 1))
+    ids = np.arange(2000)
+    rows, found, _ = hashed_neighbours(ids[::20], v[::20], ids, v, 20, tables=16, probes=8)
+    hits = 0
+    for n, i in enumerate(ids[::20]):
+        scores = v @ v[i]
+        scores[i] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20]) & set(found[rows == n]))
+    assert hits / 2000 >= 0.9
+
+
+def test_all_others_are_neighbours_where_they_are_few(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, [float(x) for x in rng.normal(size=64)]) for i in range(16)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = nearest_neighbours(table, table.where("vec_id = 3"), 20).collect()
+    assert [(r["rank"], r["vec_id"]) for r in sorted(found)] == [(n, i) for (_, n), (i, _) in brute_force(dict(rows), {3: rows[3][1]}, 20).items()]
+
+
 def test_neighbours_of_copies_and_other_lengths(spark):
     rng = np.random.default_rng(6)
     rows = [(i, [1.0, 2.0, 0.5]) for i in range(300)] + [(1000 + i, [float(x) for x in rng.normal(size=3) * (i % 5 + 1)]) for i in range(300)]
