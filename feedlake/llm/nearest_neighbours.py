@@ -12,7 +12,7 @@ from feedlake.llm.vectors import best_in_rows, search_in_blocks, usable_vectors
 from feedlake.sources.tables import read_table
 
 
-QUERIES_AT_ONCE, PAIRS_AT_ONCE = 256, 1 << 16
+QUERIES_AT_ONCE = 256
 #: Rows of the first group of similar length; the next ones are twice as large each.
 FIRST_ROWS = 256
 #: Buckets of near axes hold few of the rows whose cosine with the query is below this.
@@ -20,23 +20,25 @@ WIDE_COSINE = 0.3
 
 
 def rotate(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
-    """Pseudo-random rotation: three rounds of sign flips and a fast Hadamard
-    transform.  The number of columns is a power of two."""
+    """Pseudo-random rotation of the columns: three rounds of sign flips and a fast
+    Hadamard transform.  The number of rows is a power of two."""
     for flips in signs:
-        vectors = vectors * flips
+        vectors = vectors * flips[:, None]
         half = 1
-        while half < vectors.shape[1]:
-            pairs = vectors.reshape(len(vectors), -1, 2, half)
-            vectors = np.stack([pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]], axis=2)
-            vectors = vectors.reshape(len(vectors), -1)
+        while half < len(vectors):
+            pairs = vectors.reshape(-1, 2, half, vectors.shape[1])
+            first = pairs[:, 0].copy()
+            pairs[:, 0] += pairs[:, 1]
+            np.subtract(first, pairs[:, 1], out=pairs[:, 1])
             half *= 2
     return vectors
 
 
 def _hashable(vectors: np.ndarray) -> np.ndarray:
-    """Unit vectors with as many columns as the next power of two."""
+    """Unit vectors as columns, with as many rows as the next power of two."""
     more = (1 << (vectors.shape[1] - 1).bit_length()) - vectors.shape[1]
-    return np.pad(vectors / np.maximum(np.linalg.norm(vectors, axis=1), 1e-300)[:, None], ((0, 0), (0, more)))
+    unit = vectors / np.maximum(np.linalg.norm(vectors, axis=1), 1e-300)[:, None]
+    return np.pad(unit.T.astype(np.float32), ((0, more), (0, 0)))
 
 
 def _length_groups(lengths: np.ndarray) -> Iterator[np.ndarray]:
@@ -62,22 +64,23 @@ def hashed_neighbours(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarra
     best, or fewer than ``k`` are found, it goes on to all axes."""
     unit, lengths = _hashable(vectors), np.linalg.norm(vectors, axis=1)
     asked, sizes = _hashable(queries), np.linalg.norm(queries, axis=1)
-    width = unit.shape[1]
-    signs = np.random.default_rng(11).choice([-1.0, 1.0], size=(tables, 3, width))
+    width = len(unit)
+    signs = np.random.default_rng(11).choice(np.array([-1, 1], np.float32), size=(tables, 3, width))
     buckets, near = [], []
     for own in signs:
         turned = rotate(unit, own)
-        axis = np.abs(turned).argmax(axis=1)
-        buckets.append(axis + width * (turned[np.arange(len(turned)), axis] < 0))
+        axis = np.abs(turned).argmax(axis=0)
+        buckets.append(axis + width * (turned[axis, np.arange(len(axis))] < 0))
         turned = rotate(asked, own)
-        turned = np.concatenate([turned, -turned], axis=1)
+        turned = np.concatenate([turned, -turned])
         probed = np.zeros(turned.shape, dtype=bool)
-        np.put_along_axis(probed, np.argpartition(-turned, min(probes, 2 * width) - 1, axis=1)[:, :probes], True, axis=1)
+        np.put_along_axis(probed, np.argpartition(-turned, min(probes, 2 * width) - 1, axis=0)[:probes], True, axis=0)
         near.append(probed)
     groups = list(_length_groups(lengths))
     results = []
     for at in range(0, len(queries), QUERIES_AT_ONCE):
         part = slice(at, at + QUERIES_AT_ONCE)
+        near_part = [np.ascontiguousarray(probed[:, part]) for probed in near]
         best = np.full(len(queries[part]), -np.inf)
         rows, found, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         for group in groups:
@@ -85,14 +88,16 @@ def hashed_neighbours(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarra
             live = best <= reach * (1 + 1e-9)
             if not live.any():
                 break
-            met = np.repeat((best < WIDE_COSINE * reach)[:, None], len(group), axis=1)
-            for probed, bucket in zip(near, buckets):
-                met |= probed[part][:, bucket[group]]
-            met &= live[:, None] & (query_ids[part, None] != ids[group])
-            i, j = np.nonzero(met)
+            met = np.repeat((best < WIDE_COSINE * reach)[None], len(group), axis=0)
+            for probed, bucket in zip(near_part, buckets):
+                met |= probed[bucket[group]]
+            met &= live & (query_ids[part] != ids[group][:, None])
+            # One matrix product costs less than to pick out the pairs that met; the others don't count.
+            rough = np.where(met, vectors[group] @ queries[part].T, -np.inf)
+            bar = best if len(group) <= k else np.maximum(best, np.partition(rough, len(group) - k, axis=0)[len(group) - k])
+            j, i = np.nonzero(met & (rough >= bar - 1e-9 * reach))
             # Summed row by row, so that equal vectors get equal scores.
-            products = np.concatenate([(queries[part][i[x:x + PAIRS_AT_ONCE]] * vectors[group[j[x:x + PAIRS_AT_ONCE]]]).sum(axis=1)
-                                       for x in range(0, len(i), PAIRS_AT_ONCE)] or [scores[:0]])
+            products = (queries[part][i] * vectors[group[j]]).sum(axis=1)
             better = products >= best[i]
             rows, found, scores = (np.concatenate(x) for x in (
                 (rows, i[better]), (found, ids[group[j[better]]]), (scores, products[better])))
