@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from feedlake.plans.snapshot import snapshot_table
-from feedlake.sources.files import csv_scan, json_topic_scan, topic_archive_sink
+from feedlake.sources.files import csv_scan, jdbc_balanced_scan, json_topic_scan, topic_archive_sink
 from tests.conftest import assert_same_rows
 
 # Made-up rows for the round trips below.
@@ -43,6 +43,17 @@ def test_jdbc_snapshot_in_key_ranges(spark, scratch):
     assert_same_rows(got.collect(), rows)
 
 
+def test_crowded_keys_are_read_in_even_ranges(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    keys = [(k,) for k in [*range(1000), 10**12, None]]
+    spark.createDataFrame(keys, "id bigint").coalesce(1).write.jdbc(url, "src", properties=driver)
+    df = jdbc_balanced_scan(spark, url, "src", '"id"', 4, **driver)
+    sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 350
+    assert_same_rows(df.collect(), keys)
+
+
 def test_archive_files_follow_the_bytes(spark, scratch):
     """Messages of many tasks end in one file per topic partition, and a large one is divided."""
     msgs = spark.range(20_000, numPartitions=50).select(
