@@ -19,7 +19,7 @@ from feedlake.plans import (batch, incremental, posts, producer, proxy, quality,
                             streams)
 from feedlake.sources import archive
 from feedlake.streaming import ingest, source, stateful
-from feedlake.sources.tables import job_location, latest_version, read_table, read_version, table_path, write_table
+from feedlake.sources.tables import job_location, read_table, table_path, write_table
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,18 +159,14 @@ def _merged(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFra
     return posts.latest_deliveries(cleaned, columns)
 
 
-def default_buckets(spark: SparkSession) -> int:
-    """Bucket count of a new keyed table: the session's shuffle partitions."""
-    setting = str(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return int(setting) if setting.isdigit() else 200
-
-
 def posts_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the post messages archived since the last run into the keyed post table (a
-    new committed version, bucketed by ind) and return its cleaned columns."""
-    root = job_location(spark, "posts_table_merge", tables_dir)
-    table = incremental.merge_new_posts(spark, _archive(spark, tables_dir), root, default_buckets(spark))
-    return table.select(*schemas.CLEAN_PIN_COLUMNS)
+    """Write the table of posts, one row per key from its latest archived delivery, and
+    return it.  It follows from the archive alone, so a run on the same messages, also one
+    after a failure, gives the same table."""
+    path = job_location(spark, "posts_table_merge", tables_dir)
+    latest = _merged(spark, tables_dir, [c for c in schemas.CLEAN_PIN_COLUMNS if c != "ind"])
+    write_table(latest.withColumn("ind", F.col("ind").cast("int")), path)
+    return spark.read.parquet(path)
 
 
 def enriched_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -497,37 +493,27 @@ def stream_dedupe_ingest_posts(spark: SparkSession, tables_dir: str) -> DataFram
                                f"{loc}/checkpoint")
 
 
-def _versioned_stream(df: DataFrame, loc: str, write, mode: str) -> DataFrame:
-    spark = df.sparkSession
-    query = (df.writeStream.outputMode(mode).option("checkpointLocation", f"{loc}/checkpoint")
-             .foreachBatch(write).trigger(availableNow=True).start())
-    query.awaitTermination()
-    version = latest_version(spark, f"{loc}/table")
-    if version is None:
-        return spark.createDataFrame([], df.schema)
-    return read_version(spark, f"{loc}/table", version)
+def _run_batches(df: DataFrame, loc: str, store, mode: str) -> None:
+    """Hand everything available to ``store``, micro-batch by micro-batch."""
+    (df.writeStream.outputMode(mode).option("checkpointLocation", f"{loc}/checkpoint")
+     .foreachBatch(store).trigger(availableNow=True).start().awaitTermination())
 
 
 def stream_posts_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming post record counts per arrival hour and category, committed as
-    a new table version after each micro-batch."""
+    """Streaming post record counts per arrival hour and category, current after each
+    micro-batch."""
     loc = job_location(spark, "stream_posts_per_hour", tables_dir)
-    df = stateful.posts_per_hour(_record_stream(spark, tables_dir))
-    return _versioned_stream(df, loc, stateful.commit_versions(f"{loc}/table"), "complete") \
-        .select("hour_start", "category", "records")
+    counts = stateful.posts_per_hour(_record_stream(spark, tables_dir))
+    _run_batches(counts, loc, stateful.store_changes(f"{loc}/table"), "update")
+    return stateful.current_hourly_counts(spark, f"{loc}/table")
 
 
 def stream_latest_post_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reduce each micro-batch of post records to its latest row per key, then merge
-    these rows into the latest-row-per-key table."""
+    """Merge each micro-batch of post records into the table of the latest row per key."""
     loc = job_location(spark, "stream_latest_post_state", tables_dir)
-    df = ingest.decode_feed(_record_stream(spark, tables_dir), "pin",
-                            keep=["approximateArrivalTimestamp", "sequenceNumber", "shardId"])
-    query = (df.writeStream.option("checkpointLocation", f"{loc}/checkpoint")
-             .foreachBatch(stateful.store_latest_posts(f"{loc}/batches")).trigger(availableNow=True).start())
-    query.awaitTermination()
-    table = stateful.merge_latest_posts(spark, f"{loc}/batches", f"{loc}/table", default_buckets(spark))
-    return table.select(*schemas.CLEAN_PIN_COLUMNS)
+    posts_ = ingest.decode_feed(_record_stream(spark, tables_dir), "pin", keep=stateful.RECORD_ID)
+    _run_batches(posts_, loc, stateful.store_latest_posts(f"{loc}/table"), "append")
+    return stateful.latest_posts(spark, f"{loc}/table")
 
 
 # --- scheduled batch ----------------------------------------------------------------

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake import schemas
 from feedlake.functions import columns as C
 from feedlake.operators.aggregates import weighted_lower_percentiles
 from feedlake.operators.keyed import latest_per_key
@@ -29,9 +28,6 @@ def latest_deliveries(cleaned: DataFrame, columns: list[str]) -> DataFrame:
     return latest_per_key(df, "ind", DELIVERY_ORDER, ["ind", *columns])
 
 
-MERGED_COLUMNS = schemas.CLEAN_PIN_COLUMNS + MESSAGE_COLUMNS
-
-
 # Cleaned columns of each feed that the enriched post is built from.
 ENRICHED_SOURCES = {
     "pin": ["ind", "title", "category", "poster_name", "follower_count"],

@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -32,7 +31,8 @@ def work_root(spark: SparkSession) -> str:
 
 # Layout of a job's stored state, where it is not 1.  Raise a job's number when its
 # new code can't go on from what the old code stored; it then starts afresh.
-STATE_VERSIONS: dict[str, int] = {"stream_dedupe_ingest_posts": 3}
+STATE_VERSIONS: dict[str, int] = {"stream_dedupe_ingest_posts": 3, "posts_table_merge": 2, "stream_posts_per_hour": 2,
+                                  "stream_latest_post_state": 2}
 
 
 def job_location(spark: SparkSession, job: str, *inputs: str) -> str:
@@ -67,34 +67,3 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a Parquet table; a rerun with mode 'overwrite' replaces it."""
     df.write.mode(mode).parquet(path)
-
-
-def committed_versions(spark: SparkSession, root: str) -> DataFrame:
-    """Versions of a versioned table whose commit marker exists."""
-    if not path_exists(spark, f"{root}/_commits"):
-        return spark.range(0).select(F.col("id").alias("version"))
-    return spark.read.parquet(f"{root}/_commits").select(F.col("version").cast("long"))
-
-
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """The newest committed version number, or None."""
-    if not path_exists(spark, f"{root}/_commits"):
-        return None
-    row = committed_versions(spark, root).agg(F.max("version")).first()
-    return None if row is None or row[0] is None else int(row[0])
-
-
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    """Write one version of a versioned table, then its commit marker.
-
-    A version that failed midway has no marker and is overwritten by the
-    next attempt with the same number; readers only see committed versions.
-    """
-    spark = df.sparkSession
-    df.write.mode("overwrite").parquet(f"{root}/data/version={version}")
-    (spark.range(1).select(F.lit(version).cast("long").alias("committed"))
-     .write.mode("overwrite").parquet(f"{root}/_commits/version={version}"))
-
-
-def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return spark.read.parquet(f"{root}/data/version={version}")

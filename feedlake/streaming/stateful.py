@@ -7,10 +7,8 @@
   once a record of its shard arrived 48 hours after it: only records that come over 24
   hours late could still need it.  So state holds two days of arrivals, however much
   history is replayed.
-* Hourly counts: a streaming aggregation whose full result is committed as a
-  new table version after every micro-batch.
-* Latest state: each micro-batch is reduced to its latest row per key and stored;
-  a merge brings the stored batches into the table, bucketed by key, in one go.
+* Hourly counts and latest rows: each micro-batch adds the rows that it changed to a plain
+  table, and readers take the newest row of each key.  So every micro-batch shows at once.
 """
 
 from __future__ import annotations
@@ -27,8 +25,7 @@ from feedlake import schemas
 from feedlake.functions import columns as C
 from feedlake.operators.keyed import latest_per_key
 from feedlake.plans.streams import payload_digest
-from feedlake.sources import keyed
-from feedlake.sources.tables import committed_versions, write_version
+from feedlake.sources.tables import path_exists
 from feedlake.streaming.ingest import decode_feed, feed_records
 
 HORIZON_US = 24 * 3600 * 1_000_000
@@ -113,42 +110,46 @@ def posts_per_hour(records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records")))
 
 
-def commit_versions(root: str):
-    """foreachBatch function that commits each micro-batch's full result as
-    table version ``batch_id`` (re-running a batch rewrites the same version)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, root, batch_id)
-    return write
+def store_changes(table: str):
+    """foreachBatch function that stores the rows of a micro-batch as partition ``batch``
+    of a plain Parquet table.  A micro-batch that runs again after a stop replaces its
+    own partition, so nothing is lost or repeated."""
+    def store(rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+    return store
+
+
+def _stored(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """Rows of all micro-batches so far; none before the first."""
+    schema = f"{schema}, batch bigint"
+    return spark.read.schema(schema).parquet(table) if path_exists(spark, table) else spark.createDataFrame([], schema)
 
 
+def current_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Counts as of the last stored micro-batch, from a table of changed counts."""
+    changes = _stored(spark, table, "hour_start timestamp, category string, records bigint")
+    return changes.groupBy("hour_start", "category").agg(F.max_by("records", "batch").alias("records"))
+
+
+RECORD_ID = ["approximateArrivalTimestamp", "sequenceNumber", "shardId"]
 POST_ORDER = ["approximateArrivalTimestamp", "_seq", "shardId"]
-_POST_STATE = schemas.CLEAN_PIN_COLUMNS + ["approximateArrivalTimestamp", "sequenceNumber", "shardId", "_seq"]
 
 
-def store_latest_posts(batches: str):
-    """foreachBatch function that stores a micro-batch's latest row per key (of cleaned
-    post rows with arrival, sequence and shard) as version ``batch_id`` below
-    ``batches``.  It neither reads nor writes any other key."""
-    def store(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_seq", C.numeric_order_key("sequenceNumber"))
-        write_version(latest_per_key(rows, "ind", POST_ORDER, _POST_STATE), batches, batch_id)
+def store_latest_posts(table: str):
+    """foreachBatch function that merges a micro-batch of cleaned post rows with their
+    record id into the table that :func:`latest_posts` reads.  Only the latest row of each
+    key in the micro-batch is written; the rows of earlier ones stay as they are, so the
+    cost follows the new records, not the table."""
+    changes = store_changes(table)
+
+    def store(rows: DataFrame, batch_id: int) -> None:
+        rows = rows.withColumn("_seq", C.numeric_order_key("sequenceNumber"))
+        changes(latest_per_key(rows, "ind", POST_ORDER, [*schemas.CLEAN_PIN_COLUMNS, *POST_ORDER]), batch_id)
     return store
 
 
-def merge_latest_posts(spark: SparkSession, batches: str, table: str, buckets: int) -> DataFrame:
-    """Merge the micro-batches stored since the last merge into the latest-row-per-key
-    table and return it.  This may run beside the stream, as often as readers need it.
-
-    A version of the table bears the number of the last micro-batch in it, which tells
-    the next merge where to go on."""
-    found = keyed.current(spark, table)
-    new = committed_versions(spark, batches).where(F.col("version") > (-1 if found is None else found[0]))
-    versions = sorted(r["version"] for r in new.collect())
-    schema = T.StructType([*schemas.CLEAN_PIN.fields,
-                           *[f for f in schemas.STREAM_RECORD.fields if f.name in _POST_STATE],
-                           T.StructField("_seq", T.StringType())])
-    if versions:
-        rows = spark.read.schema(schema).parquet(*[f"{batches}/data/version={v}" for v in versions])
-        keyed.merge_into(spark, table, rows, "ind", POST_ORDER, _POST_STATE, buckets, version=versions[-1])
-    stored = keyed.read_current(spark, table, "ind", spark.createDataFrame([], schema).select(*_POST_STATE).schema)
-    return spark.createDataFrame([], schema) if stored is None else stored
+def latest_posts(spark: SparkSession, table: str) -> DataFrame:
+    """The latest cleaned row per post key, as of the last stored micro-batch."""
+    posts = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.CLEAN_PIN.fields)
+    rows = _stored(spark, table, f"{posts}, approximateArrivalTimestamp timestamp, _seq string, shardId string")
+    return latest_per_key(rows, "ind", POST_ORDER, schemas.CLEAN_PIN_COLUMNS)

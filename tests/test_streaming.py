@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedlake import jobs, schemas
 from feedlake.functions import columns as C
 from feedlake.operators.keyed import latest_per_key
-from feedlake.sources.tables import job_location, latest_version, read_version
+from feedlake.sources.tables import job_location
 from feedlake.streaming import ingest, source, stateful
 from tests.conftest import assert_same_rows, tables_dir
 
@@ -142,11 +142,11 @@ def test_retry_filter_matches_brute_force(spark, parts_dir, arrival_order, scrat
 
 
 def test_hourly_counts_match_batch(spark, parts_dir, scratch):
-    query = (stateful.posts_per_hour(stream(spark, parts_dir)).writeStream.outputMode("complete")
+    query = (stateful.posts_per_hour(stream(spark, parts_dir)).writeStream.outputMode("update")
              .option("checkpointLocation", f"{scratch}/ckpt")
-             .foreachBatch(stateful.commit_versions(f"{scratch}/table")).trigger(availableNow=True).start())
+             .foreachBatch(stateful.store_changes(f"{scratch}/table")).trigger(availableNow=True).start())
     query.awaitTermination()
-    got = read_version(spark, f"{scratch}/table", latest_version(spark, f"{scratch}/table"))
+    got = stateful.current_hourly_counts(spark, f"{scratch}/table")
     batch = (ingest.decode_feed(records_table(spark), "pin", keep=["approximateArrivalTimestamp"])
              .groupBy(C.utc_hour_start("approximateArrivalTimestamp").alias("h"), "category").count())
     assert_same_rows(got.select("hour_start", "category", "records").collect(), batch.collect())
@@ -156,9 +156,9 @@ def test_latest_state_matches_batch(spark, parts_dir, scratch):
     keep = ["approximateArrivalTimestamp", "sequenceNumber", "shardId"]
     query = (ingest.decode_feed(stream(spark, parts_dir), "pin", keep=keep).writeStream
              .option("checkpointLocation", f"{scratch}/ckpt")
-             .foreachBatch(stateful.store_latest_posts(f"{scratch}/batches")).trigger(availableNow=True).start())
+             .foreachBatch(stateful.store_latest_posts(f"{scratch}/table")).trigger(availableNow=True).start())
     query.awaitTermination()
-    got = stateful.merge_latest_posts(spark, f"{scratch}/batches", f"{scratch}/table", 8)
+    got = stateful.latest_posts(spark, f"{scratch}/table")
     batch = ingest.decode_feed(records_table(spark), "pin", keep=keep) \
         .withColumn("_seq", C.numeric_order_key("sequenceNumber"))
     expected = latest_per_key(batch, "ind", ["approximateArrivalTimestamp", "_seq", "shardId"],
@@ -194,7 +194,7 @@ def test_stateful_jobs_resume_after_a_stop(spark, scratch):
     write_parts(spark, folder, only=[0, 1])
     jobs_ = {
         "hourly": (lambda s: stateful.posts_per_hour(s),
-                   lambda w, d: w.outputMode("complete").foreachBatch(stateful.commit_versions(d))),
+                   lambda w, d: w.outputMode("update").foreachBatch(stateful.store_changes(d))),
         "latest": (lambda s: ingest.decode_feed(s, "pin", keep=["approximateArrivalTimestamp", "sequenceNumber",
                                                                  "shardId"]),
                    lambda w, d: w.foreachBatch(stateful.store_latest_posts(d))),
@@ -207,11 +207,9 @@ def test_stateful_jobs_resume_after_a_stop(spark, scratch):
         for name, (build, sink) in jobs_.items():
             out = f"{scratch}/{name}"
             run_available(build(stream(spark, folder)), f"{scratch}/{name}_", lambda w, o=out, s=sink: s(w, o))
-        latest = stateful.merge_latest_posts(spark, f"{scratch}/latest", f"{scratch}/state", 8)
-    again = stateful.merge_latest_posts(spark, f"{scratch}/latest", f"{scratch}/state", 8)
-    assert again.inputFiles() == latest.inputFiles()          # nothing new: nothing written
+    latest = stateful.latest_posts(spark, f"{scratch}/latest")
     recs = spark.read.schema(schemas.STREAM_RECORD).parquet(folder)
-    hourly = read_version(spark, f"{scratch}/hourly", latest_version(spark, f"{scratch}/hourly"))
+    hourly = stateful.current_hourly_counts(spark, f"{scratch}/hourly")
     batch = (ingest.decode_feed(recs, "pin", keep=["approximateArrivalTimestamp"])
              .groupBy(C.utc_hour_start("approximateArrivalTimestamp"), "category").count())
     assert_same_rows(hourly.collect(), batch.collect())
@@ -311,3 +309,16 @@ def test_a_backlog_runs_as_several_batches(spark, scratch):
     batches = os.listdir(f"{job_location(spark, 'stream_ingest_posts', f'{scratch}/in')}/checkpoint/commits")
     assert len([b for b in batches if b.isdigit()]) == PARTS
     assert_same_rows(got.collect(), ingest.decode_feed(records_table(spark), "pin").collect())
+
+
+def test_a_repeated_micro_batch_changes_nothing(spark, scratch):
+    posts = ingest.decode_feed(records_table(spark), "pin", keep=stateful.RECORD_ID)
+    assert stateful.latest_posts(spark, f"{scratch}/table").count() == 0
+    store = stateful.store_latest_posts(f"{scratch}/table")
+    store(posts, 0)
+    once = stateful.latest_posts(spark, f"{scratch}/table").collect()
+    store(posts.limit(100), 1)                    # read twice: nothing newer
+    store(posts.limit(0), 2)
+    store(posts, 0)                               # run again after a stop
+    assert once and len({r["ind"] for r in once}) == len(once)
+    assert_same_rows(stateful.latest_posts(spark, f"{scratch}/table").collect(), once)
