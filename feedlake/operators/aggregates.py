@@ -2,17 +2,27 @@
 most frequent item per group.
 
 The percentile here never gathers a group's rows in one place: rows are first
-reduced to (group, value, weight) counts with map-side partial aggregation, so
-the work per group grows with its number of distinct values, not its rows.  A
-group holding a third of all rows costs no more than any other.
+reduced to (group, value, weight) counts with map-side partial aggregation.  Weights of
+a few thousand value ranges tell in which range a rank lies, and only the distinct
+values of that range are put in order.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def value_range(value: Column) -> Column:
+    """Number of the range that a numeric value lies in, ascending with the value.  A range
+    is about 1.6 % of its values wide, so there are a few thousand, whatever the data."""
+    size = value.cast("double")
+    return F.floor(F.signum(size) * F.log1p(F.abs(size)) * 64)
+
+
 def weighted_lower_percentiles(df: DataFrame, keys: list[str], value: str, quantiles: dict[str, float],
                                 weight: Column | str | None = None, count: str | None = None) -> DataFrame:
     """Exact lower q-percentiles per group, several in one pass: for each
@@ -22,20 +32,24 @@ def weighted_lower_percentiles(df: DataFrame, keys: list[str], value: str, quant
     returned too.  The median of 1, 2, 3, 4 is 2 (q = 0.5).
     """
     w = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
-    counts = df.groupBy(*keys, value).agg(F.sum(w).alias("_w"))
-    nonnull_w = F.when(F.col(value).isNotNull(), F.col("_w")).otherwise(F.lit(0))
-    running = Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_first()).rowsBetween(
+    counts = df.groupBy(*keys, value).agg(F.sum(w).alias("_w")).withColumn("_range", value_range(F.col(value)))
+    # First find the range that holds each wanted rank, then order only that range's values.
+    in_range = F.sum(F.when(F.col(value).isNotNull(), F.col("_w")).otherwise(0))
+    upto = Window.partitionBy(*keys).orderBy(F.col("_range").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    ranked = counts.select(*keys, value,
-                           F.sum(nonnull_w).over(running).alias("_cum"),
-                           F.sum(nonnull_w).over(whole).alias("_n"))
-
-    def pick(q: float) -> Column:
-        target = F.ceil(F.lit(q) * F.col("_n"))
-        return F.min(F.when(F.col(value).isNotNull() & (F.col("_n") > 0) & (F.col("_cum") >= target),
-                            F.col(value)))
-    aggs = [pick(q).alias(name) for name, q in quantiles.items()]
+    ranges = (counts.groupBy(*keys, "_range").agg(in_range.alias("_held"))
+              .select(*keys, "_range", "_held", F.sum("_held").over(upto).alias("_upto"),
+                      F.sum("_held").over(Window.partitionBy(*keys)).alias("_n")))
+    before = F.col("_upto") - F.col("_held")
+    ranks = {name: F.ceil(F.lit(q) * F.col("_n")) for name, q in quantiles.items()}
+    wanted = reduce(or_, [(rank > before) & (rank <= F.col("_upto")) for rank in ranks.values()], F.col("_n") == 0)
+    wanted_ranges = ranges.where(wanted).select(*[F.col(k).alias(f"_of_{k}") for k in keys], F.col("_range").alias("_in"),
+                                                before.alias("_before"), "_upto", "_n")
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys], F.col("_range").eqNullSafe(F.col("_in")))
+    inside = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.join(wanted_ranges, same).withColumn("_place", F.col("_before") + F.sum("_w").over(inside))
+    aggs = [F.min(F.when((rank > F.col("_before")) & (rank <= F.col("_place")), F.col(value))).alias(name)
+            for name, rank in ranks.items()]
     if count:
         aggs.append(F.max("_n").alias(count))
     return ranked.groupBy(*keys).agg(*aggs)
@@ -43,8 +57,7 @@ def weighted_lower_percentiles(df: DataFrame, keys: list[str], value: str, quant
 
 def weighted_lower_percentile(df: DataFrame, keys: list[str], value: str, q: float,
                               weight: Column | str | None = None, out: str = "percentile") -> DataFrame:
-    """Exact lower q-percentile per group (see :func:`weighted_lower_percentiles`).
-    The work per group grows with its number of distinct values, not its rows."""
+    """Exact lower q-percentile per group (see :func:`weighted_lower_percentiles`)."""
     return weighted_lower_percentiles(df, keys, value, {out: q}, weight)
 
 

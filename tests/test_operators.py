@@ -4,6 +4,8 @@ against the report's pre-aggregated joins, keyed reductions and encoders."""
 from __future__ import annotations
 
 import json
+import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +50,30 @@ def test_weighted_percentile_equals_row_level_rank(feeds):
         assert got[group] == expected
 
 
+def test_percentiles_of_odd_values(spark):
+    """Negative, huge, repeated and missing values, a group without values and one without a name."""
+    values = {"hot": [*range(-300, 3000), 2 ** 62, 2 ** 62 + 1, -2 ** 62, None], None: [5, 5, 5, 7, None],
+              "none": [None, None], "one": [0]}
+    rows = [(g, v, 1 + i % 3) for g, vs in values.items() for i, v in enumerate(vs)]
+    quantiles = {"low": 0.01, "mid": 0.5, "high": 0.999, "top": 1.0}
+    got = aggregates.weighted_lower_percentiles(spark.createDataFrame(rows, "g string, v bigint, w bigint"), ["g"], "v",
+                                                quantiles, "w", count="n")
+    got = {r["g"]: r.asDict() for r in got.collect()}
+    assert set(got) == set(values)
+    for group in values:
+        ordered = sorted(v for g, v, w in rows if g == group and v is not None for _ in range(w))
+        assert got[group]["n"] == len(ordered)
+        for name, q in quantiles.items():
+            assert got[group][name] == (ordered[math.ceil(q * len(ordered)) - 1] if ordered else None), (group, name)
+
+
+def test_percentiles_order_only_values_of_one_range(spark):
+    rows = spark.range(10).select((F.col("id") % 3).alias("g"), F.col("id").alias("v"))
+    plan = aggregates.weighted_lower_percentile(rows, ["g"], "v", 0.5)._jdf.queryExecution().optimizedPlan().toString()
+    windows = [re.sub(r"#\d+L?", "", line) for line in plan.splitlines() if "Window [" in line]
+    assert all("[g, _range], [v ASC" in w for w in windows if "v ASC" in w) and any("v ASC" in w for w in windows)
+
+
 def test_approx_median_is_a_member_near_the_middle(feeds):
     joined = relational.join_pin_user(feeds["pin"], feeds["user"]).withColumn("age_group", C.age_group("age"))
     approx = dict(aggregates.approx_lower_median(joined, ["age_group"], "follower_count").collect())
