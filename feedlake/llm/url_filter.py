@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.common import small_side, spread_join
+from feedlake.llm.common import spread_join
 from feedlake.sources.tables import read_table
 
 #: A block is one cache line's half: eight words of 32 bits, of which a key sets one bit each.
