@@ -83,9 +83,10 @@ def judge(pages: DataFrame, rules: DataFrame, otherwise: str = "allow", filter_b
 
     host, path = url_parts(F.col("url"))
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    urls = pages.select(*kept, host.alias("host"), path.alias("path"))
+    # The page stays in one column, so that its own ones clash with none here.
+    urls = pages.select(F.struct(*kept).alias("page"), host.alias("host"), path.alias("path"))
     if not shapes:
-        return urls.select("*", F.lit(None).cast("string").alias("rule"), F.lit(otherwise).alias("verdict"))
+        return urls.select("page.*", "host", "path", F.lit(None).cast("string").alias("rule"), F.lit(otherwise).alias("verdict"))
     keys = F.array(*(F.concat(F.substring_index("host", ".", -n), F.substring("path", 1, size)) for n, size in shapes))
     probed = urls.withColumn("_may", may_hold(F.transform(keys, lambda key: F.xxhash64(key))))
     possible = F.exists("_may", lambda x: x)
@@ -97,7 +98,7 @@ def judge(pages: DataFrame, rules: DataFrame, otherwise: str = "allow", filter_b
     found = probed.where(possible).drop("_may")
     found = spread_join(found, fits, ["host", "path"], "left").select(*urls.columns, "_fit.key", "_fit.verdict")
     passed = probed.where(~possible).select(*urls.columns, F.lit(None).alias("key"), F.lit(None).alias("verdict"))
-    return found.unionAll(passed).select(*urls.columns, F.col("key").alias("rule"),
+    return found.unionAll(passed).select("page.*", "host", "path", F.col("key").alias("rule"),
                                          F.coalesce("verdict", F.lit(otherwise)).alias("verdict"))
 
 

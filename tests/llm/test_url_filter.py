@@ -39,6 +39,14 @@ def test_verdicts_equal_a_plain_search(spark, monkeypatch, small):
     assert found.count() == 3 * len(URLS)
 
 
+def test_pages_keep_columns_of_any_name(spark):
+    own = ["page", "key", "_may", "_fit", "_part", "_parts", "_rows", "labels"]
+    pages = spark.createDataFrame([(u, *range(len(own))) for u in URLS], ["url", *own])
+    found = judge(pages, spark.createDataFrame(RULES, "rule string, verdict string"))
+    assert found.columns == ["url", *own, "host", "path", "rule", "verdict"]
+    assert {r["url"]: tuple(r)[1:] for r in found.collect()} == {u: (*range(len(own)), *plain_verdict(u, RULES)) for u in URLS}
+
+
 def test_pages(spark):
     folder = tables_dir("sf0.01")
     urls = {r["page_id"]: r["url"] for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}
