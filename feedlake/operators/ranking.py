@@ -8,6 +8,9 @@ turns those into global positions.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,3 +50,25 @@ def key_positions(df: DataFrame, key: str, out: str = "position") -> DataFrame:
     before = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_chunk", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     return local.join(offsets, "_chunk").select(key, (F.col("_offset") + F.col("_pos")).alias(out))
+
+
+def keys_at_positions(df: DataFrame, key: str, positions: list[int], out: str = "position",
+                      ranges: int = 10_000) -> DataFrame:
+    """What :func:`key_positions` gives, for the key ranges that hold some of these ``positions``.
+
+    Integer keys are counted in at most ``ranges`` equal ranges, and only rows of the ranges
+    asked for are sorted, so a few positions cost two reads of the key column."""
+    low, high = df.agg(F.min(key), F.max(key)).first()
+    low, width = low or 0, ((high or 0) - (low or 0)) // ranges + 1
+    # Rows without a key come first.
+    place = F.coalesce(F.expr(f"(CAST(`{key}` AS DECIMAL(20, 0)) - ({low})) DIV {width}"), F.lit(-1)).alias("_range")
+    counts = sorted(map(tuple, df.groupBy(place).count().collect()))
+    ends = list(accumulate(count for _, count in counts))
+    asked, shifts, sorted_rows = {bisect_right(ends, p) for p in positions if p >= 0} - {len(ends)}, [], 0
+    for n in sorted(asked):
+        shifts.append((counts[n][0], ends[n] - counts[n][1] - sorted_rows))
+        sorted_rows += counts[n][1]
+    shift = F.broadcast(df.sparkSession.createDataFrame(shifts, "_range bigint, _shift bigint"))
+    rows = df.select(key, place).join(shift, "_range", "left_semi").select(key)
+    return (key_positions(rows, key, "_nth").select(key, "_nth", place).join(shift, "_range")
+            .select(key, (F.col("_nth") + F.col("_shift")).alias(out)))

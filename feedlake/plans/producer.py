@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import schemas
-from feedlake.operators.ranking import key_at_rank, key_positions
+from feedlake.operators.ranking import key_at_rank, key_positions, keys_at_positions
 from feedlake.sources import envelopes
 
 # Source table of each feed and its key column.
@@ -30,6 +30,17 @@ def draw_positions(spark: SparkSession, draws: int, seed: int, rows: int) -> Dat
         F.pmod(F.xxhash64(F.lit(seed).cast("long"), F.col("id")), F.lit(max(rows, 1))).alias("position"))
 
 
+#: Up to so many draws are looked up without sorting the whole table.
+FEW_DRAWS = 1000
+
+
+def _drawn_keys(table: DataFrame, key: str, picks: DataFrame, draws: int) -> DataFrame:
+    """(key, position) for at least the drawn positions of a table."""
+    if draws > FEW_DRAWS:
+        return key_positions(table, key)
+    return keys_at_positions(table, key, [r["position"] for r in picks.select("position").distinct().collect()])
+
+
 def aligned_sample(spark: SparkSession, post: DataFrame, location: DataFrame, profile: DataFrame,
                    draws: int, seed: int) -> DataFrame:
     """Per draw, a position and the keys found at that position in the three
@@ -39,7 +50,7 @@ def aligned_sample(spark: SparkSession, post: DataFrame, location: DataFrame, pr
     out = picks
     for table, key, name in ((post, "index", "post_index"), (location, "ind", "location_ind"),
                              (profile, "ind", "profile_ind")):
-        pos = key_positions(table, key).select(F.col("position"), F.col(key).alias(name))
+        pos = _drawn_keys(table, key, picks, draws).select(F.col("position"), F.col(key).alias(name))
         out = out.join(pos, "position", "left")
     return out.select("draw", "position", "post_index", "location_ind", "profile_ind").orderBy("draw")
 
@@ -53,7 +64,7 @@ def sampled_feed_messages(spark: SparkSession, sources: dict[str, DataFrame], dr
     parts = []
     for feed, table in sources.items():
         key = SOURCE_KEYS[feed]
-        pos = key_positions(table, key)
+        pos = _drawn_keys(table, key, picks, draws)
         chosen = picks.join(pos, "position").select("draw", F.col(key).alias("_k"))
         rows = table.select(F.col(key).alias("_k"), envelopes.row_value(table).alias("value"))
         parts.append(chosen.join(rows, "_k").select(

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlake import schemas
-from feedlake.operators.ranking import key_at_rank
+from feedlake.operators.ranking import key_at_rank, keys_at_positions
 from feedlake.plans import producer, proxy
 from feedlake.sources.files import json_topic_scan
 from feedlake.sources.tables import read_table
@@ -129,6 +129,19 @@ def test_offset_lookup(spark):
         assert got == ordered[k:k + n]
 
 
+def test_keys_at_a_few_positions(spark):
+    keys = [None, None, -5, 0, 0, 0, 3, *range(100, 1100), 2**62]
+    table = spark.createDataFrame([(k,) for k in reversed(keys)], "key long")
+    for asked in ([0, 2, 5, 500, len(keys) - 1], [3], [-1, len(keys)], []):
+        got = {r["position"]: r["key"] for r in keys_at_positions(table, "key", asked, ranges=2**52).collect()}
+        assert {n for n in asked if 0 <= n < len(keys)} <= set(got)
+        assert got == {n: keys[n] for n in got} and len(got) < 1100
+    assert keys_at_positions(table.limit(0), "key", [0]).count() == 0
+    spread = spark.range(100_000).withColumnRenamed("id", "key")
+    found = keys_at_positions(spread, "key", [7, 50_000])
+    assert found.count() == 20 and found.where("key != position").count() == 0     # the rest was never sorted
+
+
 def test_key_at_rank(spark):
     keys = [-5, 0, 0, 3, 3, 3, 10**12, 2**62]       # far apart, with repeats
     table = spark.createDataFrame([(k,) for k in [*keys, None]], "key long")
