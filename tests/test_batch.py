@@ -38,7 +38,9 @@ def test_joins_of_counted_feeds_shuffle_no_feed(spark, scratch, monkeypatch):
         for name, (fn, needs) in report.REPORTS.items():
             if len(needs) == 2:
                 text = plan(fn(*[counted[n] for n in needs]))
-                assert "Exchange" not in text[text.index("SortMergeJoin"):], name
+                # The last join of the text is one of two feeds; medians have another above it.
+                feeds_join = text[text.rindex("SortMergeJoin"):]
+                assert feeds_join.count("FileScan") == 2 and "Exchange" not in feeds_join, name
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     text = plan(report.category_counts_by_year(counted["pin"], counted["geo"]))
