@@ -45,7 +45,7 @@ def store_counted(feed: DataFrame, name: str, path: str, buckets: int) -> DataFr
 
 
 def write_reports(spark: SparkSession, feeds: dict[str, DataFrame], out_root: str,
-                  parallel: int = 4) -> dict[str, DataFrame]:
+                  parallel: int = 9) -> dict[str, DataFrame]:
     """Store the cleaned ``feeds`` in ``out_root/clean/<feed>``, their counted rows in
     ``out_root/counted/<feed>`` and every report in ``out_root/reports/<name>``; gives the
     stored reports by name."""
@@ -62,7 +62,7 @@ def write_reports(spark: SparkSession, feeds: dict[str, DataFrame], out_root: st
     return {name: spark.read.parquet(f"{out_root}/reports/{name}") for name in REPORTS}
 
 
-def batch_report(spark: SparkSession, archive: DataFrame, out_root: str, parallel: int = 4) -> DataFrame:
+def batch_report(spark: SparkSession, archive: DataFrame, out_root: str, parallel: int = 9) -> DataFrame:
     """Clean the archive, write every report and return (report, rows) per report."""
     tables = write_reports(spark, {f: clean_feed(archive, f) for f in schemas.RAW}, out_root, parallel)
     counts = [table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
@@ -73,7 +73,7 @@ def batch_report(spark: SparkSession, archive: DataFrame, out_root: str, paralle
 AMOUNTS = ["category_count", "follower_count", "number_users_joined"]
 
 
-def topic_folder_reports(spark: SparkSession, topics_root: str, out_root: str, parallel: int = 4) -> DataFrame:
+def topic_folder_reports(spark: SparkSession, topics_root: str, out_root: str, parallel: int = 9) -> DataFrame:
     """The daily job over JSON topic folders: clean every partition of the three topics,
     write every report and return all their rows in one list.
 
