@@ -102,6 +102,24 @@ def test_identical_puts_spread_over_buckets(spark):
     assert len(hot_buckets) > 1
 
 
+def test_put_batches_of_one_stream_spread_over_tasks(spark):
+    from feedlake.sources import envelopes
+    # Made-up put requests of one stream, joined as Spark joins tables that it takes for large.
+    rows = [("socialfeed-pin", k, str(k), "eA==") for k in range(5000)]
+    puts = spark.createDataFrame(rows, "stream string, ind bigint, partition_key string, data string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        batches = envelopes.encode_put_batches(puts, 5).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(b.records for b in batches) == len(rows)
+    assert len({b.task for b in batches}) > 1
+
+
 def test_aligned_sample_matches_ranks(spark):
     src = sources(spark, "sf0.01")
     got = producer.aligned_sample(spark, src["pin"], src["geo"], src["user"], 500, 7).collect()
