@@ -20,6 +20,11 @@ def json_tokenizer():
     return tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+@pytest.fixture(scope="module")
+def tokenizer():
+    return json_tokenizer()
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(max_size=60) | st.text(alphabet="ab 's\n\t'1é中! ", max_size=60))
 def test_ids_equal_the_json_tokenizer(text):
